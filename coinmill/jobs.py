@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.operators import checks, cleaning, reports, star
+from coinmill.operators import checks, cleaning, reports, runs, star, timeseries
+from coinmill.sources import payload
 from coinmill.sources.tables import read_table
 
 
@@ -112,3 +113,127 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_foreign_key(read_table(spark, data_dir, "fact_market"),
                                     read_table(spark, data_dir, "asset_dim"))
+
+
+# --- recorded pages ----------------------------------------------------------------
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "quote_pages")
+
+
+def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload.decode_payload(_pages(spark, data_dir))
+
+
+def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload.check_required_fields(_pages(spark, data_dir))
+
+
+def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload.check_column_domains(_pages(spark, data_dir))
+
+
+def quarantine_rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload.quarantine_rejected_pages(_pages(spark, data_dir))
+
+
+def payload_extra_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload.payload_extra_keys(_pages(spark, data_dir))
+
+
+# --- fetch runs ----------------------------------------------------------------------
+
+def run_page_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_page_reconciliation(read_table(spark, data_dir, "fetch_runs"),
+                                        payload.page_row_counts(_pages(spark, data_dir)))
+
+
+def runs_needing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.runs_needing_restart(read_table(spark, data_dir, "fetch_runs"))
+
+
+def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_health_daily(read_table(spark, data_dir, "fetch_runs"))
+
+
+# --- time series over cleaned snapshots ---------------------------------------------
+
+def price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.price_returns(_raw(spark, data_dir))
+
+
+def return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.return_volatility(timeseries.price_returns(_raw(spark, data_dir)))
+
+
+def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.rank_changes(_raw(spark, data_dir))
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.coverage_gaps(_raw(spark, data_dir))
+
+
+def asset_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.asset_dimension_history(_raw(spark, data_dir))
+
+
+def daily_asset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.daily_asset_statistics(_raw(spark, data_dir))
+
+
+def hourly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.hourly_price_bars(_raw(spark, data_dir))
+
+
+def ath_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.ath_drawdown(_raw(spark, data_dir))
+
+
+def daily_total_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.daily_total_market_cap(_raw(spark, data_dir))
+
+
+def market_cap_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.market_cap_share(_raw(spark, data_dir))
+
+
+def stale_quote_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.stale_quote_report(_raw(spark, data_dir))
+
+
+def asset_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.asset_first_last_seen(_raw(spark, data_dir),
+                                            read_table(spark, data_dir, "asset_dim"))
+
+
+def duplicate_quote_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.duplicate_quote_report(_raw(spark, data_dir))
+
+
+def batch_row_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.batch_row_count_changes(_raw(spark, data_dir))
+
+
+def moving_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.moving_average_price(_raw(spark, data_dir))
+
+
+def daily_asof_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.daily_asof_prices(_raw(spark, data_dir))
+
+
+def price_spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.price_spike_outliers(_raw(spark, data_dir))
+
+
+def approx_distinct_assets_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.approx_distinct_assets_daily(_raw(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.approx_price_quantiles(_raw(spark, data_dir))
+
+
+def approx_top_quoted_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.approx_top_quoted_assets(_raw(spark, data_dir))

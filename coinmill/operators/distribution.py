@@ -93,26 +93,33 @@ def rank_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str
 
 
 def previous_row(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
-                 bucket: Column, prefix: str = "prev_") -> DataFrame:
+                 bucket: Column, prefix: str = "prev_", position: str | None = None) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: the predecessor's values.
 
     The predecessor is the previous row of the same ``key`` under ``order``
     (which must be total).  ``bucket`` must be non-decreasing in ``order``
     within a key, e.g. the hour of the event time.  Rows without a
-    predecessor get nulls and ``_has_prev`` = false.
+    predecessor get nulls and ``_has_prev`` = false.  With ``position`` set,
+    also adds the row's 1-based position within its key.
     """
     order_cols = list(order)
     keep = list(dict.fromkeys([*carry, *order_cols]))
     b = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
-    local = b.withColumn("_local_prev", F.lag(F.struct(*keep)).over(w))
+    local = b.withColumns({
+        "_local_prev": F.lag(F.struct(*keep)).over(w),
+        "_local_pos": F.row_number().over(w),
+    })
 
     tail_key = F.struct(*order_cols)
-    tails = b.groupBy(key, "_bucket").agg(F.max_by(F.struct(*keep), tail_key).alias("_tail"))
+    tails = b.groupBy(key, "_bucket").agg(
+        F.max_by(F.struct(*keep), tail_key).alias("_tail"), F.count(F.lit(1)).alias("_n"))
     per_key = Window.partitionBy(key).orderBy("_bucket")
+    earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
     tails = tails.select(
         F.col(key).alias("_tk"), F.col("_bucket").alias("_tb"),
         F.lag("_tail").over(per_key).alias("_bucket_prev"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
     joined = local.join(
         tails, (F.col(key) == F.col("_tk")) & (F.col("_bucket") == F.col("_tb")), "left"
@@ -121,4 +128,7 @@ def previous_row(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[
     out = joined.withColumn("_prev", prev)
     out = out.withColumns({f"{prefix}{c}": F.col("_prev")[c] for c in keep})
     out = out.withColumn("_has_prev", F.col("_prev").isNotNull())
-    return out.drop("_local_prev", "_tk", "_tb", "_bucket_prev", "_prev", "_bucket")
+    if position:
+        out = out.withColumn(position, (F.col("_before") + F.col("_local_pos")).cast("long"))
+    return out.drop("_local_prev", "_local_pos", "_tk", "_tb", "_bucket_prev", "_before",
+                    "_prev", "_bucket")
