@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.operators import checks, cleaning, reports, runs, star, timeseries
+from coinmill.operators import checks, cleaning, facts, reports, runs, star, timeseries
+from coinmill.plans import landing
+from coinmill.plans import runs as plan_runs
+from coinmill.plans.warehouse import Warehouse
+from coinmill.session import fresh_folder
 from coinmill.sources import payload
 from coinmill.sources.tables import read_table
 
@@ -237,3 +241,79 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_quoted_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.approx_top_quoted_assets(_raw(spark, data_dir))
+
+
+# --- fact maintenance ---------------------------------------------------------------
+
+def repeated_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.repeated_fact_loads(read_table(spark, data_dir, "fact_market"))
+
+
+def compact_repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.compact_repeated_facts(read_table(spark, data_dir, "fact_market"))
+
+
+def normalize_nan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.normalize_nan_changes(read_table(spark, data_dir, "fact_market"))
+
+
+def shared_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.shared_symbols(read_table(spark, data_dir, "asset_dim"))
+
+
+# --- runs over a warehouse ----------------------------------------------------------
+
+def _warehouse(spark: SparkSession, data_dir: str | None, label: str) -> Warehouse:
+    return Warehouse(spark, fresh_folder(spark, label), seed_dir=data_dir)
+
+
+def land_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the recorded pages into an empty bronze table; the landed rows."""
+    wh = _warehouse(spark, None, "landing")
+    landing.land(wh, _pages(spark, data_dir))
+    return wh.bronze()
+
+
+def market_refresh_run(spark: SparkSession, data_dir: str,
+                       run_time: str | None = None) -> DataFrame:
+    """One incremental run over the stored state; the published overview."""
+    run_time = run_time or default_run_time(spark, data_dir)
+    wh = _warehouse(spark, data_dir, "refresh")
+    plan_runs.refresh(wh, _raw(spark, data_dir), run_time)
+    return wh.overview()
+
+
+def replay_bronze_reappend(spark: SparkSession, data_dir: str,
+                           run_time: str | None = None) -> DataFrame:
+    """The legacy replay: every cleaned row appended again; its statistics."""
+    run_time = run_time or default_run_time(spark, data_dir)
+    wh = _warehouse(spark, data_dir, "replay")
+    result = plan_runs.refresh(wh, _raw(spark, data_dir), run_time, mode="reappend",
+                               kind="replay")
+    return result.fresh_statistics
+
+
+def rebuild_from_bronze(spark: SparkSession, data_dir: str,
+                        run_time: str | None = None) -> DataFrame:
+    """Silver and gold rebuilt from bronze alone; the rebuilt statistics."""
+    run_time = run_time or default_run_time(spark, data_dir)
+    wh = _warehouse(spark, None, "rebuild")
+    result = plan_runs.rebuild(wh, _raw(spark, data_dir), run_time)
+    return result.fresh_statistics
+
+
+def restart_incremental_load(spark: SparkSession, data_dir: str,
+                             run_time: str | None = None) -> DataFrame:
+    """Facts for cleaned rows not loaded yet, appended under a new load id."""
+    run_time = run_time or default_run_time(spark, data_dir)
+    wh = _warehouse(spark, data_dir, "restart")
+    result = plan_runs.refresh(wh, _raw(spark, data_dir), run_time, kind="restart")
+    return result.new_facts
+
+
+def publish_run(spark: SparkSession, data_dir: str, run_time: str | None = None) -> DataFrame:
+    """Audit the stored dimension and facts as a staged run; publish if clean."""
+    run_time = run_time or default_run_time(spark, data_dir)
+    wh = Warehouse(spark, fresh_folder(spark, "publish"))
+    return plan_runs.stage_and_publish(wh, read_table(spark, data_dir, "asset_dim"),
+                                       read_table(spark, data_dir, "fact_market"), run_time)
