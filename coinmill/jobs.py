@@ -18,6 +18,7 @@ from coinmill.plans import runs as plan_runs
 from coinmill.plans.warehouse import Warehouse
 from coinmill.session import fresh_folder
 from coinmill.sources import payload
+from coinmill.streaming import silver
 from coinmill.sources.tables import read_table
 
 
@@ -317,3 +318,25 @@ def publish_run(spark: SparkSession, data_dir: str, run_time: str | None = None)
     wh = Warehouse(spark, fresh_folder(spark, "publish"))
     return plan_runs.stage_and_publish(wh, read_table(spark, data_dir, "asset_dim"),
                                        read_table(spark, data_dir, "fact_market"), run_time)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def _silver_stream(spark: SparkSession, data_dir: str) -> silver.SilverStream:
+    return silver.run_silver_stream(spark, data_dir, fresh_folder(spark, "silver-stream"),
+                                    file_pattern="market_raw.parquet")
+
+
+def stream_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze read as a stream into cleaned snapshots; the cleaned table."""
+    return _silver_stream(spark, data_dir).cleaned()
+
+
+def stream_latest_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-asset latest valid quote kept by the cleaning stream."""
+    return _silver_stream(spark, data_dir).overview()
+
+
+def stream_hourly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly price statistics kept by the cleaning stream."""
+    return _silver_stream(spark, data_dir).hourly()

@@ -39,7 +39,7 @@ _TYPES = {
 }
 
 
-def _fields(spec: str) -> T.StructType:
+def schema_of(spec: str) -> T.StructType:
     """Schema from "name type, ..." pairs (flat columns only), usable before a
     session exists."""
     fields = []
@@ -49,12 +49,12 @@ def _fields(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
-QUOTE_PAGES = _fields(
+QUOTE_PAGES = schema_of(
     "page_id bigint, run_id bigint, page int, fetched_at timestamp_ntz, "
     "http_status int, body string"
 )
 
-MARKET_RAW = _fields(
+MARKET_RAW = schema_of(
     "id bigint, coin_id string, symbol string, name_ string, "
     "current_price decimal(38,18), market_cap decimal(38,18), market_cap_rank smallint, "
     "total_volume decimal(38,18), high_24h decimal(38,18), low_24h decimal(38,18), "
@@ -63,13 +63,13 @@ MARKET_RAW = _fields(
     "ingestion_time timestamp_ntz"
 )
 
-FETCH_RUNS = _fields(
+FETCH_RUNS = schema_of(
     "run_id bigint, started_at timestamp_ntz, finished_at timestamp_ntz, "
     "trigger_kind string, status string, stage_reached string, pages_fetched int, "
     "rows_fetched int, vs_currency string, per_page int, error_message string"
 )
 
-FACT_MARKET = _fields(
+FACT_MARKET = schema_of(
     "id bigint, dim_id bigint, prices double, market_cap double, market_cap_rank smallint, "
     "total_volume double, high_24h double, low_24h double, price_change_24h double, "
     "price_change_percentage_24h double, ath decimal(38,18), ath_date timestamp_ntz, "
@@ -77,23 +77,23 @@ FACT_MARKET = _fields(
     "load_id bigint"
 )
 
-ASSET_DIM = _fields("id bigint, coin_id string, symbol string, name_ string")
+ASSET_DIM = schema_of("id bigint, coin_id string, symbol string, name_ string")
 
-OVERVIEW = _fields(
+OVERVIEW = schema_of(
     "coin_id string, symbol string, name_ string, current_prices double, "
     "market_cap double, market_cap_rank smallint, total_volume double, "
     "price_change_percentage_24h double, last_updated timestamp_ntz, "
     "refresh_time timestamp_ntz"
 )
 
-STATISTICS = _fields(
+STATISTICS = schema_of(
     "coin_id string, symbol string, name_ string, average_price double, "
     "average_volume double, highest_price double, lowest_price double, "
     "average_market_cap double, price_volatility double, refresh_time timestamp_ntz"
 )
 
 # Bronze as landed from pages: the market_raw columns plus the page identity.
-LANDED_BRONZE = _fields(
+LANDED_BRONZE = schema_of(
     "id bigint, page_id bigint, position int, coin_id string, symbol string, name_ string, "
     "current_price decimal(38,18), market_cap decimal(38,18), market_cap_rank smallint, "
     "total_volume decimal(38,18), high_24h decimal(38,18), low_24h decimal(38,18), "
@@ -102,7 +102,7 @@ LANDED_BRONZE = _fields(
     "ingestion_time timestamp_ntz"
 )
 
-QUARANTINE = _fields(
+QUARANTINE = schema_of(
     "page_id bigint, run_id bigint, fetched_at timestamp_ntz, reason string, n_elements int"
 )
 
