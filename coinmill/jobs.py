@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.operators import checks, cleaning, facts, reports, runs, star, timeseries
+from coinmill.operators import checks, cleaning, facts, models, reports, runs, star, timeseries
 from coinmill.plans import landing
 from coinmill.plans import runs as plan_runs
 from coinmill.plans.warehouse import Warehouse
@@ -340,3 +340,30 @@ def stream_latest_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly price statistics kept by the cleaning stream."""
     return _silver_stream(spark, data_dir).hourly()
+
+
+# --- models ----------------------------------------------------------------------------
+
+def return_correlation_top50(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.return_correlation_top50(_raw(spark, data_dir))
+
+
+def co_movement_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.co_movement_components(_raw(spark, data_dir))
+
+
+def kmeans_asset_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    vol = timeseries.return_volatility(timeseries.price_returns(_raw(spark, data_dir)))
+    return models.kmeans_asset_clusters(vol)
+
+
+def price_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.price_trend_slope(_raw(spark, data_dir))
+
+
+def volume_vs_cap_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.volume_vs_cap_regression(reports.market_overview(_star(spark, data_dir)))
+
+
+def return_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.return_forecast(_raw(spark, data_dir))
