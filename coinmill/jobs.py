@@ -17,7 +17,7 @@ from coinmill.plans import landing
 from coinmill.plans import runs as plan_runs
 from coinmill.plans.warehouse import Warehouse
 from coinmill.session import fresh_folder
-from coinmill.sources import payload
+from coinmill.sources import jdbc, pages, payload
 from coinmill.streaming import silver
 from coinmill.sources.tables import read_table
 
@@ -367,3 +367,23 @@ def volume_vs_cap_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.return_forecast(_raw(spark, data_dir))
+
+
+# --- relational database ----------------------------------------------------------------
+
+def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None,
+                   num_partitions: int = 4) -> DataFrame:
+    """Copy the asset dimension to a database table and read it back by id
+    ranges.  Without ``url`` a local session uses an in-process Derby
+    database, which only that process can see."""
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass the JDBC url of a database the cluster can reach")
+        url = f"jdbc:derby:memory:{fresh_folder(spark, 'db').rsplit('/', 1)[-1]};create=true"
+    dim = read_table(spark, data_dir, "asset_dim")
+    return jdbc.roundtrip(dim, url, "asset_dim_copy", "id", num_partitions)
+
+
+def pages_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze serialised back into provider-style pages of 20 quotes."""
+    return pages.pages_from_bronze(_raw(spark, data_dir))

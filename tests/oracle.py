@@ -9,7 +9,6 @@ import os
 
 import duckdb
 
-from coinmill.schemas import TABLES
 
 
 def data_root() -> str:
@@ -18,10 +17,10 @@ def data_root() -> str:
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLES:
-        path = f"{data_dir}/{name}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for entry in sorted(os.listdir(data_dir)):
+        if entry.endswith(".parquet"):
+            name = entry[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{entry}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
