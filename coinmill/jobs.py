@@ -18,6 +18,7 @@ from coinmill.plans import runs as plan_runs
 from coinmill.plans.warehouse import Warehouse
 from coinmill.session import fresh_folder
 from coinmill.sources import jdbc, pages, payload
+from coinmill.streaming import landing as stream_landing
 from coinmill.streaming import silver
 from coinmill.sources.tables import read_table
 
@@ -387,3 +388,10 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None,
 def pages_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze serialised back into provider-style pages of 20 quotes."""
     return pages.pages_from_bronze(_raw(spark, data_dir))
+
+
+def stream_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded pages landed by the streaming landing job; the bronze rows."""
+    wh = _warehouse(spark, None, "stream-landing")
+    stream_landing.run_landing_stream(spark, data_dir, wh, file_pattern="quote_pages.parquet")
+    return wh.bronze()
