@@ -20,9 +20,18 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("SECOND", start, end)
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
 def hour_of(ts: Column) -> Column:
-    """The time truncated to the hour, still zone-less."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    """The time truncated to the hour, still zone-less.
+
+    Works on the microsecond count from the epoch rather than ``date_trunc``,
+    which would pass through the session time zone.
+    """
+    into_hour = F.pmod(micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts),
+                       F.lit(MICROS_PER_HOUR))
+    return F.timestamp_add("MICROSECOND", -into_hour, ts)
 
 
 def day_start(ts: Column) -> Column:
@@ -32,5 +41,5 @@ def day_start(ts: Column) -> Column:
 
 def hour_bucket(ts: Column) -> Column:
     """Hours since the epoch: a bucket for spreading one asset's rows."""
-    return F.floor(micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return F.floor(micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts)
                    / F.lit(MICROS_PER_HOUR)).cast("long")
