@@ -323,9 +323,11 @@ def publish_run(spark: SparkSession, data_dir: str, run_time: str | None = None)
 
 # --- streams ---------------------------------------------------------------------------
 
-def _silver_stream(spark: SparkSession, data_dir: str) -> silver.SilverStream:
+def _silver_stream(spark: SparkSession, data_dir: str, overview: bool = False,
+                   hourly: bool = False) -> silver.SilverStream:
     return silver.run_silver_stream(spark, data_dir, fresh_folder(spark, "silver-stream"),
-                                    file_pattern="market_raw.parquet")
+                                    file_pattern="market_raw.parquet",
+                                    overview=overview, hourly=hourly)
 
 
 def stream_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,12 +337,12 @@ def stream_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-asset latest valid quote kept by the cleaning stream."""
-    return _silver_stream(spark, data_dir).overview()
+    return _silver_stream(spark, data_dir, overview=True).overview()
 
 
 def stream_hourly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly price statistics kept by the cleaning stream."""
-    return _silver_stream(spark, data_dir).hourly()
+    return _silver_stream(spark, data_dir, hourly=True).hourly()
 
 
 # --- models ----------------------------------------------------------------------------

@@ -165,8 +165,11 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def append_bronze(self, rows: DataFrame) -> None:
-        (rows.select(*BRONZE_COLUMNS)
-         .withColumn("ingestion_date", F.to_date("ingestion_time"))
+        """Append landed rows, one folder per landing date; rows are clustered
+        by date first so each date gets as few files as its size needs."""
+        dated = rows.select(*BRONZE_COLUMNS).withColumn(
+            "ingestion_date", F.to_date("ingestion_time"))
+        (dated.repartition("ingestion_date").sortWithinPartitions("ingestion_date", "id")
          .write.mode("append").partitionBy("ingestion_date").parquet(self.path("bronze")))
 
     def append_quarantine(self, rows: DataFrame) -> None:

@@ -2,10 +2,10 @@
 statistics.
 
 Bronze is read as a file stream.  Deduplication (the lowest id per asset and
-batch) is a stateful operator in Spark's state store: each group remembers the
-lowest id it has seen and emits a row only when that improves, so in the usual
-case (ids rise with landing order) every group emits once, and a lower id that
-arrives later emits a correction.  The sink is a ``foreachBatch`` writer:
+batch) is a streaming aggregation in Spark's state store: each group keeps the
+lowest-id row it has seen, and every micro-batch emits the groups it touched
+(update mode).  When a group's rows straddle micro-batches, the later emission
+is a correction of the earlier one.  The sink is a ``foreachBatch`` writer:
 
 * emitted candidates are written to ``candidates/batch_id=N`` with overwrite,
   so a replayed micro-batch rewrites the same folder (exactly once), sorted
@@ -24,13 +24,10 @@ restart resumes where it stopped.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coinmill import schemas
 from coinmill.functions.measures import CHECKED_MEASURES, all_positive
@@ -38,12 +35,6 @@ from coinmill.functions.time import hour_of, micros_between
 from coinmill.operators.cleaning import cast_measures
 from coinmill.operators.reports import recency_key
 
-CANDIDATE_SCHEMA = T.StructType(
-    [f for f in schemas.MARKET_RAW.fields]
-    + [T.StructField("valid", T.BooleanType()), T.StructField("corrects", T.BooleanType())]
-)
-DEDUPE_STATE = T.StructType([T.StructField("best_id", T.LongType())])
-
 OVERVIEW_STREAM = schemas.schema_of(
     "coin_id string, symbol string, name_ string, current_price double, market_cap double, "
     "market_cap_rank smallint, total_volume double, price_change_percentage_24h double, "
@@ -57,38 +48,30 @@ HOURLY_COLUMNS = ["coin_id", "window_start", "n_quotes", "min_price", "max_price
 MAX_STALENESS_HOURS = 2
 
 
-def _lowest_id(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (coin_id, ingestion_time): emit the lowest-id row when it improves
-    on what the group has emitted before."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    best = frame.loc[[frame["id"].idxmin()]].copy()
-    best_id = int(best["id"].iloc[0])
-    seen = state.get[0] if state.exists else None
-    if seen is not None and best_id >= seen:
-        return
-    state.update((best_id,))
-    best["corrects"] = seen is not None
-    yield best[[f.name for f in CANDIDATE_SCHEMA.fields]]
-
-
 def candidate_stream(bronze_stream: DataFrame) -> DataFrame:
-    """The stateful deduplication of a bronze stream into candidate rows."""
-    typed = cast_measures(bronze_stream).withColumn(
-        "valid", all_positive(CHECKED_MEASURES))
-    candidate_types = T.StructType(
-        [T.StructField(f.name, typed.schema[f.name].dataType) for f in CANDIDATE_SCHEMA.fields
-         if f.name != "corrects"] + [T.StructField("corrects", T.BooleanType())])
-    return typed.groupBy("coin_id", "ingestion_time").applyInPandasWithState(
-        _lowest_id, candidate_types, DEDUPE_STATE, "append", GroupStateTimeout.NoTimeout)
+    """Per (coin_id, ingestion_time), the lowest-id row seen so far.
+
+    A streaming aggregation kept in Spark's state store: partial minima are
+    taken before the shuffle, and in update mode each micro-batch emits the
+    groups it touched with their current lowest-id row and validity.
+    """
+    typed = cast_measures(bronze_stream).withColumn("valid", all_positive(CHECKED_MEASURES))
+    rest = [c for c in typed.columns if c not in ("id", "coin_id", "ingestion_time")]
+    best = typed.groupBy("coin_id", "ingestion_time").agg(
+        F.min(F.struct("id", *rest)).alias("r"))
+    return best.select("r.id", "coin_id", *[F.col(f"r.{c}").alias(c) for c in rest[:-1]],
+                       "ingestion_time", F.col("r.valid").alias("valid"))
 
 
 class SilverStream:
     """Tables kept current by the cleaning stream, below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, overview: bool = True,
+                 hourly: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_overview = overview
+        self.keep_hourly = hourly
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -159,16 +142,35 @@ class SilverStream:
 
     # --- the micro-batch writer -----------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # A group that already has a candidate from an earlier micro-batch is
+        # a correction; earlier candidates are looked up only on the landing
+        # dates this batch touches.
+        dates = [r[0] for r in batch.select(F.to_date("ingestion_time")).distinct().collect()
+                 if r[0] is not None]
+        earlier = self.candidates()
+        if earlier is not None and dates:
+            day = F.col("ingestion_time").cast("date")
+            seen = earlier.where(day.isin([d.isoformat() for d in dates]) &
+                                 (F.col("batch_id") < batch_id)).select(
+                "coin_id", "ingestion_time", F.lit(True).alias("corrects")).distinct()
+            flagged = batch.join(
+                seen, [batch["coin_id"].eqNullSafe(seen["coin_id"]),
+                       batch["ingestion_time"] == seen["ingestion_time"]], "left"
+            ).select(batch["*"], F.coalesce(seen["corrects"], F.lit(False)).alias("corrects"))
+        else:
+            flagged = batch.withColumn("corrects", F.lit(False))
         # Sorted by landing time, so reads for a few landing dates skip most
         # row groups by their min/max statistics.
-        staged = batch.sortWithinPartitions("ingestion_time")
+        staged = flagged.sortWithinPartitions("ingestion_time")
         staged.write.mode("overwrite").parquet(self.path(f"candidates/batch_id={batch_id}"))
         fresh = self.spark.read.schema(staged.schema).parquet(
             self.path(f"candidates/batch_id={batch_id}"))
         if fresh.limit(1).count() == 0:
             return
-        self._update_overview(fresh, batch_id)
-        self._update_hourly(fresh, batch_id)
+        if self.keep_overview:
+            self._update_overview(fresh, batch_id)
+        if self.keep_hourly:
+            self._update_hourly(fresh, batch_id)
 
     def _update_overview(self, fresh: DataFrame, batch_id: int) -> None:
         cleaned = self.cleaned().where(F.col("coin_id").isNotNull())
@@ -235,7 +237,8 @@ def hourly_statistics(rows: DataFrame) -> DataFrame:
 
 def run_silver_stream(spark: SparkSession, bronze_dir: str, root: str,
                       file_pattern: str | None = None,
-                      max_files_per_trigger: int | None = None) -> SilverStream:
+                      max_files_per_trigger: int | None = None,
+                      overview: bool = True, hourly: bool = True) -> SilverStream:
     """Run the cleaning stream over every bronze file available in
     ``bronze_dir`` (optionally only names matching ``file_pattern``) and stop;
     progress and state stay in ``root/_checkpoint`` for the next run."""
@@ -245,9 +248,10 @@ def run_silver_stream(spark: SparkSession, bronze_dir: str, root: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(bronze_dir)
-    sink = SilverStream(spark, root)
+    sink = SilverStream(spark, root, overview=overview, hourly=hourly)
     query = (
         candidate_stream(stream).writeStream
+        .outputMode("update")
         .foreachBatch(sink.process)
         .option("checkpointLocation", sink.path("_checkpoint"))
         .trigger(availableNow=True)
