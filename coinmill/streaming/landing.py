@@ -23,6 +23,7 @@ def run_landing_stream(spark: SparkSession, pages_dir: str, warehouse: Warehouse
     """Land every page file available in ``pages_dir`` and stop; progress is
     kept below the warehouse for the next run."""
     reader = spark.readStream.schema(schemas.QUOTE_PAGES)
+    reader = reader.option("recursiveFileLookup", "true")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:

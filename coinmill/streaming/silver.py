@@ -243,6 +243,7 @@ def run_silver_stream(spark: SparkSession, bronze_dir: str, root: str,
     ``bronze_dir`` (optionally only names matching ``file_pattern``) and stop;
     progress and state stay in ``root/_checkpoint`` for the next run."""
     reader = spark.readStream.schema(schemas.MARKET_RAW)
+    reader = reader.option("recursiveFileLookup", "true")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
