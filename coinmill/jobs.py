@@ -251,12 +251,24 @@ def repeated_fact_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.repeated_fact_loads(read_table(spark, data_dir, "fact_market"))
 
 
-def compact_repeated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.compact_repeated_facts(read_table(spark, data_dir, "fact_market"))
-
-
-def normalize_nan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.normalize_nan_changes(read_table(spark, data_dir, "fact_market"))
+def compact_repeated_facts(spark: SparkSession, data_dir: str,
+                           run_time: str | None = None) -> DataFrame:
+    """Rewrite the stored fact history with each bronze row counted once,
+    publish it with both reports recomputed, and return the new history."""
+    wh = Warehouse(spark, fresh_folder(spark, "compact"), seed_dir=data_dir)
+    plan_runs.compact_facts(wh, run_time or default_run_time(spark, data_dir))
+    return wh.facts()
+
+
+def normalize_nan_changes(spark: SparkSession, data_dir: str,
+                          run_time: str | None = None) -> DataFrame:
+    """Rewrite the stored facts with NaN 24-hour changes as null; report each
+    fact's migrated change values."""
+    wh = Warehouse(spark, fresh_folder(spark, "normalize"), seed_dir=data_dir)
+    before = read_table(spark, data_dir, "fact_market")
+    plan_runs.normalize_facts(wh, run_time or default_run_time(spark, data_dir))
+    flags = facts.normalize_nan_changes(before).select("id", "was_nan")
+    return wh.facts().select("id", *facts.CHANGE_COLUMNS).join(flags, "id")
 
 
 def shared_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,25 +58,23 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
     if mode not in ("incremental", "reappend"):
         raise ValueError(f"unknown fact mode {mode!r}")
     run_id = wh.begin(kind)
-    cleaned = clean_snapshots(bronze)
-    set_aside = wh.stage(without_identity(cleaned), "quarantine_rows", run_id)
-    named = with_identity(cleaned)
-
-    current_facts = wh.facts()
-    dim = wh.stage(star.upsert_dimension(wh.dim(), named), "dim_asset", run_id)
-    rows = star.unloaded_rows(named, current_facts) if mode == "incremental" else named
-    new_facts = wh.stage(
-        star.facts_from_cleaned(rows, dim, run_time, run_id, _max_id(current_facts)),
-        "fact_market", run_id, key="load_id")
-
-    joined = star.star_join(wh.facts(extra_loads=[run_id]), dim)
-    fresh_overview = reports.market_overview(joined)
-    fresh_statistics = reports.market_statistics(joined)
-    overview = wh.stage(reports.upsert_overview(wh.overview(), fresh_overview, run_time),
-                        "market_overview", run_id)
-    statistics = wh.stage(
-        reports.upsert_statistics(wh.statistics(), fresh_statistics, run_time),
-        "market_statistics", run_id)
+    # Cleaned once per run: the dedupe shuffle feeds the set-aside rows, the
+    # dimension and the new facts.  Lost partitions are recomputed from the
+    # plan.
+    cleaned = clean_snapshots(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        set_aside = wh.stage(without_identity(cleaned), "quarantine_rows", run_id)
+        named = with_identity(cleaned)
+        current_facts = wh.facts()
+        dim = wh.stage(star.upsert_dimension(wh.dim(), named), "dim_asset", run_id)
+        rows = star.unloaded_rows(named, current_facts) if mode == "incremental" else named
+        new_facts = wh.stage(
+            star.facts_from_cleaned(rows, dim, run_time, run_id, _max_id(current_facts)),
+            "fact_market", run_id, key="load_id")
+    finally:
+        cleaned.unpersist()
+    overview, statistics, fresh_statistics = _publishable_gold(
+        wh, star.star_join(wh.facts(extra_loads=[run_id]), dim), run_id, run_time)
 
     audit = _audit_or_refuse(checks.staged_run_audit(dim, new_facts))
     latest = wh.latest()
@@ -84,28 +83,47 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
                      set_aside, audit)
 
 
+def _publishable_gold(wh: Warehouse, joined: DataFrame, run_id: int, run_time: str,
+                      prior_overview: DataFrame | None = None,
+                      prior_statistics: DataFrame | None = None):
+    """Stage both reporting tables from one pass over the star.
+
+    The per-asset summary is written first; both upserts then read that small
+    table instead of scanning the facts again.
+    """
+    summary = wh.stage(reports.gold_summary(joined), "gold_summary", run_id)
+    fresh_overview = reports.overview_from_summary(summary)
+    fresh_statistics = reports.statistics_from_summary(summary)
+    overview = wh.stage(
+        reports.upsert_overview(wh.overview() if prior_overview is None else prior_overview,
+                                fresh_overview, run_time),
+        "market_overview", run_id)
+    statistics = wh.stage(
+        reports.upsert_statistics(
+            wh.statistics() if prior_statistics is None else prior_statistics,
+            fresh_statistics, run_time),
+        "market_statistics", run_id)
+    return overview, statistics, fresh_statistics
+
+
 def rebuild(wh: Warehouse, bronze: DataFrame, run_time: str) -> RunResult:
     """Rebuild silver and gold from bronze alone: a fresh dimension, one fact
     per cleaned row and both reports, published as a new fact base."""
     spark = wh.spark
     run_id = wh.begin("rebuild")
-    cleaned = clean_snapshots(bronze)
-    set_aside = wh.stage(without_identity(cleaned), "quarantine_rows", run_id)
-    named = with_identity(cleaned)
-    dim = wh.stage(star.upsert_dimension(empty_table(spark, "asset_dim"), named),
-                   "dim_asset", run_id)
-    base = wh.stage(star.facts_from_cleaned(named, dim, run_time, run_id, 0),
-                    "fact_base", run_id)
-    joined = star.star_join(base, dim)
-    fresh_overview = reports.market_overview(joined)
-    fresh_statistics = reports.market_statistics(joined)
-    overview = wh.stage(
-        reports.upsert_overview(empty_table(spark, "overview_prior"), fresh_overview, run_time),
-        "market_overview", run_id)
-    statistics = wh.stage(
-        reports.upsert_statistics(empty_table(spark, "statistics_prior"), fresh_statistics,
-                                  run_time),
-        "market_statistics", run_id)
+    cleaned = clean_snapshots(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        set_aside = wh.stage(without_identity(cleaned), "quarantine_rows", run_id)
+        named = with_identity(cleaned)
+        dim = wh.stage(star.upsert_dimension(empty_table(spark, "asset_dim"), named),
+                       "dim_asset", run_id)
+        base = wh.stage(star.facts_from_cleaned(named, dim, run_time, run_id, 0),
+                        "fact_base", run_id)
+    finally:
+        cleaned.unpersist()
+    overview, statistics, fresh_statistics = _publishable_gold(
+        wh, star.star_join(base, dim), run_id, run_time,
+        empty_table(spark, "overview_prior"), empty_table(spark, "statistics_prior"))
     audit = _audit_or_refuse(checks.staged_run_audit(dim, base))
     wh.publish(run_id, run_time, "rebuild", run_id)
     return RunResult(run_id, dim, base, overview, statistics, fresh_statistics, set_aside, audit)
@@ -116,16 +134,10 @@ def rewrite_facts(wh: Warehouse, rewritten: DataFrame, run_time: str, kind: str)
     fact base, with both reports recomputed from it.  The dimension carries
     over unchanged."""
     run_id = wh.begin(kind)
-    dim = wh.stage(wh.dim(), "dim_asset", run_id)
+    dim = wh.stage(star.current_dimension(wh.dim()), "dim_asset", run_id)
     base = wh.stage(rewritten, "fact_base", run_id)
-    joined = star.star_join(base, dim)
-    fresh_overview = reports.market_overview(joined)
-    fresh_statistics = reports.market_statistics(joined)
-    overview = wh.stage(reports.upsert_overview(wh.overview(), fresh_overview, run_time),
-                        "market_overview", run_id)
-    statistics = wh.stage(
-        reports.upsert_statistics(wh.statistics(), fresh_statistics, run_time),
-        "market_statistics", run_id)
+    overview, statistics, fresh_statistics = _publishable_gold(
+        wh, star.star_join(base, dim), run_id, run_time)
     wh.publish(run_id, run_time, kind, run_id)
     empty = base.limit(0)
     return RunResult(run_id, dim, base, overview, statistics, fresh_statistics, empty,
