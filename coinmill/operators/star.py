@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinmill.operators.cleaning import with_identity
-from coinmill.operators.distribution import bounded_broadcast, with_sequence
+from coinmill.operators.distribution import bounded_broadcast
 
 STAR_COLUMNS = [
     "id", "bronze_id", "dim_id", "coin_id", "symbol", "name_", "prices", "market_cap",
@@ -71,9 +71,9 @@ def upsert_dimension(dim: DataFrame, cleaned: DataFrame) -> DataFrame:
         "first_id",
     )
     known = merged.where(F.col("id").isNotNull()).select("id", "coin_id", "symbol", "name_")
-    new = merged.where(F.col("id").isNull()).drop("id")
-    numbered = with_sequence(new, ["first_id", "coin_id"], "id", start=int(base))
-    return known.unionByName(numbered.select("id", "coin_id", "symbol", "name_"))
+    new = merged.where(F.col("id").isNull()).select(
+        (F.lit(int(base)) + F.col("first_id")).alias("id"), "coin_id", "symbol", "name_")
+    return known.unionByName(new)
 
 
 def unloaded_rows(cleaned: DataFrame, fact: DataFrame) -> DataFrame:
@@ -86,8 +86,10 @@ def facts_from_cleaned(rows: DataFrame, dim: DataFrame, run_time: Column | str,
                        load_id: int, id_base: int) -> DataFrame:
     """Turn cleaned rows into fact rows.
 
-    ``dim_id`` resolves each coin_id through the (already upserted) dimension;
-    fact ids continue after ``id_base`` in bronze-id order.
+    ``dim_id`` resolves each coin_id through the (already upserted) dimension.
+    A fact's id is ``id_base`` plus its bronze id: unique within the load,
+    above every earlier fact and rising with landing order, computed row by
+    row without a sort.
     """
     keys = bounded_broadcast(current_dimension(dim).select(
         F.col("coin_id").alias("_ck"), F.col("id").alias("dim_id")))
@@ -106,5 +108,5 @@ def facts_from_cleaned(rows: DataFrame, dim: DataFrame, run_time: Column | str,
         F.col("id").alias("bronze_id"),
         F.lit(load_id).cast("long").alias("load_id"),
     )
-    numbered = with_sequence(shaped, ["bronze_id"], "id", start=int(id_base))
+    numbered = shaped.withColumn("id", F.lit(int(id_base)) + F.col("bronze_id"))
     return numbered.select(*FACT_COLUMNS)
