@@ -120,6 +120,11 @@ def domain_violations(fields: Column) -> Column:
 
     Only present, non-null keys are checked.
     """
+    return F.array(*[_violation(key, reason, fields[key]) for key, reason in _reasons(fields)])
+
+
+def _reasons(fields: Column) -> list[tuple[str, Column]]:
+    """(key, reason) per checked key; the reason is null when the value fits."""
     checks = []
     for key in TEXT_KEYS:
         v = fields[key]
@@ -128,11 +133,11 @@ def domain_violations(fields: Column) -> Column:
             .when(~is_json_string(v), F.lit("not_text"))
             .when(F.length(as_text(v)) > MAX_TEXT_LENGTH, F.lit("too_long"))
         )
-        checks.append(_violation(key, reason, v))
+        checks.append((key, reason))
     for key in NUMBER_KEYS:
         v = fields[key]
         reason = F.when(present(fields, key) & ~is_number_value(v), F.lit("not_number"))
-        checks.append(_violation(key, reason, v))
+        checks.append((key, reason))
     v = fields[RANK_KEY]
     d = as_decimal(v)
     in_range = d.isNotNull() & (d == F.floor(d)) & d.between(SMALLINT_MIN, SMALLINT_MAX)
@@ -141,16 +146,20 @@ def domain_violations(fields: Column) -> Column:
         .when(~is_number_value(v), F.lit("not_number"))
         .when(~in_range, F.lit("out_of_range"))
     )
-    checks.append(_violation(RANK_KEY, reason, v))
+    checks.append((RANK_KEY, reason))
     for key in TIME_KEYS:
         v = fields[key]
         reason = F.when(present(fields, key) & ~is_time_value(v), F.lit("bad_time"))
-        checks.append(_violation(key, reason, v))
-    return F.array(*checks)
+        checks.append((key, reason))
+    return checks
 
 
 def has_domain_violation(fields: Column) -> Column:
-    return F.exists(domain_violations(fields), lambda x: x.isNotNull())
+    """True when any present value breaks its domain (no array is built)."""
+    bad = F.lit(False)
+    for item in _reasons(fields):
+        bad = bad | F.coalesce(item[1].isNotNull(), F.lit(False))
+    return bad
 
 
 def typed_bronze_columns(fields: Column) -> list[Column]:

@@ -28,7 +28,9 @@ def with_verdict(pages: DataFrame) -> DataFrame:
     """Add ``elements`` (the parsed array), ``n_elements`` and ``reason``.
 
     ``reason`` is the first rule a page breaks, in this order: fetch_failed,
-    not_array, missing_key, bad_value; null for a page that lands.
+    not_array, missing_key, bad_value; null for a page that lands.  The checks
+    run as higher-order functions over the page's own array, so judging a
+    page needs no shuffle.
     """
     parsed = pages.withColumn("elements", P.parse_array(F.col("body")))
     objects = F.transform(F.col("elements"), P.as_object)
