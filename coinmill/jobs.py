@@ -409,3 +409,40 @@ def stream_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, None, "stream-landing")
     stream_landing.run_landing_stream(spark, data_dir, wh, file_pattern="quote_pages.parquet")
     return wh.bronze()
+
+
+# --- single measures of the statistics ---------------------------------------------------
+
+def _measure(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return reports.market_statistics(_star(spark, data_dir)).select("coin_id", "symbol", "name_",
+                                                                    column)
+
+
+def average_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sampled price per asset."""
+    return _measure(spark, data_dir, "average_price")
+
+
+def average_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean traded volume per asset."""
+    return _measure(spark, data_dir, "average_volume")
+
+
+def highest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest sampled price per asset (not the 24-hour high or the all-time high)."""
+    return _measure(spark, data_dir, "highest_price")
+
+
+def lowest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest sampled price per asset (not the 24-hour low)."""
+    return _measure(spark, data_dir, "lowest_price")
+
+
+def average_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean market capitalisation per asset, nulls ignored."""
+    return _measure(spark, data_dir, "average_market_cap")
+
+
+def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample standard deviation of price levels per asset."""
+    return _measure(spark, data_dir, "price_volatility")
