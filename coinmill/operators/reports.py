@@ -78,24 +78,6 @@ def market_statistics(star: DataFrame) -> DataFrame:
     )
 
 
-def gold_summary(star: DataFrame) -> DataFrame:
-    """Both reports from one pass over the star, for a dimension with one row
-    per coin_id: per (coin_id, symbol, name_), the statistics and the latest
-    fact's overview values."""
-    latest = F.struct(
-        F.col("prices").alias("current_prices"), "market_cap", "market_cap_rank",
-        "total_volume", "price_change_percentage_24h", "last_updated")
-    return star.groupBy("coin_id", "symbol", "name_").agg(
-        F.avg("prices").alias("average_price"),
-        F.avg("total_volume").alias("average_volume"),
-        F.max("prices").alias("highest_price"),
-        F.min("prices").alias("lowest_price"),
-        F.avg("market_cap").alias("average_market_cap"),
-        F.stddev_samp("prices").alias("price_volatility"),
-        F.max_by(latest, recency_key()).alias("latest"),
-    )
-
-
 def overview_from_summary(summary: DataFrame) -> DataFrame:
     return summary.select("coin_id", "symbol", "name_", "latest.*")
 

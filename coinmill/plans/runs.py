@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinmill.operators import checks, facts, reports, star
+from coinmill.operators import moments as M
 from coinmill.operators.cleaning import clean_snapshots, with_identity, without_identity
 from coinmill.plans.warehouse import Warehouse
 from coinmill.sources.tables import empty_table
@@ -73,8 +74,14 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
             "fact_market", run_id, key="load_id")
     finally:
         cleaned.unpersist()
+    prior = wh.moments()
+    if prior is not None:
+        # Only this run's facts are read: they fold into the last moments.
+        moments = M.merge_moments(prior, M.fact_moments(new_facts))
+    else:
+        moments = M.fact_moments(wh.facts(extra_loads=[run_id]))
     overview, statistics, fresh_statistics = _publishable_gold(
-        wh, star.star_join(wh.facts(extra_loads=[run_id]), dim), run_id, run_time)
+        wh, moments, dim, run_id, run_time)
 
     audit = _audit_or_refuse(checks.staged_run_audit(dim, new_facts))
     latest = wh.latest()
@@ -83,15 +90,16 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
                      set_aside, audit)
 
 
-def _publishable_gold(wh: Warehouse, joined: DataFrame, run_id: int, run_time: str,
-                      prior_overview: DataFrame | None = None,
+def _publishable_gold(wh: Warehouse, moments: DataFrame, dim: DataFrame, run_id: int,
+                      run_time: str, prior_overview: DataFrame | None = None,
                       prior_statistics: DataFrame | None = None):
-    """Stage both reporting tables from one pass over the star.
+    """Stage the run's moments and both reporting tables derived from them.
 
-    The per-asset summary is written first; both upserts then read that small
-    table instead of scanning the facts again.
+    The moments (one row per asset) are written first; the summary and both
+    upserts then read that small table instead of the facts.
     """
-    summary = wh.stage(reports.gold_summary(joined), "gold_summary", run_id)
+    staged = wh.stage(moments, "gold_moments", run_id)
+    summary = M.summary_from_moments(staged, dim)
     fresh_overview = reports.overview_from_summary(summary)
     fresh_statistics = reports.statistics_from_summary(summary)
     overview = wh.stage(
@@ -122,7 +130,7 @@ def rebuild(wh: Warehouse, bronze: DataFrame, run_time: str) -> RunResult:
     finally:
         cleaned.unpersist()
     overview, statistics, fresh_statistics = _publishable_gold(
-        wh, star.star_join(base, dim), run_id, run_time,
+        wh, M.fact_moments(base), dim, run_id, run_time,
         empty_table(spark, "overview_prior"), empty_table(spark, "statistics_prior"))
     audit = _audit_or_refuse(checks.staged_run_audit(dim, base))
     wh.publish(run_id, run_time, "rebuild", run_id)
@@ -137,7 +145,7 @@ def rewrite_facts(wh: Warehouse, rewritten: DataFrame, run_time: str, kind: str)
     dim = wh.stage(star.current_dimension(wh.dim()), "dim_asset", run_id)
     base = wh.stage(rewritten, "fact_base", run_id)
     overview, statistics, fresh_statistics = _publishable_gold(
-        wh, star.star_join(base, dim), run_id, run_time)
+        wh, M.fact_moments(base), dim, run_id, run_time)
     wh.publish(run_id, run_time, kind, run_id)
     empty = base.limit(0)
     return RunResult(run_id, dim, base, overview, statistics, fresh_statistics, empty,
@@ -164,11 +172,6 @@ def stage_and_publish(wh: Warehouse, dim: DataFrame, fact: DataFrame, run_time:
     rows = counts.collect()
     ok = all(r["violations"] == 0 for r in rows)
     if ok:
-        joined = star.star_join(staged_facts, staged_dim)
-        wh.stage(reports.upsert_overview(wh.overview(), reports.market_overview(joined), run_time),
-                 "market_overview", run_id)
-        wh.stage(reports.upsert_statistics(wh.statistics(), reports.market_statistics(joined),
-                                           run_time),
-                 "market_statistics", run_id)
+        _publishable_gold(wh, M.fact_moments(staged_facts), staged_dim, run_id, run_time)
         wh.publish(run_id, run_time, "stage", run_id)
     return counts.withColumn("published", F.lit(ok))

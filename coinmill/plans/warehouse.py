@@ -8,6 +8,7 @@ Layout below ``root``::
     dim_asset/run_id=N/             the dimension as of run N (small, full copy)
     fact_market/load_id=N/          facts appended by run N
     fact_base/run_id=N/             a rewritten fact history (repairs, rebuilds)
+    gold_moments/run_id=N/          per-asset moments behind both reports
     market_overview/run_id=N/       reporting tables as of run N (one row per asset)
     market_statistics/run_id=N/
     _attempts/                      every run id ever handed out
@@ -145,6 +146,14 @@ class Warehouse:
         appended = self.spark.read.schema(schemas.FACT_MARKET).parquet(*paths)
         return base.unionByName(appended)
 
+    def moments(self) -> DataFrame | None:
+        """The latest published run's per-asset moments, if it kept them."""
+        latest = self.latest()
+        if latest is None:
+            return None
+        p = self.path(f"gold_moments/run_id={latest['run_id']}")
+        return self.spark.read.parquet(p) if _exists(self.spark, p) else None
+
     def bronze(self) -> DataFrame:
         df = self._read("bronze", T.StructType(
             schemas.LANDED_BRONZE.fields + [T.StructField("ingestion_date", T.DateType())]))
