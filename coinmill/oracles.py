@@ -12,8 +12,8 @@ from importlib import resources
 _PACKAGES = ["coinmill.operators", "coinmill.sources", "coinmill.plans", "coinmill.streaming"]
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement for ``name``; KeyError when there is none."""
+def oracle_sql(name: str) -> str:
+    """The DuckDB statement for ``name``; KeyError when there is none."""
     for package in _PACKAGES:
         candidate = resources.files(package) / f"{name}.sql"
         if candidate.is_file():

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB.
+"""Every job with a DuckDB statement beside its code returns the same rows.
 
 Runs on the smallest scale and on the odd tables (nulls, repeated rows and
 repeated keys).
@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from coinmill import jobs
-from coinmill.reference_sql import available, reference_sql
+from coinmill.oracles import available, oracle_sql
 from oracle import assert_same_rows
 
 NAMES = [n for n in available() if hasattr(jobs, n)]
@@ -19,18 +19,18 @@ SLOW = {"stream_clean_snapshots", "stream_latest_overview", "stream_hourly_stati
         "rebuild_from_bronze", "restart_incremental_load", "land_pages_to_bronze"}
 
 
-def test_every_reference_statement_has_a_job():
+def test_every_statement_has_a_job():
     assert set(available()) <= {n for n in dir(jobs)}
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_small_scale(spark, small_dir, name):
     df = getattr(jobs, name)(spark, small_dir)
-    assert_same_rows(df, small_dir, reference_sql(name))
+    assert_same_rows(df, small_dir, oracle_sql(name))
 
 
 @pytest.mark.parametrize("name", [n for n in NAMES if n not in SLOW])
 def test_odd_tables(spark, data_root, name):
     odd = f"{data_root}/odd"
     df = getattr(jobs, name)(spark, odd)
-    assert_same_rows(df, odd, reference_sql(name))
+    assert_same_rows(df, odd, oracle_sql(name))
