@@ -2,8 +2,9 @@
 
 Each page is judged once; the verdicts (without the raw text) are
 checkpointed, so landing and quarantining read the same decisions.  Pages
-whose id bronze or the quarantine already holds are skipped, which makes a
-rerun after any stop land nothing twice.
+whose id the landed-page log or the quarantine already holds are skipped,
+which makes a rerun land nothing twice; both logs have one row per page, so
+the check does not read bronze.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ def land(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Land every page not seen before: accepted pages whole into bronze,
     rejected ones into the quarantine.  Returns the newly landed rows."""
     checkpoint_root(wh.spark)
-    seen = (wh.bronze().select("page_id")
-            .unionByName(wh.quarantined_pages().select("page_id")).distinct())
+    landing_id = wh.begin_landing()
+    seen = (wh.landed_pages().select("page_id")
+            .unionByName(wh.quarantined_pages().select("page_id")))
     fresh = pages.join(seen, "page_id", "left_anti")
     judged = payload.with_verdict(payload.unique_pages(fresh)).select(
         "page_id", "run_id", "fetched_at", "n_elements", "reason",
@@ -33,13 +35,20 @@ def land(wh: Warehouse, pages: DataFrame) -> DataFrame:
         "page_id", "run_id", "fetched_at", "reason", "n_elements")
     accepted = judged.where(F.col("reason").isNull() & (F.col("n_elements") > 0))
     landed = None
+    top = None
     if accepted.limit(1).count():
         numbered = with_sequence(accepted, ["fetched_at", "page_id"], "page_seq")
-        width = int(numbered.agg(F.max("n_elements")).first()[0])
-        base = int(wh.bronze().agg(F.max("id")).first()[0] or 0)
+        stats = numbered.agg(F.max("n_elements"), F.max("page_seq")).first()
+        width, n_pages = int(stats[0]), int(stats[1])
+        base = wh.max_bronze_id()
         landed = payload.land_numbered(numbered, base, width)
-        wh.append_bronze(landed)
-    wh.append_quarantine(rejected)
+        top = base + n_pages * width
+        wh.append_bronze(landed, landing_id)
+        wh.append_landed_pages(accepted, landing_id)
+    wh.append_quarantine(rejected, landing_id)
+    # Nothing of this landing is visible before this marker; a stop earlier
+    # leaves its rows unseen and the next landing takes the pages again.
+    wh.commit_landing(landing_id, top)
     if landed is None:
         return wh.bronze().limit(0)
     return wh.bronze().join(judged.select("page_id").where(F.col("reason").isNull()),

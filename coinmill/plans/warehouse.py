@@ -2,7 +2,7 @@
 
 Layout below ``root``::
 
-    bronze/ingestion_date=D/        append-only landed quotes
+    bronze/ingestion_date=D/        append-only landed quotes (with their landing id)
     quarantine_pages/               rejected pages with their reason
     quarantine_rows/run_id=N/       cleaned rows set aside by run N
     dim_asset/run_id=N/             the dimension as of run N (small, full copy)
@@ -12,11 +12,15 @@ Layout below ``root``::
     market_overview/run_id=N/       reporting tables as of run N (one row per asset)
     market_statistics/run_id=N/
     _attempts/                      every run id ever handed out
+    landed_pages/                   one row per landed page, for redelivery checks
+    _landings/                      one row per committed landing, written last
     _published/                     one row per published run, written last
 
 A run stages everything under its own id, where readers do not look, then
 audits it and appends its row to ``_published`` in one small write: that row is
-the commit.  Readers resolve every table through the latest published row, so a
+the commit.  Landings work the same way: bronze rows, the landed-page log and
+the quarantine carry their landing id, and only landings listed in
+``_landings`` are visible.  Readers resolve every table through the latest published row, so a
 failed run leaves them on the previous one, and run ids are never reused.
 
 A warehouse may start from a seed folder holding ``asset_dim``,
@@ -42,6 +46,8 @@ PUBLISHED = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("fact_base_run", T.LongType()),
     T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("max_fact_id", T.LongType()),
+    T.StructField("bronze_mark", T.LongType()),
 ])
 ATTEMPTS = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -96,11 +102,17 @@ class Warehouse:
         row.coalesce(1).write.mode("append").parquet(self.path("_attempts"))
         return run_id
 
-    def publish(self, run_id: int, run_time: str, kind: str, fact_base_run: int | None) -> None:
-        """The commit point: one row appended to ``_published``."""
+    def publish(self, run_id: int, run_time: str, kind: str, fact_base_run: int | None,
+                max_fact_id: int | None = None, bronze_mark: int | None = None) -> None:
+        """The commit point: one row appended to ``_published``.
+
+        ``max_fact_id`` is the highest published fact id and ``bronze_mark`` the
+        highest bronze id the run considered, so the next run reads neither
+        the whole fact history nor the whole of bronze to continue.
+        """
         row = self.spark.createDataFrame(
             [(run_id, dt.datetime.fromisoformat(str(run_time)), kind, fact_base_run,
-              dt.datetime.now())], PUBLISHED)
+              dt.datetime.now(), max_fact_id, bronze_mark)], PUBLISHED)
         row.coalesce(1).write.mode("append").parquet(self.path("_published"))
 
     # --- published state ---------------------------------------------------------
@@ -154,16 +166,50 @@ class Warehouse:
         p = self.path(f"gold_moments/run_id={latest['run_id']}")
         return self.spark.read.parquet(p) if _exists(self.spark, p) else None
 
+    # --- landing ---------------------------------------------------------------
+    _LANDINGS = T.StructType([T.StructField("landing_id", T.LongType()),
+                              T.StructField("max_id", T.LongType())])
+
+    def committed_landings(self) -> list[int]:
+        df = self._read("_landings", self._LANDINGS)
+        return [] if df is None else sorted(r[0] for r in df.select("landing_id").collect())
+
+    def max_bronze_id(self) -> int:
+        """The highest landed bronze id, from the landing markers (no scan)."""
+        df = self._read("_landings", self._LANDINGS)
+        top = None if df is None else df.agg(F.max("max_id")).first()[0]
+        return int(top or 0)
+
+    def begin_landing(self) -> int:
+        return self.begin("landing")
+
+    def commit_landing(self, landing_id: int, max_id: int | None) -> None:
+        """The landing's commit point, written after its bronze rows and logs."""
+        self.spark.createDataFrame([(landing_id, max_id)], self._LANDINGS).coalesce(1).write.mode(
+            "append").parquet(self.path("_landings"))
+
+    def _landed(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of a landing table that belong to committed landings."""
+        full = T.StructType(schema.fields + [T.StructField("landing_id", T.LongType())])
+        df = self._read(name, full)
+        committed = self.committed_landings()
+        if df is None or not committed:
+            return self.spark.createDataFrame([], schema)
+        return df.where(F.col("landing_id").isin(committed)).select(*schema.fieldNames())
+
     def bronze(self) -> DataFrame:
-        df = self._read("bronze", T.StructType(
-            schemas.LANDED_BRONZE.fields + [T.StructField("ingestion_date", T.DateType())]))
-        if df is None:
-            return self.spark.createDataFrame([], schemas.LANDED_BRONZE)
-        return df.select(*BRONZE_COLUMNS)
+        return self._landed("bronze", T.StructType(
+            schemas.LANDED_BRONZE.fields + [T.StructField("ingestion_date", T.DateType())])
+        ).select(*BRONZE_COLUMNS)
+
+    def landed_pages(self) -> DataFrame:
+        """One row per landed page: its id and load time."""
+        return self._landed("landed_pages", T.StructType([
+            T.StructField("page_id", T.LongType()),
+            T.StructField("fetched_at", T.TimestampNTZType())]))
 
     def quarantined_pages(self) -> DataFrame:
-        df = self._read("quarantine_pages", schemas.QUARANTINE)
-        return df if df is not None else self.spark.createDataFrame([], schemas.QUARANTINE)
+        return self._landed("quarantine_pages", schemas.QUARANTINE)
 
     # --- staging writes ------------------------------------------------------------
     def stage(self, df: DataFrame, table: str, run_id: int, key: str = "run_id") -> DataFrame:
@@ -173,13 +219,19 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def append_bronze(self, rows: DataFrame) -> None:
+    def append_bronze(self, rows: DataFrame, landing_id: int) -> None:
         """Append landed rows, one folder per landing date; rows are clustered
         by date first so each date gets as few files as its size needs."""
-        dated = rows.select(*BRONZE_COLUMNS).withColumn(
-            "ingestion_date", F.to_date("ingestion_time"))
+        dated = rows.select(*BRONZE_COLUMNS).withColumns({
+            "ingestion_date": F.to_date("ingestion_time"),
+            "landing_id": F.lit(landing_id).cast("long")})
         (dated.repartition("ingestion_date").sortWithinPartitions("ingestion_date", "id")
          .write.mode("append").partitionBy("ingestion_date").parquet(self.path("bronze")))
 
-    def append_quarantine(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path("quarantine_pages"))
+    def append_quarantine(self, rows: DataFrame, landing_id: int) -> None:
+        rows.withColumn("landing_id", F.lit(landing_id).cast("long")).write.mode(
+            "append").parquet(self.path("quarantine_pages"))
+
+    def append_landed_pages(self, pages: DataFrame, landing_id: int) -> None:
+        pages.select("page_id", "fetched_at", F.lit(landing_id).cast("long").alias(
+            "landing_id")).write.mode("append").parquet(self.path("landed_pages"))

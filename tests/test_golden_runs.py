@@ -106,3 +106,30 @@ def test_failed_run_publishes_nothing(spark):
     assert sorted(tuple(r) for r in wh.overview().collect()) == before
     next_id = wh.begin("probe")
     assert next_id > latest + 1
+
+
+def test_runs_batch_by_batch_equal_a_rebuild(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from coinmill.sources.tables import read_table
+
+    raw = read_table(spark, small_dir, "market_raw")
+    times = sorted(r[0] for r in raw.select("ingestion_time").distinct().collect())
+    cuts = [times[len(times) // 3], times[2 * len(times) // 3], times[-1]]
+    wh = Warehouse(spark, fresh_folder(spark, "batchwise"))
+    for cut in cuts:
+        runs.refresh(wh, raw.where(F.col("ingestion_time") <= F.lit(cut)), str(cut))
+    whole = Warehouse(spark, fresh_folder(spark, "rebuilt"))
+    runs.rebuild(whole, raw, str(cuts[-1]))
+    got = {r["coin_id"]: r for r in wh.statistics().collect()}
+    want = {r["coin_id"]: r for r in whole.statistics().collect()}
+    assert got.keys() == want.keys()
+    for coin, w in want.items():
+        g = got[coin]
+        assert (g["symbol"], g["name_"]) == (w["symbol"], w["name_"])
+        for c in ["average_price", "average_volume", "highest_price", "lowest_price",
+                  "average_market_cap", "price_volatility"]:
+            assert (g[c] is None) == (w[c] is None)
+            if w[c] is not None:
+                assert g[c] == pytest.approx(w[c], rel=1e-9)
+    assert wh.facts().count() == whole.facts().count()

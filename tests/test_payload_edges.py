@@ -137,3 +137,16 @@ def test_pages_from_bronze_round_trip(spark):
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == sorted(
         tuple(r) for r in bronze.select(*cols).collect())
     assert '"price_change_24h":null' in out[0]["body"]
+
+
+def test_landing_stopped_before_its_commit_is_invisible_and_retaken(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "landing-stop"))
+    rows = [page(1, [quote(id="z")]), page(2, [quote(id="x"), quote(id="y")], minute=1)]
+    # A landing that wrote its bronze rows and stopped before committing.
+    stopped = wh.begin_landing()
+    wh.append_bronze(payload.land_pages(pages_df(spark, rows)).drop(), stopped)
+    assert wh.bronze().count() == 0
+    landing.land(wh, pages_df(spark, rows))
+    landed = wh.bronze().collect()
+    assert sorted(r["coin_id"] for r in landed) == ["x", "y", "z"]
+    assert len({r["id"] for r in landed}) == 3
