@@ -48,17 +48,28 @@ HOURLY_COLUMNS = ["coin_id", "window_start", "n_quotes", "min_price", "max_price
 MAX_STALENESS_HOURS = 2
 
 
-def candidate_stream(bronze_stream: DataFrame) -> DataFrame:
+def candidate_stream(bronze_stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Per (coin_id, ingestion_time), the lowest-id row seen so far.
 
     A streaming aggregation kept in Spark's state store: partial minima are
     taken before the shuffle, and in update mode each micro-batch emits the
     groups it touched with their current lowest-id row and validity.
+
+    Without ``lateness`` every group stays in the state, which keeps the
+    result exact under any arrival order.  With it (e.g. ``"1 day"``), groups
+    whose landing time falls behind the stream's watermark are dropped from the
+    state, and rows landing later than that are ignored: bounded state for
+    streams whose rows arrive roughly in landing order.
     """
     typed = cast_measures(bronze_stream).withColumn("valid", all_positive(CHECKED_MEASURES))
     rest = [c for c in typed.columns if c not in ("id", "coin_id", "ingestion_time")]
-    best = typed.groupBy("coin_id", "ingestion_time").agg(
-        F.min(F.struct("id", *rest)).alias("r"))
+    keys = ["coin_id", "ingestion_time"]
+    if lateness:
+        # Watermarks need a zoned timestamp; it maps one-to-one to the key.
+        typed = typed.withColumn("_landed", F.col("ingestion_time").cast("timestamp")) \
+            .withWatermark("_landed", lateness)
+        keys.append("_landed")
+    best = typed.groupBy(*keys).agg(F.min(F.struct("id", *rest)).alias("r"))
     return best.select("r.id", "coin_id", *[F.col(f"r.{c}").alias(c) for c in rest[:-1]],
                        "ingestion_time", F.col("r.valid").alias("valid"))
 
@@ -173,18 +184,16 @@ class SilverStream:
             self._update_hourly(fresh, batch_id)
 
     def _update_overview(self, fresh: DataFrame, batch_id: int) -> None:
-        cleaned = self.cleaned().where(F.col("coin_id").isNotNull())
         corrected = fresh.where("corrects").select("coin_id").distinct()
         current = self.overview()
-        # Assets with a correction are recomputed from the cleaned table.
-        redo = cleaned.join(corrected, "coin_id", "left_semi")
-        new_rows = fresh.where("valid AND NOT corrects AND coin_id IS NOT NULL").join(
-            corrected, "coin_id", "left_anti")
-        pool = (
-            current.join(corrected, "coin_id", "left_anti").withColumnRenamed("source_id", "id")
-            .unionByName(_overview_rows(new_rows))
-            .unionByName(_overview_rows(redo))
-        )
+        new_rows = fresh.where("valid AND NOT corrects AND coin_id IS NOT NULL")
+        pool = current.withColumnRenamed("source_id", "id").unionByName(_overview_rows(new_rows))
+        if corrected.limit(1).count():
+            # Assets with a correction are recomputed from the cleaned table;
+            # only then is the cleaned history read.
+            redo = self.cleaned().where(F.col("coin_id").isNotNull()).join(
+                corrected, "coin_id", "left_semi")
+            pool = pool.join(corrected, "coin_id", "left_anti").unionByName(_overview_rows(redo))
         merged = pool.groupBy("coin_id").agg(
             F.max_by(F.struct(*[c for c in pool.columns if c != "coin_id"]),
                      recency_key()).alias("r"))
@@ -238,7 +247,8 @@ def hourly_statistics(rows: DataFrame) -> DataFrame:
 def run_silver_stream(spark: SparkSession, bronze_dir: str, root: str,
                       file_pattern: str | None = None,
                       max_files_per_trigger: int | None = None,
-                      overview: bool = True, hourly: bool = True) -> SilverStream:
+                      overview: bool = True, hourly: bool = True,
+                      lateness: str | None = None) -> SilverStream:
     """Run the cleaning stream over every bronze file available in
     ``bronze_dir`` (optionally only names matching ``file_pattern``) and stop;
     progress and state stay in ``root/_checkpoint`` for the next run."""
@@ -251,7 +261,7 @@ def run_silver_stream(spark: SparkSession, bronze_dir: str, root: str,
     stream = reader.parquet(bronze_dir)
     sink = SilverStream(spark, root, overview=overview, hourly=hourly)
     query = (
-        candidate_stream(stream).writeStream
+        candidate_stream(stream, lateness).writeStream
         .outputMode("update")
         .foreachBatch(sink.process)
         .option("checkpointLocation", sink.path("_checkpoint"))

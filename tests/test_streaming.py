@@ -100,3 +100,15 @@ def test_landing_stream_lands_each_page_once(spark, small_dir):
     cols = [c for c in batch.columns if c != "id"]
     assert _rows(wh.bronze().select(*cols)) == _rows(batch.select(*cols))
     assert wh.bronze().select("id").distinct().count() == batch.count()
+
+
+def test_cleaning_stream_with_bounded_state_on_ordered_landings(spark, small_dir):
+    raw = read_table(spark, small_dir, "market_raw")
+    src = fresh_folder(spark, "bronze-ordered")
+    _split(raw, src, 3, key="ingestion_time")
+    root = fresh_folder(spark, "silver-bounded")
+    silver.run_silver_stream(spark, src, root, max_files_per_trigger=1, overview=False,
+                             hourly=False, lateness="30 days")
+    sink = silver.SilverStream(spark, root)
+    expected = cleaning.clean_snapshots(raw)
+    assert _rows(sink.cleaned()) == _rows(expected.select(*sink.cleaned().columns))
