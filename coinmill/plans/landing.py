@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinmill.operators.distribution import with_sequence
+from coinmill.operators.distribution import bounded_broadcast, with_sequence
 from coinmill.plans.warehouse import Warehouse
 from coinmill.sources import payload
 from coinmill.session import checkpoint_root
@@ -37,7 +37,12 @@ def land(wh: Warehouse, pages: DataFrame) -> DataFrame:
     landed = None
     top = None
     if accepted.limit(1).count():
-        numbered = with_sequence(accepted, ["fetched_at", "page_id"], "page_seq")
+        # Pages are numbered on a slim (page_id, fetched_at) table; the
+        # numbers join back to the checkpointed pages.
+        order = with_sequence(accepted.select("page_id", "fetched_at"),
+                              ["fetched_at", "page_id"], "page_seq")
+        numbered = accepted.join(bounded_broadcast(order.select("page_id", "page_seq")),
+                                 "page_id")
         stats = numbered.agg(F.max("n_elements"), F.max("page_seq")).first()
         width, n_pages = int(stats[0]), int(stats[1])
         base = wh.max_bronze_id()
