@@ -197,22 +197,20 @@ def daily_total_market_cap(bronze: DataFrame) -> DataFrame:
 
 
 def market_cap_share(bronze: DataFrame) -> DataFrame:
-    """Each asset's share of its fetch batch's total market cap.
+    """Each asset's share of its fetch batch's total market cap and its rank.
 
-    A batch holds one quote per asset, so the per-batch window is bounded by
-    the number of assets fetched together.
+    Batch totals are a partial aggregation joined back; ranks come from a
+    global range sort, so even one very large batch is ranked by many tasks.
     """
     snaps = keyed_snapshots(bronze).select("id", "ingestion_time", "coin_id", "market_cap")
-    batch = Window.partitionBy("ingestion_time")
-    ranked = Window.partitionBy("ingestion_time").orderBy(
-        F.col("market_cap").desc(), F.col("coin_id").asc())
-    return snaps.select(
-        "id", "ingestion_time", "coin_id", "market_cap",
-        F.sum("market_cap").over(batch).alias("batch_total"),
-    ).withColumns({
-        "share": F.col("market_cap") / F.col("batch_total"),
-        "share_rank": F.row_number().over(ranked).cast("int"),
-    })
+    totals = bounded_broadcast(snaps.groupBy("ingestion_time").agg(
+        F.sum("market_cap").alias("batch_total")))
+    ranked = rank_within_groups(snaps, ["ingestion_time"],
+                                [F.col("market_cap").desc(), F.col("coin_id").asc()],
+                                "share_rank")
+    return ranked.join(totals, "ingestion_time").select(
+        "id", "ingestion_time", "coin_id", "market_cap", "batch_total",
+        (F.col("market_cap") / F.col("batch_total")).alias("share"), "share_rank")
 
 
 def stale_quote_report(bronze: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:

@@ -67,3 +67,30 @@ def test_page_source_fetches_every_page_in_parallel(spark, tmp_path):
     assert sorted(by_page) == [1, 2, 3, 4]
     assert json.loads(by_page[2]["body"]) == [{"id": "c2"}]
     assert by_page[3]["http_status"] is None and by_page[3]["body"] is None
+
+
+def test_create_tables_declares_empty_typed_tables(spark):
+    from coinmill.schemas import ASSET_DIM
+    from coinmill.sources.tables import create_tables
+
+    names = create_tables(spark, fresh_folder(spark, "declared"))
+    assert names == ["bronze", "dim_asset", "fact_market", "market_overview",
+                     "market_statistics"]
+    assert spark.table("dim_asset").schema == ASSET_DIM
+    assert all(spark.table(n).count() == 0 for n in names)
+    for n in names:
+        spark.sql(f"DROP TABLE {n}")
+
+
+def test_a_run_over_empty_bronze_still_refreshes_gold(spark, small_dir):
+    from coinmill.plans import runs
+    from coinmill.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, fresh_folder(spark, "empty-run"), seed_dir=small_dir)
+    empty = read_table(spark, small_dir, "market_raw").limit(0)
+    runs.refresh(wh, empty, "2030-01-01 00:00:00")
+    prior = read_table(spark, small_dir, "overview_prior")
+    overview = wh.overview()
+    assert overview.count() >= prior.count()
+    assert {r["refresh_time"].year for r in overview.collect()} == {2030}
+    assert wh.facts().count() == read_table(spark, small_dir, "fact_market").count()
