@@ -446,3 +446,13 @@ def average_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample standard deviation of price levels per asset."""
     return _measure(spark, data_dir, "price_volatility")
+
+
+def late_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bronze batch: newest quote, its lag behind landing, late flag."""
+    return timeseries.late_batch_report(_raw(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected pages per fetch day and reason."""
+    return payload.quarantine_summary(_pages(spark, data_dir))

@@ -420,3 +420,23 @@ def approx_top_quoted_assets(bronze: DataFrame, k: int = 20) -> DataFrame:
     top = rows.agg(F.expr(f"approx_top_k(coin_id, {int(k)}, 10000)").alias("top"))
     return top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("coin_id"), F.col("t.count").cast("long").alias("est_rows"))
+
+
+def late_batch_report(bronze: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """Per bronze batch, how far its newest quote lags its landing.
+
+    A batch landed long after its quotes were fetched (a backfill or a
+    delayed delivery) shows a large lag; ``late`` marks lags above
+    ``late_hours``.  One partial aggregation per batch.
+    """
+    per_batch = bronze.groupBy("ingestion_time").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("last_updated").alias("n_dated"),
+        F.max("last_updated").alias("newest_quote"),
+    )
+    lag = micros_between(F.col("newest_quote"), F.col("ingestion_time")) / F.lit(
+        float(MICROS_PER_HOUR))
+    return per_batch.select(
+        "ingestion_time", "n_rows", "n_dated", "newest_quote", lag.alias("lag_hours"),
+        F.coalesce(lag > F.lit(late_hours), F.lit(False)).alias("late"),
+    )

@@ -87,7 +87,14 @@ class Warehouse:
         return df if df is not None else self.spark.createDataFrame([], PUBLISHED)
 
     def latest(self) -> Row | None:
-        return self.published().orderBy(F.col("run_id").desc()).first()
+        """The latest published run.  Remembered until this object publishes;
+        call ``refresh_state`` after another writer published."""
+        if not hasattr(self, "_latest"):
+            self._latest = self.published().orderBy(F.col("run_id").desc()).first()
+        return self._latest
+
+    def refresh_state(self) -> None:
+        self.__dict__.pop("_latest", None)
 
     def begin(self, kind: str) -> int:
         """Hand out a run id no earlier attempt used, and record the attempt."""
@@ -114,6 +121,7 @@ class Warehouse:
             [(run_id, dt.datetime.fromisoformat(str(run_time)), kind, fact_base_run,
               dt.datetime.now(), max_fact_id, bronze_mark)], PUBLISHED)
         row.coalesce(1).write.mode("append").parquet(self.path("_published"))
+        self.refresh_state()
 
     # --- published state ---------------------------------------------------------
     def _snapshot(self, table: str, seed_name: str, schema: T.StructType) -> DataFrame:

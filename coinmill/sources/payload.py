@@ -150,3 +150,13 @@ def page_row_counts(pages: DataFrame) -> DataFrame:
         F.coalesce(F.size(P.parse_array(F.col("body"))), F.lit(0)).alias("n_rows"),
     )
     return parsed.withColumn("n_rows", F.when(F.col("n_rows") < 0, 0).otherwise(F.col("n_rows")))
+
+
+def quarantine_summary(pages: DataFrame) -> DataFrame:
+    """Rejected pages per fetch day and reason, with the elements they held."""
+    rejected = quarantine_rejected_pages(pages)
+    return rejected.groupBy(F.to_date("fetched_at").alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.coalesce(F.sum("n_elements"), F.lit(0)).cast("long").alias("n_elements"),
+        F.countDistinct("run_id").alias("n_runs"),
+    )
