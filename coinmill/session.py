@@ -13,8 +13,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC wall clock (all times are zone-less),
-# adaptive execution for skewed joins and partition coalescing.
+# adaptive execution for skewed joins and partition coalescing, and streaming
+# state kept in RocksDB on local disk rather than on the executors' heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
