@@ -94,3 +94,16 @@ def test_a_run_over_empty_bronze_still_refreshes_gold(spark, small_dir):
     assert overview.count() >= prior.count()
     assert {r["refresh_time"].year for r in overview.collect()} == {2030}
     assert wh.facts().count() == read_table(spark, small_dir, "fact_market").count()
+
+
+def test_shared_symbols_fold_case_and_spaces(spark):
+    from coinmill.operators import facts
+
+    # Made-up dimension rows: one ticker under three assets, a repeated coin_id,
+    # a null symbol and a ticker used once.
+    rows = [(1, "bitcoin", " BTC", "Bitcoin"), (2, "bitcoin-cash", "btc ", "Bitcoin Cash"),
+            (3, "wrapped", "Btc", "Wrapped"), (4, "bitcoin", "BTC", "Bitcoin again"),
+            (5, "eth", None, "Ether"), (6, "sol", "sol", "Sol")]
+    dim = spark.createDataFrame(rows, "id bigint, coin_id string, symbol string, name_ string")
+    got = [tuple(r) for r in facts.shared_symbols(dim).collect()]
+    assert got == [("btc", 3, ["bitcoin", "bitcoin-cash", "wrapped"])]
