@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Rows that a Python worker turns into Python objects at a time.
 PIECE_ROWS = 512
@@ -33,7 +35,7 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return column.cast(pa.binary()).to_pylist()
 
 
-def map_pieces(df: DataFrame, schema: str,
+def map_pieces(df: DataFrame, schema: str | StructType,
                make: Callable[[], Callable[[pa.RecordBatch], dict]]) -> DataFrame:
     """Run a function over pieces of a table's Arrow batches.
 
@@ -41,10 +43,7 @@ def map_pieces(df: DataFrame, schema: str,
     caches are built there; the function returns a column for each field of
     ``schema``, all of one length.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    fields = to_arrow_schema(_parse_datatype_string(schema))
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
