@@ -54,3 +54,14 @@ def map_pieces(df: DataFrame, schema: str | StructType,
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
 
     return df.mapInArrow(run, schema)
+
+
+# ASCII letters in lower case, ASCII digits and all bytes of longer code points stay.
+_WORD_BYTES = bytes(
+    c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
+    for c in range(256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Lower-cased runs of ASCII letters, digits and non-ASCII characters."""
+    return text.translate(_WORD_BYTES).split()
