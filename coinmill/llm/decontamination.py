@@ -25,7 +25,6 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coinmill.llm.batches import as_bytes, id_and_text, map_pieces, plain_words, read
 
@@ -245,10 +244,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, max_share: float =
     return found
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows in whose text no benchmark item occurs; rows without an id stay."""
-    leaked = find_contamination(docs, benchmark).select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("leaked"), "left_anti")
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, max_share: float = MAX_SHARE,
+                         items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
+    """The rows in whose text no benchmark item occurs, with all their columns."""
+    names, schema = docs.columns, docs.schema
+    text_at = names.index("text")
+
+    def pass_over(rows: DataFrame, block: list) -> DataFrame:
+        def make():
+            index = ItemIndex(block, max_share)
+
+            def work(piece: pa.RecordBatch) -> dict:
+                clean = pa.array([not t or not index.matches(plain_words(t))
+                                  for t in as_bytes(piece.column(text_at))], pa.bool_())
+                return dict(zip(names, piece.filter(clean).columns))
+            return work
+        return map_pieces(rows, schema, make)
+
+    for block in _item_blocks(benchmark, items_at_once):
+        docs = pass_over(docs, block)
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,8 +75,13 @@ def _repeated_words(words: Column) -> Column:
             word, F.get(words, i + 1), F.get(words, i + 2))), of_windows))
 
 
+def _row_hash() -> Column:
+    """Tells rows apart that share a ``doc_id``; a null text has the hash of an empty one."""
+    return F.xxhash64(F.coalesce("text", F.lit("")), "lang")
+
+
 def measures(docs: DataFrame) -> DataFrame:
-    """``doc_id, lang`` and the counts that rules are about, for every row.
+    """``doc_id, lang, row_hash`` and the counts that rules are about, for every row.
 
     Null texts count as empty and have zeros throughout.
     """
@@ -87,7 +92,7 @@ def measures(docs: DataFrame) -> DataFrame:
                         F.filter(F.split(text, "\n"), lambda line: F.rlike(
                             line, F.lit(r"[^\x20\x09-\x0D]"))).alias("lines"))
     return split.select(
-        "doc_id", "lang",
+        "doc_id", "lang", _row_hash().alias("row_hash"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -194,6 +199,15 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
 
 
+def without_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (with a ``lang``) that ``judge`` keeps, with all their columns."""
+    poor = judge(docs, labels).where("NOT kept").select(
+        F.col("doc_id").alias("poor_id"), F.col("row_hash").alias("poor_hash")).distinct()
+    return docs.join(poor, F.col("doc_id").eqNullSafe(F.col("poor_id"))
+                     & (_row_hash() == F.col("poor_hash")),
+                     "left_anti")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     return judge(read(spark, data_dir, "documents"), read(spark, data_dir, "labels")).select(

@@ -67,7 +67,8 @@ def test_documents(spark, docs_of):
         assert sorted((r["doc_id"], r["item_id"]) for r in got) == [
             (1, 0), (1, 7), (2, 1), (6, 3), (7, 4)]
         assert {r["edits"] for r in got} == {0}
-    kept = d.without_contaminated(docs, bench)
+    kept = d.without_contaminated(docs, bench, items_at_once=3)
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 4, 5]
+    assert kept.columns == docs.columns
     assert d.find_contamination(docs_of([]), bench).count() == 0
     assert d.find_contamination(docs, bench.limit(0)).count() == 0

@@ -67,5 +67,9 @@ def test_poor_texts_go_and_good_ones_stay(spark):
     # Without labels of their own, other languages face the fixed limits only.
     assert got[3_000]["kept"] and got[3_001]["kept"]
     assert not got[3_002]["kept"] and not got[3_003]["kept"] and got[3_004]["base_failed"]
+    kept = q.without_poor(docs, labels)
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(
+        [i for i in range(2_000) if i % 5] + [1, 3_000, 3_001])
     assert q.judge(docs, labels.limit(0)).where("kept").count() == 2_003
     assert q.judge(docs.limit(0), labels).count() == 0
