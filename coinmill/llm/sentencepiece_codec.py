@@ -29,9 +29,8 @@ from coinmill.llm.batches import id_and_text, map_pieces, read
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Words whose ids a task keeps; beyond this it starts anew.
-KEPT_WORDS = 300_000
-_UNITS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+# Words whose ids a task remembers; beyond this it keeps those in use.
+KEPT_WORDS = 600_000
 
 
 class PieceModel:
@@ -49,16 +48,20 @@ class PieceModel:
         # A lower number merges first.
         self.order = {p: -model.get_score(i) for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        # No token spans a line end that no piece holds, so words can be cut there too.
+        ends = "" if any("\n" in p for p in self.ids) else "\n"
+        self.units = re.compile(f"{MARK}*[^{MARK}{ends}]+|{MARK}+|\n")
         self.surface = [b"" if i in special else p.replace(MARK, " ").encode()
                         for i, p in enumerate(self.pieces)]
         for value, i in self.bytes.items():
             self.surface[i] = bytes([value])
-        self.parts: dict[str, tuple[str, str] | None] = {}
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.packed = {p: np.int32(i).tobytes() for p, i in self.ids.items()}
+        # For each token, which tokens it can stand behind; "" is the start of a word.
+        self.behind: dict[str, dict[str, bool]] = {p: {} for p in self.ids}
         self.encoded: dict[str, bytes] = {}
 
-    def merged(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
-        """Tokens of a text by plain merging, and the two parts of the last merge."""
+    def merged(self, text: str) -> list[str]:
+        """Tokens of a text by plain merging."""
         tokens: list[str | None] = list(text)
         left, right = list(range(-1, len(text) - 1)), [*range(1, len(text)), -1]
         waiting: list[tuple[float, int, str, str]] = []
@@ -69,72 +72,68 @@ class PieceModel:
 
         for i in range(len(text) - 1):
             offer(i, i + 1)
-        last = None
         while waiting:
             _, a, first, second = heapq.heappop(waiting)
             b = right[a]
             if tokens[a] != first or b < 0 or tokens[b] != second:
                 continue
-            tokens[a], tokens[b], last = first + second, None, (first, second)
+            tokens[a], tokens[b] = first + second, None
             right[a] = right[b]
             if right[b] >= 0:
                 left[right[b]] = a
             offer(left[a], a)
             offer(a, right[a])
-        return [t for t in tokens if t is not None], last
-
-    def can_end(self, piece: str) -> bool:
-        """Whether merging a piece's own text gives the piece."""
-        if piece not in self.parts:
-            tokens, last = self.merged(piece)
-            self.parts[piece] = last if len(piece) > 1 and len(tokens) == 1 else None
-        return len(piece) == 1 or self.parts[piece] is not None
-
-    def side_by_side(self, first: str, second: str) -> bool:
-        """Whether two tokens can stand next to each other in an encoding."""
-        key = (first, second)
-        if key not in self.fits:
-            self.fits[key] = self.merged(first + second)[0] == [first, second]
-        return self.fits[key]
+        return [t for t in tokens if t is not None]
+
+    def ids_of(self, token: str) -> bytes:
+        """The packed id of a token, or those of its bytes if it is no piece."""
+        if token not in self.packed:
+            self.packed[token] = np.array([self.bytes[b] for b in token.encode()],
+                                          np.int32).tobytes()
+        return self.packed[token]
 
     def learn_words(self, words: Iterable[str]) -> None:
         """Encode distinct marked words, solving each shared prefix once."""
+        # The last token of every prefix of the current word, and where it starts.
         previous, last, starts = "", [""], [0]
         for word in sorted(words):
             if word.startswith(MARK + MARK):
                 # Runs of marks merge by place, not by neighbours.
-                self.encoded[word] = self._packed(self.merged(word)[0])
+                self.encoded[word] = b"".join(map(self.ids_of, self.merged(word)))
                 continue
             shared = len(os.path.commonprefix((previous, word)))
             del last[shared + 1:], starts[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                    piece = word[start:end]
-                    if ((start == end - 1 or piece in self.ids and self.can_end(piece))
-                            and (start == 0 or self.side_by_side(last[start], piece))):
-                        last.append(piece)
+                    token = word[start:end]
+                    behind = self.behind.get(token)
+                    if behind is None:
+                        if start < end - 1:
+                            continue
+                        behind = self.behind[token] = {}
+                    before = last[start]
+                    fits = behind.get(before)
+                    if fits is None:
+                        pair = [before, token] if before else [token]
+                        fits = behind[before] = self.merged(before + token) == pair
+                    if fits:
+                        last.append(token)
                         starts.append(start)
                         break
             tokens, end = [], len(word)
             while end:
-                tokens.append(last[end])
+                tokens.append(self.ids_of(last[end]))
                 end = starts[end]
-            self.encoded[word] = self._packed(reversed(tokens))
+            self.encoded[word] = b"".join(reversed(tokens))
             previous = word
 
-    def _packed(self, tokens: Iterable[str]) -> bytes:
-        ids: list[int] = []
-        for t in tokens:
-            ids += [self.ids[t]] if t in self.ids else [self.bytes[b] for b in t.encode()]
-        return np.array(ids, np.int32).tobytes()
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        marked = [_UNITS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        marked = [self.units.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        words = set().union(*marked)
         if len(self.encoded) > KEPT_WORDS:
-            self.encoded.clear()
-            self.fits.clear()
-        self.learn_words(set().union(*marked) - self.encoded.keys())
+            self.encoded = {w: self.encoded[w] for w in words & self.encoded.keys()}
+        self.learn_words(words - self.encoded.keys())
         get = self.encoded.__getitem__
         return [np.frombuffer(b"".join(map(get, units)), np.int32) for units in marked]
 
