@@ -44,10 +44,22 @@ ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 
 
+_END = "~end~"
+
+
 def parse_array(body: Column) -> Column:
     """The body as ``array<variant>``; null unless it parses completely as a
-    JSON array."""
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    JSON array.
+
+    The JSON parser stops after the first complete value.  A marker behind the
+    body shows whether the body was that value and nothing more.  An object that
+    repeats a key is ambiguous and does not parse.
+    """
+    closed = F.try_variant_get(F.try_parse_json(F.concat(
+        F.lit("["), body, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    complete = (F.size(closed) == 2) & F.coalesce(
+        F.try_variant_get(F.get(closed, 1), "$", "string") == _END, F.lit(False))
+    return F.when(complete, F.try_variant_get(F.get(closed, 0), "$", "array<variant>"))
 
 
 def as_object(element: Column) -> Column:
@@ -171,7 +183,7 @@ def typed_bronze_columns(fields: Column) -> list[Column]:
         if key in TEXT_KEYS:
             cols.append(as_text(v).alias(name))
         elif key == RANK_KEY:
-            cols.append(F.try_variant_get(v, "$", "smallint").alias(name))
+            cols.append(as_decimal(v).try_cast("smallint").alias(name))
         elif key in TIME_KEYS:
             cols.append(local_time(v).alias(name))
         else:

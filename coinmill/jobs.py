@@ -20,7 +20,7 @@ from coinmill.session import fresh_folder
 from coinmill.sources import jdbc, pages, payload
 from coinmill.streaming import landing as stream_landing
 from coinmill.streaming import silver
-from coinmill.sources.tables import read_table
+from coinmill.sources.tables import read_table, stream_source
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,9 +337,9 @@ def publish_run(spark: SparkSession, data_dir: str, run_time: str | None = None)
 
 def _silver_stream(spark: SparkSession, data_dir: str, overview: bool = False,
                    hourly: bool = False) -> silver.SilverStream:
-    return silver.run_silver_stream(spark, data_dir, fresh_folder(spark, "silver-stream"),
-                                    file_pattern="market_raw.parquet",
-                                    overview=overview, hourly=hourly)
+    folder, file_name = stream_source(spark, data_dir, "market_raw")
+    return silver.run_silver_stream(spark, folder, fresh_folder(spark, "silver-stream"),
+                                    file_pattern=file_name, overview=overview, hourly=hourly)
 
 
 def stream_clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,7 +407,8 @@ def pages_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded pages landed by the streaming landing job; the bronze rows."""
     wh = _warehouse(spark, None, "stream-landing")
-    stream_landing.run_landing_stream(spark, data_dir, wh, file_pattern="quote_pages.parquet")
+    folder, file_name = stream_source(spark, data_dir, "quote_pages")
+    stream_landing.run_landing_stream(spark, folder, wh, file_pattern=file_name)
     return wh.bronze()
 
 

@@ -274,10 +274,11 @@ def batch_row_count_changes(bronze: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("clean_rows"))
     per_batch = raw.join(clean, "ingestion_time", "left").withColumn(
         "clean_rows", F.coalesce(F.col("clean_rows"), F.lit(0)).cast("long"))
-    w = Window.orderBy("ingestion_time")
-    prev = F.lag("clean_rows").over(w)
-    return per_batch.select(
-        "ingestion_time", "raw_rows", "clean_rows", prev.alias("prev_clean_rows"),
+    # Batches are compared day by day, so no task holds all of them.
+    ordered = previous_row(per_batch.withColumn("series", F.lit(0)), "series", ["ingestion_time"],
+                           ["clean_rows"], F.to_date("ingestion_time"))
+    return ordered.select(
+        "ingestion_time", "raw_rows", "clean_rows", "prev_clean_rows",
     ).withColumn(
         "ratio",
         F.when(F.col("prev_clean_rows") > 0,
@@ -294,45 +295,51 @@ def moving_average_price(bronze: DataFrame, days: int = 7) -> DataFrame:
     asset's cumulative price sum and count up to a time.  Both are read at
     every row (t) and at a probe placed at t - days; each cumulative value is
     the prefix over earlier (asset, hour) buckets plus a running sum inside
-    its own bucket, so no task holds more than one hour of one asset.
+    its own bucket, so no task holds more than one hour of one asset.  Whole
+    and fractional parts are summed apart as decimals, which is exact, so a huge
+    early price does not blur later small ones.
     """
     snaps = dated_snapshots(bronze).select("id", "coin_id", "last_updated", "current_price")
     span = F.expr(f"INTERVAL {int(days)} DAYS")
+    exact = F.col("current_price").cast("decimal(38,18)")
+    whole = F.floor(exact).cast("decimal(28,0)")
     rows = snaps.select(
         "coin_id", F.col("last_updated").alias("_t"), F.col("current_price").alias("_v"),
-        F.lit(1).alias("_c"), F.col("id").alias("_origin"), F.lit(False).alias("_probe"))
+        whole.alias("_w"), (exact - whole).cast("decimal(28,18)").alias("_f"), F.lit(1).alias("_c"), F.col("id").alias("_origin"), F.lit(False).alias("_probe"))
     probes = snaps.select(
         "coin_id", (F.col("last_updated") - span).alias("_t"), F.lit(0.0).alias("_v"),
+        F.lit(0).cast("decimal(28,0)").alias("_w"), F.lit(0).cast("decimal(28,18)").alias("_f"),
         F.lit(0).alias("_c"), F.col("id").alias("_origin"), F.lit(True).alias("_probe"))
     events = rows.unionByName(probes).withColumn("_b", hour_bucket(F.col("_t"))).withColumn(
         "_tm", micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("_t")))
 
-    buckets = events.groupBy("coin_id", "_b").agg(F.sum("_v").alias("_bv"), F.sum("_c").alias("_bc"))
+    buckets = events.groupBy("coin_id", "_b").agg(
+        *(F.sum(f"_{x}").alias(f"_b{x}") for x in "wfc"))
     earlier = Window.partitionBy("coin_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
         F.col("coin_id").alias("_bk"), F.col("_b").alias("_bb"),
-        F.coalesce(F.sum("_bv").over(earlier), F.lit(0.0)).alias("_pv"),
-        F.coalesce(F.sum("_bc").over(earlier), F.lit(0)).alias("_pc"),
+        *(F.coalesce(F.sum(f"_b{x}").over(earlier), F.lit(0)).alias(f"_p{x}") for x in "wfc"),
     )
     upto = Window.partitionBy("coin_id", "_b").orderBy("_tm").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = events.withColumns({"_wv": F.sum("_v").over(upto), "_wc": F.sum("_c").over(upto)})
+    local = events.withColumns({f"_l{x}": F.sum(f"_{x}").over(upto) for x in "wfc"})
     cum = local.join(
         buckets, (F.col("coin_id") == F.col("_bk")) & (F.col("_b") == F.col("_bb")), "left"
     ).select(
         "coin_id", "_origin", "_probe", "_t", "_v",
-        (F.col("_pv") + F.col("_wv")).alias("_s"), (F.col("_pc") + F.col("_wc")).alias("_n"),
+        *((F.col(f"_p{x}") + F.col(f"_l{x}")).alias(f"_t{x}") for x in "wfc"),
     )
     at_row = cum.where(~F.col("_probe")).select(
         F.col("_origin").alias("id"), "coin_id", F.col("_t").alias("last_updated"),
-        F.col("_v").alias("price"), F.col("_s").alias("_s1"), F.col("_n").alias("_n1"))
+        F.col("_v").alias("price"), *(F.col(f"_t{x}").alias(f"_{x}1") for x in "wfc"))
     at_probe = cum.where(F.col("_probe")).select(
-        F.col("_origin").alias("_pid"), F.col("_s").alias("_s0"), F.col("_n").alias("_n0"))
+        F.col("_origin").alias("_pid"), *(F.col(f"_t{x}").alias(f"_{x}0") for x in "wfc"))
     joined = at_row.join(at_probe, at_row["id"] == at_probe["_pid"])
-    n = (F.col("_n1") - F.col("_n0")).cast("long")
+    n = (F.col("_c1") - F.col("_c0")).cast("long")
+    total = sum((F.col(f"_{x}1") - F.col(f"_{x}0")).cast("double") for x in "wf")
     return joined.select(
         "id", "coin_id", "last_updated", "price",
-        ((F.col("_s1") - F.col("_s0")) / n).alias("ma_7d"), n.alias("n_in_window"))
+        (total / n).alias("ma_7d"), n.alias("n_in_window"))
 
 
 def daily_asof_prices(bronze: DataFrame) -> DataFrame:

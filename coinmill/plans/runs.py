@@ -53,36 +53,26 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
     reports and publish them together.
 
     ``mode='incremental'`` appends facts only for cleaned rows no published
-    fact has loaded yet; ``mode='reappend'`` appends every cleaned row again,
+    fact has loaded yet, whatever their ids, so late landings are never missed;
+    ``mode='reappend'`` appends every cleaned row again,
     as the legacy replay did.
     """
     if mode not in ("incremental", "reappend"):
         raise ValueError(f"unknown fact mode {mode!r}")
     run_id = wh.begin(kind)
     latest = wh.latest()
-    mark = latest["bronze_mark"] if latest is not None else None
-    scope = bronze
-    if mode == "incremental" and mark is not None:
-        # Everything up to the mark was cleaned and loaded by earlier runs, and
-        # a batch lands whole, so only bronze above the mark can add facts.
-        scope = bronze.where(F.col("id") > F.lit(mark))
-    top = scope.agg(F.max("id")).first()[0]
-    new_mark = max(x for x in (mark, top, 0) if x is not None)
     # Cleaned once per run: the dedupe shuffle feeds the set-aside rows, the
     # dimension and the new facts.  Lost partitions are recomputed from the
     # plan.
-    cleaned = clean_snapshots(scope).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = clean_snapshots(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         set_aside = wh.stage(without_identity(cleaned), "quarantine_rows", run_id)
         named = with_identity(cleaned)
         current_facts = wh.facts()
-        loaded = current_facts
-        if scope is not bronze:
-            loaded = current_facts.where(F.col("bronze_id") > F.lit(mark))
         known_top = latest["max_fact_id"] if latest is not None else None
         id_base = known_top if known_top is not None else _max_id(current_facts)
         dim = wh.stage(star.upsert_dimension(wh.dim(), named), "dim_asset", run_id)
-        rows = star.unloaded_rows(named, loaded) if mode == "incremental" else named
+        rows = star.unloaded_rows(named, current_facts) if mode == "incremental" else named
         new_facts = wh.stage(
             star.facts_from_cleaned(rows, dim, run_time, run_id, id_base),
             "fact_market", run_id, key="load_id")
@@ -100,7 +90,7 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
     audit = _audit_or_refuse(checks.staged_run_audit(dim, new_facts))
     new_top = max(id_base, _max_id(new_facts))
     wh.publish(run_id, run_time, kind, latest["fact_base_run"] if latest is not None else None,
-               max_fact_id=new_top, bronze_mark=new_mark)
+               max_fact_id=new_top)
     return RunResult(run_id, dim, new_facts, overview, statistics, fresh_statistics,
                      set_aside, audit)
 
@@ -148,8 +138,7 @@ def rebuild(wh: Warehouse, bronze: DataFrame, run_time: str) -> RunResult:
         wh, M.fact_moments(base), dim, run_id, run_time,
         empty_table(spark, "overview_prior"), empty_table(spark, "statistics_prior"))
     audit = _audit_or_refuse(checks.staged_run_audit(dim, base))
-    wh.publish(run_id, run_time, "rebuild", run_id, max_fact_id=_max_id(base),
-               bronze_mark=int(bronze.agg(F.max("id")).first()[0] or 0))
+    wh.publish(run_id, run_time, "rebuild", run_id, max_fact_id=_max_id(base))
     return RunResult(run_id, dim, base, overview, statistics, fresh_statistics, set_aside, audit)
 
 
@@ -162,9 +151,7 @@ def rewrite_facts(wh: Warehouse, rewritten: DataFrame, run_time: str, kind: str)
     base = wh.stage(rewritten, "fact_base", run_id)
     overview, statistics, fresh_statistics = _publishable_gold(
         wh, M.fact_moments(base), dim, run_id, run_time)
-    latest = wh.latest()
-    wh.publish(run_id, run_time, kind, run_id, max_fact_id=_max_id(base),
-               bronze_mark=latest["bronze_mark"] if latest is not None else None)
+    wh.publish(run_id, run_time, kind, run_id, max_fact_id=_max_id(base))
     empty = base.limit(0)
     return RunResult(run_id, dim, base, overview, statistics, fresh_statistics, empty,
                      empty.select(F.lit("none").alias("check_name")))

@@ -47,7 +47,6 @@ PUBLISHED = T.StructType([
     T.StructField("fact_base_run", T.LongType()),
     T.StructField("published_at", T.TimestampNTZType()),
     T.StructField("max_fact_id", T.LongType()),
-    T.StructField("bronze_mark", T.LongType()),
 ])
 ATTEMPTS = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -110,16 +109,15 @@ class Warehouse:
         return run_id
 
     def publish(self, run_id: int, run_time: str, kind: str, fact_base_run: int | None,
-                max_fact_id: int | None = None, bronze_mark: int | None = None) -> None:
+                max_fact_id: int | None = None) -> None:
         """The commit point: one row appended to ``_published``.
 
-        ``max_fact_id`` is the highest published fact id and ``bronze_mark`` the
-        highest bronze id the run considered, so the next run reads neither
-        the whole fact history nor the whole of bronze to continue.
+        ``max_fact_id`` is the highest published fact id, so the next run numbers
+        its facts without reading the whole fact history.
         """
         row = self.spark.createDataFrame(
             [(run_id, dt.datetime.fromisoformat(str(run_time)), kind, fact_base_run,
-              dt.datetime.now(), max_fact_id, bronze_mark)], PUBLISHED)
+              dt.datetime.now(), max_fact_id)], PUBLISHED)
         row.coalesce(1).write.mode("append").parquet(self.path("_published"))
         self.refresh_state()
 
@@ -178,10 +176,6 @@ class Warehouse:
     _LANDINGS = T.StructType([T.StructField("landing_id", T.LongType()),
                               T.StructField("max_id", T.LongType())])
 
-    def committed_landings(self) -> list[int]:
-        df = self._read("_landings", self._LANDINGS)
-        return [] if df is None else sorted(r[0] for r in df.select("landing_id").collect())
-
     def max_bronze_id(self) -> int:
         """The highest landed bronze id, from the landing markers (no scan)."""
         df = self._read("_landings", self._LANDINGS)
@@ -200,10 +194,10 @@ class Warehouse:
         """Rows of a landing table that belong to committed landings."""
         full = T.StructType(schema.fields + [T.StructField("landing_id", T.LongType())])
         df = self._read(name, full)
-        committed = self.committed_landings()
-        if df is None or not committed:
+        committed = self._read("_landings", self._LANDINGS)
+        if df is None or committed is None:
             return self.spark.createDataFrame([], schema)
-        return df.where(F.col("landing_id").isin(committed)).select(*schema.fieldNames())
+        return df.join(committed, "landing_id", "left_semi").select(*schema.fieldNames())
 
     def bronze(self) -> DataFrame:
         return self._landed("bronze", T.StructType(
@@ -233,7 +227,7 @@ class Warehouse:
         dated = rows.select(*BRONZE_COLUMNS).withColumns({
             "ingestion_date": F.to_date("ingestion_time"),
             "landing_id": F.lit(landing_id).cast("long")})
-        (dated.repartition("ingestion_date").sortWithinPartitions("ingestion_date", "id")
+        (dated.hint("rebalance", "ingestion_date").sortWithinPartitions("ingestion_date", "id")
          .write.mode("append").partitionBy("ingestion_date").parquet(self.path("bronze")))
 
     def append_quarantine(self, rows: DataFrame, landing_id: int) -> None:

@@ -22,6 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream finds one table: a folder, and a file name to keep to.
+
+    A table written by Spark is a folder of part files and is streamed from there.  A
+    table that is a single file is picked by its name from the data folder.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(data_dir, name), None
+    return data_dir, f"{name}.parquet"
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A typed, empty instance of a declared table."""
     return spark.createDataFrame([], TABLES[name])

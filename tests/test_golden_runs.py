@@ -43,6 +43,18 @@ def _rows(batches):
     return out
 
 
+def test_late_bronze_rows_are_loaded(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "late"))
+    early = [bronze_row(1, "a", price=100), bronze_row(10, "b", price=5)]
+    runs.refresh(wh, bronze(spark, early), "2024-02-01 00:00:00")
+    # A backfill lands below ids that an earlier run has seen.
+    runs.refresh(wh, bronze(spark, [*early, bronze_row(5, "c", price=7, batch=2)]),
+                 "2024-02-02 00:00:00")
+    assert sorted(r["bronze_id"] for r in wh.facts().collect()) == [1, 5, 10]
+    assert {r["coin_id"] for r in wh.overview().collect()} == {"a", "b", "c"}
+    assert {r["coin_id"] for r in wh.statistics().collect()} == {"a", "b", "c"}
+
+
 @pytest.mark.parametrize("mode", ["incremental", "reappend"])
 def test_three_runs(spark, mode):
     wh = Warehouse(spark, fresh_folder(spark, f"golden-{mode}"))

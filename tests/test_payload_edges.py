@@ -10,8 +10,10 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from coinmill import schemas
+from coinmill.functions import payload as functions
 from coinmill.plans import landing
 from coinmill.plans.warehouse import Warehouse
 from coinmill.session import fresh_folder
@@ -150,3 +152,18 @@ def test_landing_stopped_before_its_commit_is_invisible_and_retaken(spark):
     landed = wh.bronze().collect()
     assert sorted(r["coin_id"] for r in landed) == ["x", "y", "z"]
     assert len({r["id"] for r in landed}) == 3
+
+
+def test_only_complete_arrays_parse(spark):
+    bodies = ['[{"a":1}] x', "[1][2]", "[1],[2]", "[1]]", "[1", "", '{"a":1}', "null", None,
+              '[{"a":1,"a":2}]', ' [1, 2] ', "[]", '["~end~"]']
+    frame = spark.createDataFrame([(b,) for b in bodies], "body string")
+    sizes = [r[0] for r in frame.select(F.size(functions.parse_array(F.col("body")))).collect()]
+    assert [n if n is not None and n >= 0 else None for n in sizes] == [None] * 10 + [2, 0, 1]
+
+
+def test_rank_given_as_text_lands(spark):
+    frame = spark.createDataFrame([('["5.0", "1e2", 7, null]',)], "body string").select(
+        F.explode(functions.parse_array(F.col("body"))).alias("v"))
+    ranks = frame.select(functions.as_decimal(F.col("v")).try_cast("smallint")).collect()
+    assert [r[0] for r in ranks] == [5, 100, 7, None]

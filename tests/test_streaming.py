@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from coinmill import jobs
 from coinmill.operators import cleaning, reports
 from coinmill.plans.warehouse import Warehouse
 from coinmill.session import fresh_folder
@@ -112,3 +113,13 @@ def test_cleaning_stream_with_bounded_state_on_ordered_landings(spark, small_dir
     sink = silver.SilverStream(spark, root)
     expected = cleaning.clean_snapshots(raw)
     assert _rows(sink.cleaned()) == _rows(expected.select(*sink.cleaned().columns))
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    for name in ("market_raw", "quote_pages"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    cleaned = jobs.stream_clean_snapshots(spark, str(tmp_path))
+    expected = jobs.clean_snapshots(spark, small_dir).select(*cleaned.columns)
+    assert expected.count() and _rows(cleaned) == _rows(expected)
+    landed = jobs.stream_pages_to_bronze(spark, str(tmp_path)).count()
+    assert landed == jobs.land_pages_to_bronze(spark, small_dir).count() > 0
