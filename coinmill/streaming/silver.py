@@ -1,36 +1,35 @@
 """Continuous cleaning of the bronze stream, with a live overview and hourly
 statistics.
 
-Bronze is read as a file stream.  Deduplication (the lowest id per asset and
-batch) is a streaming aggregation in Spark's state store: each group keeps the
-lowest-id row it has seen, and every micro-batch emits the groups it touched
-(update mode).  When a group's rows straddle micro-batches, the later emission
-is a correction of the earlier one.  The sink is a ``foreachBatch`` writer:
-
-* emitted candidates are written to ``candidates/batch_id=N`` with overwrite,
-  so a replayed micro-batch rewrites the same folder (exactly once), sorted
-  by landing time for row-group skipping;
-* the cleaned table is the valid lowest-id candidate of each group;
+Bronze is read as a file stream, and every micro-batch goes through one
+``foreachBatch`` writer.  The lowest-id row of an asset's batch decides whether the
+quote counts, so each micro-batch is compared with the first rows stored so far for the
+same landing times:
+
+* ``first_rows`` keeps one slim row per group and correction, instead of streaming state
+  that would grow with bronze;
+* ``cleaned`` is the silver table: valid first rows, appended;
+* ``removed`` lists cleaned rows that a lower-id row replaced later (rare);
 * the overview keeps one row per asset and is merged with each micro-batch;
   assets touched by a correction are recomputed from the cleaned table;
-* hourly statistics are recomputed for the (asset, hour) windows a
-  micro-batch touches, reading only rows landed on the dates that can hold
-  them.
+* hourly statistics are recomputed for the (asset, hour) windows that gain or lose a
+  quote.
 
-Progress and operator state live in the query's checkpoint folder, so a
-restart resumes where it stopped.
+Every table has one folder per micro-batch, so a replayed micro-batch rewrites its own
+rows, and a restart resumes from the query's checkpoint.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinmill import schemas
-from coinmill.functions.measures import CHECKED_MEASURES, all_positive
+from coinmill.functions.measures import CAST_MEASURES, CHECKED_MEASURES, all_positive
 from coinmill.functions.time import hour_of, micros_between
 from coinmill.operators.cleaning import cast_measures
 from coinmill.operators.reports import recency_key
@@ -41,6 +40,15 @@ OVERVIEW_STREAM = schemas.schema_of(
     "last_updated timestamp_ntz, source_id bigint"
 )
 
+CLEANED = T.StructType([
+    T.StructField(f.name, T.DoubleType() if f.name in CAST_MEASURES else f.dataType)
+    for f in schemas.MARKET_RAW.fields])
+FIRST_ROWS = schemas.schema_of(
+    "id bigint, coin_id string, ingestion_time timestamp_ntz, valid boolean, "
+    "last_updated timestamp_ntz, batch_id bigint"
+)
+REMOVED = schemas.schema_of("id bigint, ingestion_time timestamp_ntz")
+
 HOURLY_COLUMNS = ["coin_id", "window_start", "n_quotes", "min_price", "max_price", "avg_price",
                   "open_price", "close_price"]
 # Quotes more than this many hours older than their landing are left out of
@@ -48,30 +56,12 @@ HOURLY_COLUMNS = ["coin_id", "window_start", "n_quotes", "min_price", "max_price
 MAX_STALENESS_HOURS = 2
 
 
-def candidate_stream(bronze_stream: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Per (coin_id, ingestion_time), the lowest-id row seen so far.
-
-    A streaming aggregation kept in Spark's state store: partial minima are
-    taken before the shuffle, and in update mode each micro-batch emits the
-    groups it touched with their current lowest-id row and validity.
-
-    Without ``lateness`` every group stays in the state, which keeps the
-    result exact under any arrival order.  With it (e.g. ``"1 day"``), groups
-    whose landing time falls behind the stream's watermark are dropped from the
-    state, and rows landing later than that are ignored: bounded state for
-    streams whose rows arrive roughly in landing order.
-    """
-    typed = cast_measures(bronze_stream).withColumn("valid", all_positive(CHECKED_MEASURES))
+def first_rows(bronze: DataFrame) -> DataFrame:
+    """Per (coin_id, ingestion_time), the lowest-id row with its validity."""
+    typed = cast_measures(bronze).withColumn("valid", all_positive(CHECKED_MEASURES))
     rest = [c for c in typed.columns if c not in ("id", "coin_id", "ingestion_time")]
-    keys = ["coin_id", "ingestion_time"]
-    if lateness:
-        # Watermarks need a zoned timestamp; it maps one-to-one to the key.
-        typed = typed.withColumn("_landed", F.col("ingestion_time").cast("timestamp")) \
-            .withWatermark("_landed", lateness)
-        keys.append("_landed")
-    best = typed.groupBy(*keys).agg(F.min(F.struct("id", *rest)).alias("r"))
-    return best.select("r.id", "coin_id", *[F.col(f"r.{c}").alias(c) for c in rest[:-1]],
-                       "ingestion_time", F.col("r.valid").alias("valid"))
+    best = typed.groupBy("coin_id", "ingestion_time").agg(F.min(F.struct("id", *rest)).alias("r"))
+    return best.select("coin_id", "ingestion_time", "r.*")
 
 
 class SilverStream:
@@ -93,30 +83,16 @@ class SilverStream:
         return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
     # --- readers -------------------------------------------------------------
-    def candidates(self) -> DataFrame | None:
-        p = self.path("candidates")
-        if not self._exists(p):
-            return None
-        return self.spark.read.parquet(p)
-
-    def cleaned(self, dates: list | None = None) -> DataFrame:
-        """Cleaned snapshots so far: each group's lowest-id candidate, if valid.
-
-        ``dates`` limits the read to rows landed on those dates.
-        """
-        cols = [f.name for f in schemas.MARKET_RAW.fields]
-        cands = self.candidates()
-        if cands is None:
-            empty = self.spark.createDataFrame([], schemas.MARKET_RAW)
-            return cast_measures(empty).select(*cols)
-        if dates is not None:
-            day = F.col("ingestion_time").cast("date")
-            cands = cands.where(day.isin([d.isoformat() for d in dates]))
-        rest = [c for c in cols if c not in ("id", "coin_id", "ingestion_time")] + ["valid"]
-        best = cands.groupBy("coin_id", "ingestion_time").agg(
-            F.min(F.struct("id", *rest)).alias("r"))
-        flat = best.select("coin_id", "ingestion_time", "r.*")
-        return flat.where("valid").select(*cols)
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        if not self._exists(self.path(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(
+            *schema.fieldNames())
+
+    def cleaned(self) -> DataFrame:
+        """The stored cleaned rows without those that a later correction removed."""
+        removed = self._read("removed", REMOVED).select("id")
+        return self._read("cleaned", CLEANED).join(removed, "id", "left_anti")
 
     def _latest_version(self, table: str) -> str | None:
         marker = self.path(f"{table}_current")
@@ -142,51 +118,59 @@ class SilverStream:
             T.StructField("avg_price", T.DoubleType()),
             T.StructField("open_price", T.DoubleType()),
             T.StructField("close_price", T.DoubleType()),
-            T.StructField("version", T.LongType()),
+            T.StructField("batch_id", T.LongType()),
         ])
         if not self._exists(p):
-            return self.spark.createDataFrame([], schema).drop("version")
+            return self.spark.createDataFrame([], schema).drop("batch_id")
         rows = self.spark.read.schema(schema).parquet(p)
         latest = rows.groupBy("coin_id", "window_start").agg(
-            F.max_by(F.struct(*HOURLY_COLUMNS[2:]), "version").alias("r"))
-        return latest.select("coin_id", "window_start", "r.*")
+            F.max_by(F.struct(*HOURLY_COLUMNS[2:]), "batch_id").alias("r"))
+        return latest.select("coin_id", "window_start", "r.*").where("n_quotes > 0")
 
     # --- the micro-batch writer -----------------------------------------------------
+    def _store(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """One folder per micro-batch, so a replay overwrites its own rows.  Sorted by
+        landing time: reads of a few batches skip most row groups."""
+        rows.sortWithinPartitions("ingestion_time").write.mode("overwrite").parquet(
+            self.path(f"{name}/batch_id={batch_id}"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A group that already has a candidate from an earlier micro-batch is
-        # a correction; earlier candidates are looked up only on the landing
-        # dates this batch touches.
-        dates = [r[0] for r in batch.select(F.to_date("ingestion_time")).distinct().collect()
-                 if r[0] is not None]
-        earlier = self.candidates()
-        if earlier is not None and dates:
-            day = F.col("ingestion_time").cast("date")
-            seen = earlier.where(day.isin([d.isoformat() for d in dates]) &
-                                 (F.col("batch_id") < batch_id)).select(
-                "coin_id", "ingestion_time", F.lit(True).alias("corrects")).distinct()
-            flagged = batch.join(
-                seen, [batch["coin_id"].eqNullSafe(seen["coin_id"]),
-                       batch["ingestion_time"] == seen["ingestion_time"]], "left"
-            ).select(batch["*"], F.coalesce(seen["corrects"], F.lit(False)).alias("corrects"))
-        else:
-            flagged = batch.withColumn("corrects", F.lit(False))
-        # Sorted by landing time, so reads for a few landing dates skip most
-        # row groups by their min/max statistics.
-        staged = flagged.sortWithinPartitions("ingestion_time")
-        staged.write.mode("overwrite").parquet(self.path(f"candidates/batch_id={batch_id}"))
-        fresh = self.spark.read.schema(staged.schema).parquet(
-            self.path(f"candidates/batch_id={batch_id}"))
-        if fresh.limit(1).count() == 0:
-            return
-        if self.keep_overview:
-            self._update_overview(fresh, batch_id)
-        if self.keep_hourly:
-            self._update_hourly(fresh, batch_id)
+        arrived = first_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            span = arrived.agg(F.min("ingestion_time"), F.max("ingestion_time")).first()
+            if span[0] is None:
+                return
+            start, end = (F.lit(str(t)).cast("timestamp_ntz") for t in span)
+            before = self._read("first_rows", FIRST_ROWS).where(
+                F.col("ingestion_time").between(start, end)
+                & (F.col("batch_id") < batch_id)).groupBy("coin_id", "ingestion_time").agg(
+                F.min(F.struct("id", "valid", "last_updated")).alias("earlier"))
+            same = (arrived["coin_id"].eqNullSafe(before["coin_id"])
+                    & (arrived["ingestion_time"] == before["ingestion_time"]))
+            # A row that is not the lowest of its group so far changes nothing.
+            fresh = arrived.join(before, same, "left").select(arrived["*"], "earlier").where(
+                F.col("earlier").isNull() | (F.col("id") < F.col("earlier.id"))).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            try:
+                self._store(fresh.select("id", "coin_id", "ingestion_time", "valid",
+                                         "last_updated"), "first_rows", batch_id)
+                self._store(fresh.where("valid").select(*CLEANED.fieldNames()), "cleaned",
+                            batch_id)
+                self._store(fresh.where("earlier.valid").select("earlier.id", "ingestion_time"),
+                            "removed", batch_id)
+                if self.keep_overview:
+                    self._update_overview(fresh, batch_id)
+                if self.keep_hourly:
+                    self._update_hourly(fresh, batch_id)
+            finally:
+                fresh.unpersist()
+        finally:
+            arrived.unpersist()
 
     def _update_overview(self, fresh: DataFrame, batch_id: int) -> None:
-        corrected = fresh.where("corrects").select("coin_id").distinct()
+        corrected = fresh.where("earlier.valid").select("coin_id").distinct()
         current = self.overview()
-        new_rows = fresh.where("valid AND NOT corrects AND coin_id IS NOT NULL")
+        new_rows = fresh.where("valid AND coin_id IS NOT NULL")
         pool = current.withColumnRenamed("source_id", "id").unionByName(_overview_rows(new_rows))
         if corrected.limit(1).count():
             # Assets with a correction are recomputed from the cleaned table;
@@ -204,19 +188,24 @@ class SilverStream:
             self.path("overview_current"))
 
     def _update_hourly(self, fresh: DataFrame, batch_id: int) -> None:
-        eligible = _hourly_eligible(fresh.where("valid"))
-        touched = eligible.select("coin_id", hour_of(F.col("last_updated")).alias("window_start")) \
-            .distinct()
-        if touched.limit(1).count() == 0:
+        # Windows that gain a quote, and windows that lose one to a correction.
+        gained = _hourly_eligible(fresh.where("valid"))
+        lost = _hourly_eligible(fresh.where("earlier.valid").select(
+            "coin_id", "ingestion_time", "earlier.last_updated"))
+        window = hour_of(F.col("last_updated")).alias("window_start")
+        touched = gained.select("coin_id", window).union(lost.select("coin_id", window)).distinct()
+        first, last = touched.agg(F.min("window_start"), F.max("window_start")).first()
+        if first is None:
             return
-        # A counted quote lands at most MAX_STALENESS_HOURS after its time, so a
-        # window's quotes sit on its own landing date or the next one.
-        dates = [r[0] for r in touched.select(F.to_date("window_start")).distinct().collect()]
-        near = sorted({d + dt.timedelta(days=k) for d in dates for k in (0, 1)})
-        scoped = _hourly_eligible(self.cleaned(near))
-        stats = hourly_statistics(scoped).join(touched, ["coin_id", "window_start"], "left_semi")
-        stats.withColumn("version", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-            self.path("hourly"))
+        # The scan skips row groups by this range: quotes are stored in landing order,
+        # which their own times roughly follow.
+        start, end = (F.lit(str(t)).cast("timestamp_ntz")
+                      for t in (first, last + dt.timedelta(hours=1)))
+        near = self.cleaned().where((F.col("last_updated") >= start) & (F.col("last_updated") < end))
+        stats = hourly_statistics(_hourly_eligible(near))
+        # A window left without quotes is stored with a count of zero.
+        touched.join(stats, ["coin_id", "window_start"], "left").fillna(0, ["n_quotes"]).write.mode(
+            "overwrite").parquet(self.path(f"hourly/batch_id={batch_id}"))
 
 
 def _overview_rows(rows: DataFrame) -> DataFrame:
@@ -247,11 +236,10 @@ def hourly_statistics(rows: DataFrame) -> DataFrame:
 def run_silver_stream(spark: SparkSession, bronze_dir: str, root: str,
                       file_pattern: str | None = None,
                       max_files_per_trigger: int | None = None,
-                      overview: bool = True, hourly: bool = True,
-                      lateness: str | None = None) -> SilverStream:
+                      overview: bool = True, hourly: bool = True) -> SilverStream:
     """Run the cleaning stream over every bronze file available in
     ``bronze_dir`` (optionally only names matching ``file_pattern``) and stop;
-    progress and state stay in ``root/_checkpoint`` for the next run."""
+    progress stays in ``root/_checkpoint`` for the next run."""
     reader = spark.readStream.schema(schemas.MARKET_RAW)
     reader = reader.option("recursiveFileLookup", "true")
     if file_pattern:
@@ -261,8 +249,7 @@ def run_silver_stream(spark: SparkSession, bronze_dir: str, root: str,
     stream = reader.parquet(bronze_dir)
     sink = SilverStream(spark, root, overview=overview, hourly=hourly)
     query = (
-        candidate_stream(stream, lateness).writeStream
-        .outputMode("update")
+        stream.writeStream
         .foreachBatch(sink.process)
         .option("checkpointLocation", sink.path("_checkpoint"))
         .trigger(availableNow=True)

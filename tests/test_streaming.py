@@ -14,7 +14,7 @@ from coinmill.session import fresh_folder
 from coinmill.sources import payload
 from coinmill.sources.tables import read_table
 from coinmill.streaming import landing, silver
-from rows import bronze, bronze_row
+from rows import bronze, bronze_row, day
 
 
 def _parts(df, n_files, key="id"):
@@ -103,16 +103,20 @@ def test_landing_stream_lands_each_page_once(spark, small_dir):
     assert wh.bronze().select("id").distinct().count() == batch.count()
 
 
-def test_cleaning_stream_with_bounded_state_on_ordered_landings(spark, small_dir):
-    raw = read_table(spark, small_dir, "market_raw")
-    src = fresh_folder(spark, "bronze-ordered")
-    _split(raw, src, 3, key="ingestion_time")
-    root = fresh_folder(spark, "silver-bounded")
-    silver.run_silver_stream(spark, src, root, max_files_per_trigger=1, overview=False,
-                             hourly=False, lateness="30 days")
+def test_invalid_first_copy_arriving_later_leaves_its_window(spark):
+    hour = day(1, 11)
+    first = bronze(spark, [bronze_row(5, "a", price=50, updated=hour),
+                           bronze_row(6, "b", price=60, updated=hour)])
+    later = bronze(spark, [bronze_row(3, "a", price=-1, updated=hour),
+                           bronze_row(4, "b", price=40, updated=hour)])
+    src, root = fresh_folder(spark, "bronze-windows"), fresh_folder(spark, "silver-windows")
+    for i, part in enumerate([first, later], start=1):
+        part.coalesce(1).write.parquet(f"{src}/part-{i}")
+        silver.run_silver_stream(spark, src, root)
     sink = silver.SilverStream(spark, root)
-    expected = cleaning.clean_snapshots(raw)
-    assert _rows(sink.cleaned()) == _rows(expected.select(*sink.cleaned().columns))
+    assert _rows(sink.hourly()) == [("b", hour, 1, 40.0, 40.0, 40.0, 40.0, 40.0)]
+    assert [r["id"] for r in sink.cleaned().collect()] == [4]
+    assert [(r["coin_id"], r["source_id"]) for r in sink.overview().collect()] == [("b", 4)]
 
 
 def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
