@@ -10,14 +10,23 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def _exact_seconds(start: Column, end: Column) -> Column:
+    """Seconds between two zone-less times, with their fraction.
+
+    A difference of zone-less times is an interval that no clock change touches;
+    ``timestamp_diff`` would read both as times of the session's zone.
+    """
+    return (end - start).cast("interval second").cast("decimal(24,6)")
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Whole microseconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return (_exact_seconds(start, end) * F.lit(MICROS_PER_SECOND)).cast("long")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("SECOND", start, end)
+    return _exact_seconds(start, end).cast("long")
 
 
 EPOCH = "1970-01-01 00:00:00"

@@ -24,10 +24,9 @@ def quote_object():
     fields = []
     for key in REQUIRED_KEYS:
         col = F.col(BRONZE_NAMES.get(key, key))
-        if key in TIME_KEYS:
-            col = F.date_format(col, TIME_FORMAT)
         fields.append(col.alias(key))
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*fields), {
+        "ignoreNullFields": "false", "timestampNTZFormat": TIME_FORMAT})
 
 
 def pages_from_bronze(bronze: DataFrame, per_page: int = 20) -> DataFrame:
