@@ -135,35 +135,35 @@ def domain_violations(fields: Column) -> Column:
     return F.array(*[_violation(key, reason, fields[key]) for key, reason in _reasons(fields)])
 
 
-def _reasons(fields: Column) -> list[tuple[str, Column]]:
-    """(key, reason) per checked key; the reason is null when the value fits."""
-    checks = []
-    for key in TEXT_KEYS:
-        v = fields[key]
-        reason = (
-            F.when(~present(fields, key), F.lit(None))
-            .when(~is_json_string(v), F.lit("not_text"))
-            .when(F.length(as_text(v)) > MAX_TEXT_LENGTH, F.lit("too_long"))
-        )
-        checks.append((key, reason))
-    for key in NUMBER_KEYS:
-        v = fields[key]
-        reason = F.when(present(fields, key) & ~is_number_value(v), F.lit("not_number"))
-        checks.append((key, reason))
-    v = fields[RANK_KEY]
+def text_reason(v: Column) -> Column:
+    """Why a present value cannot be a name column; null where it fits."""
+    return F.when(~is_json_string(v), F.lit("not_text")).when(
+        F.length(as_text(v)) > MAX_TEXT_LENGTH, F.lit("too_long"))
+
+
+def number_reason(v: Column) -> Column:
+    """Why a present value cannot be a measure; null where it fits."""
+    return F.when(~is_number_value(v), F.lit("not_number"))
+
+
+def rank_reason(v: Column) -> Column:
+    """Why a present value cannot be a rank; null where it fits."""
     d = as_decimal(v)
     in_range = d.isNotNull() & (d == F.floor(d)) & d.between(SMALLINT_MIN, SMALLINT_MAX)
-    reason = (
-        F.when(~present(fields, RANK_KEY), F.lit(None))
-        .when(~is_number_value(v), F.lit("not_number"))
-        .when(~in_range, F.lit("out_of_range"))
-    )
-    checks.append((RANK_KEY, reason))
-    for key in TIME_KEYS:
-        v = fields[key]
-        reason = F.when(present(fields, key) & ~is_time_value(v), F.lit("bad_time"))
-        checks.append((key, reason))
-    return checks
+    return number_reason(v).when(~in_range, F.lit("out_of_range"))
+
+
+def time_reason(v: Column) -> Column:
+    """Why a present value cannot be a written date-time; null where it fits."""
+    return F.when(~is_time_value(v), F.lit("bad_time"))
+
+
+def _reasons(fields: Column) -> list[tuple[str, Column]]:
+    """(key, reason) per checked key; the reason is null when the value fits."""
+    rules = [(key, text_reason) for key in TEXT_KEYS]
+    rules += [(key, number_reason) for key in NUMBER_KEYS]
+    rules += [(RANK_KEY, rank_reason)] + [(key, time_reason) for key in TIME_KEYS]
+    return [(key, F.when(present(fields, key), rule(fields[key]))) for key, rule in rules]
 
 
 def has_domain_violation(fields: Column) -> Column:

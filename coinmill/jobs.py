@@ -12,12 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.operators import checks, cleaning, facts, models, reports, runs, star, timeseries
+from coinmill.functions.time import EPOCH
+from coinmill.operators import (
+    checks,
+    cleaning,
+    facts,
+    layers,
+    models,
+    reports,
+    runs,
+    star,
+    timeseries,
+)
 from coinmill.plans import landing
 from coinmill.plans import runs as plan_runs
 from coinmill.plans.warehouse import Warehouse
 from coinmill.session import fresh_folder
-from coinmill.sources import jdbc, pages, payload
+from coinmill.sources import feed, jdbc, pages, payload
 from coinmill.streaming import landing as stream_landing
 from coinmill.streaming import silver
 from coinmill.sources.tables import read_table, stream_source
@@ -32,10 +43,10 @@ def _star(spark: SparkSession, data_dir: str) -> DataFrame:
                           read_table(spark, data_dir, "asset_dim"))
 
 
-def default_run_time(spark: SparkSession, data_dir: str) -> str:
-    """A run stamped at the last bronze landing, so reruns give equal output."""
-    latest = _raw(spark, data_dir).agg(F.max("ingestion_time")).first()[0]
-    return str(latest) if latest is not None else "1970-01-01 00:00:00"
+def default_run_time(spark: SparkSession, data_dir: str, table: str = "market_raw") -> str:
+    """A run stamped at the last load of a table it reads, so reruns give equal output."""
+    latest = read_table(spark, data_dir, table).agg(F.max("ingestion_time")).first()[0]
+    return str(latest) if latest is not None else EPOCH
 
 
 # --- cleaning ---------------------------------------------------------------
@@ -75,14 +86,14 @@ def order_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_overview(spark: SparkSession, data_dir: str, run_time: str | None = None) -> DataFrame:
-    run_time = run_time or default_run_time(spark, data_dir)
+    run_time = run_time or default_run_time(spark, data_dir, "fact_market")
     return reports.upsert_overview(read_table(spark, data_dir, "overview_prior"),
                                    reports.market_overview(_star(spark, data_dir)), run_time)
 
 
 def upsert_statistics(spark: SparkSession, data_dir: str,
                       run_time: str | None = None) -> DataFrame:
-    run_time = run_time or default_run_time(spark, data_dir)
+    run_time = run_time or default_run_time(spark, data_dir, "fact_market")
     return reports.upsert_statistics(read_table(spark, data_dir, "statistics_prior"),
                                      reports.market_statistics(_star(spark, data_dir)), run_time)
 
@@ -256,7 +267,7 @@ def compact_repeated_facts(spark: SparkSession, data_dir: str,
     """Rewrite the stored fact history with each bronze row counted once,
     publish it with both reports recomputed, and return the new history."""
     wh = Warehouse(spark, fresh_folder(spark, "compact"), seed_dir=data_dir)
-    plan_runs.compact_facts(wh, run_time or default_run_time(spark, data_dir))
+    plan_runs.compact_facts(wh, run_time or default_run_time(spark, data_dir, "fact_market"))
     return wh.facts()
 
 
@@ -265,10 +276,8 @@ def normalize_nan_changes(spark: SparkSession, data_dir: str,
     """Rewrite the stored facts with NaN 24-hour changes as null; report each
     fact's migrated change values."""
     wh = Warehouse(spark, fresh_folder(spark, "normalize"), seed_dir=data_dir)
-    before = read_table(spark, data_dir, "fact_market")
-    plan_runs.normalize_facts(wh, run_time or default_run_time(spark, data_dir))
-    flags = facts.normalize_nan_changes(before).select("id", "was_nan")
-    return wh.facts().select("id", *facts.CHANGE_COLUMNS).join(flags, "id")
+    plan_runs.normalize_facts(wh, run_time or default_run_time(spark, data_dir, "fact_market"))
+    return facts.normalize_nan_changes(read_table(spark, data_dir, "fact_market"))
 
 
 def shared_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,12 +336,62 @@ def restart_incremental_load(spark: SparkSession, data_dir: str,
 
 def publish_run(spark: SparkSession, data_dir: str, run_time: str | None = None) -> DataFrame:
     """Audit the stored dimension and facts as a staged run; publish if clean."""
-    run_time = run_time or default_run_time(spark, data_dir)
+    run_time = run_time or default_run_time(spark, data_dir, "fact_market")
     wh = Warehouse(spark, fresh_folder(spark, "publish"))
     return plan_runs.stage_and_publish(wh, read_table(spark, data_dir, "asset_dim"),
                                        read_table(spark, data_dir, "fact_market"), run_time)
 
 
+def backfill_newest_first(spark: SparkSession, data_dir: str,
+                          run_time: str | None = None) -> DataFrame:
+    """The star loaded from bronze year by year, newest first; its facts by run."""
+    run_time = run_time or default_run_time(spark, data_dir)
+    return plan_runs.backfill_newest_first(_warehouse(spark, None, "backfill"),
+                                           _raw(spark, data_dir), run_time)
+
+
+def pages_to_gold_run(spark: SparkSession, data_dir: str,
+                      run_time: str | None = None) -> DataFrame:
+    """Recorded pages landed, cleaned, loaded and published; both reports side by side."""
+    wh = _warehouse(spark, None, "pages-to-gold")
+    landing.land(wh, _pages(spark, data_dir))
+    if run_time is None:
+        run_time = str(wh.landed_pages().agg(F.max("fetched_at")).first()[0] or EPOCH)
+    plan_runs.refresh(wh, wh.bronze(), run_time)
+    return wh.overview().drop("refresh_time").join(
+        wh.statistics().drop("symbol", "name_", "refresh_time"), "coin_id")
+
+
+def land_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second source's pages landed behind the first source's bronze; the new rows."""
+    wh = Warehouse(spark, fresh_folder(spark, "feed"), bronze_dir=data_dir)
+    return landing.land_feed(wh, read_table(spark, data_dir, "feed_pages"))
+
+
+def salvage_rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good quotes of pages that landing rejected for single bad ones; the new rows."""
+    wh = _warehouse(spark, None, "salvage")
+    landing.land(wh, _pages(spark, data_dir))
+    return landing.salvage(wh, _pages(spark, data_dir))
+
+
+# --- across layers and sources ---------------------------------------------------------
+
+def bronze_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layers.bronze_fact_reconciliation(_raw(spark, data_dir),
+                                             read_table(spark, data_dir, "fact_market"))
+
+
+def source_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layers.source_price_comparison(
+        feed.quotes(read_table(spark, data_dir, "feed_pages")), _raw(spark, data_dir))
+
+
+def provider_key_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload.key_drift_daily({name: read_table(spark, data_dir, name)
+                                    for name in ["quote_pages", "feed_pages"]})
+
+
 # --- streams ---------------------------------------------------------------------------
 
 def _silver_stream(spark: SparkSession, data_dir: str, overview: bool = False,

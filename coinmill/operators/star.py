@@ -45,6 +45,19 @@ def current_dimension(dim: DataFrame) -> DataFrame:
                         F.col("r.symbol").alias("symbol"), F.col("r.name_").alias("name_"))
 
 
+def replaced_keys(dim: DataFrame) -> DataFrame:
+    """(dropped_id, kept_id) for each row that ``current_dimension`` leaves out."""
+    kept = current_dimension(dim).select("coin_id", F.col("id").alias("kept_id"))
+    return dim.join(kept, dim["coin_id"].eqNullSafe(kept["coin_id"])).where(
+        F.col("id") != F.col("kept_id")).select(F.col("id").alias("dropped_id"), "kept_id")
+
+
+def repoint_facts(fact: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Facts of dropped dimension rows moved to the row that stays for their asset."""
+    moved = fact.join(bounded_broadcast(replaced), F.col("dim_id") == F.col("dropped_id"), "left")
+    return moved.withColumn("dim_id", F.coalesce("kept_id", "dim_id")).select(*fact.columns)
+
+
 def upsert_dimension(dim: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Type-1 upsert of the asset dimension from cleaned snapshots.
 

@@ -1,4 +1,4 @@
--- Published overview upserted with the fresh one, stamped at the last bronze landing.
+-- Published overview upserted with the fresh one, stamped at the last fact load.
 WITH fresh AS (
   SELECT coin_id, symbol, name_, prices AS current_prices, market_cap, market_cap_rank,
          total_volume, price_change_percentage_24h, last_updated
@@ -8,7 +8,7 @@ WITH fresh AS (
                               ORDER BY f.last_updated DESC NULLS FIRST, f.id DESC) AS rn
     FROM fact_market f JOIN asset_dim d ON f.dim_id = d.id)
   WHERE rn = 1),
-stamp AS (SELECT MAX(ingestion_time) AS run_time FROM market_raw)
+stamp AS (SELECT MAX(ingestion_time) AS run_time FROM fact_market)
 SELECT u.*, stamp.run_time AS refresh_time
 FROM (SELECT * FROM fresh
       UNION ALL

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from coinmill.operators import checks, facts, reports, star
 from coinmill.operators import moments as M
 from coinmill.operators.cleaning import clean_snapshots, with_identity, without_identity
+from coinmill.operators.distribution import bounded_broadcast
 from coinmill.plans.warehouse import Warehouse
 from coinmill.sources.tables import empty_table
 
@@ -56,6 +57,9 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
     fact has loaded yet, whatever their ids, so late landings are never missed;
     ``mode='reappend'`` appends every cleaned row again,
     as the legacy replay did.
+
+    Where the dimension repeats a coin_id, facts of the rows that it loses move to the
+    row that stays; such a run publishes a rewritten fact base.
     """
     if mode not in ("incremental", "reappend"):
         raise ValueError(f"unknown fact mode {mode!r}")
@@ -71,7 +75,14 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
         current_facts = wh.facts()
         known_top = latest["max_fact_id"] if latest is not None else None
         id_base = known_top if known_top is not None else _max_id(current_facts)
+        replaced = star.replaced_keys(wh.dim())
         dim = wh.stage(star.upsert_dimension(wh.dim(), named), "dim_asset", run_id)
+        base_run = latest["fact_base_run"] if latest is not None else None
+        moved = None
+        if not current_facts.join(bounded_broadcast(replaced), F.col("dim_id") == F.col(
+                "dropped_id"), "left_semi").isEmpty():
+            moved = wh.stage(star.repoint_facts(current_facts, replaced), "fact_base", run_id)
+            base_run = run_id
         rows = star.unloaded_rows(named, current_facts) if mode == "incremental" else named
         new_facts = wh.stage(
             star.facts_from_cleaned(rows, dim, run_time, run_id, id_base),
@@ -79,7 +90,9 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
     finally:
         cleaned.unpersist()
     prior = wh.moments()
-    if prior is not None:
+    if moved is not None:
+        moments = M.fact_moments(moved.unionByName(new_facts))
+    elif prior is not None:
         # Only this run's facts are read: they fold into the last moments.
         moments = M.merge_moments(prior, M.fact_moments(new_facts))
     else:
@@ -89,12 +102,31 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
 
     audit = _audit_or_refuse(checks.staged_run_audit(dim, new_facts))
     new_top = max(id_base, _max_id(new_facts))
-    wh.publish(run_id, run_time, kind, latest["fact_base_run"] if latest is not None else None,
-               max_fact_id=new_top)
+    wh.publish(run_id, run_time, kind, base_run, max_fact_id=new_top)
     return RunResult(run_id, dim, new_facts, overview, statistics, fresh_statistics,
                      set_aside, audit)
 
 
+def backfill_newest_first(wh: Warehouse, bronze: DataFrame, run_time: str) -> DataFrame:
+    """Load bronze in one run per calendar year of landing, the newest year first.
+
+    Recent prices are published after the first run.  Each run sees the years loaded
+    before as well, so names stay those of the last-landed row.  Returns every fact with
+    its asset and the number of the run that loaded it.
+    """
+    years = sorted((r[0] for r in bronze.select(
+        F.year("ingestion_time")).distinct().collect()), reverse=True)
+    number = F.lit(None).cast("int")
+    for n, year in enumerate(years, start=1):
+        since = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
+        done = refresh(wh, bronze.where(F.col("ingestion_time") >= since), run_time,
+                       kind="backfill")
+        number = F.when(F.col("load_id") == done.run_id, F.lit(n)).otherwise(number)
+    facts_by_run = wh.facts().withColumn("run", number)
+    return star.star_join(facts_by_run, wh.dim(),
+                          ["bronze_id", "run", "coin_id", "symbol", "name_", "prices"])
+
+
 def _publishable_gold(wh: Warehouse, moments: DataFrame, dim: DataFrame, run_id: int,
                       run_time: str, prior_overview: DataFrame | None = None,
                       prior_statistics: DataFrame | None = None):
@@ -145,12 +177,14 @@ def rebuild(wh: Warehouse, bronze: DataFrame, run_time: str) -> RunResult:
 def rewrite_facts(wh: Warehouse, rewritten: DataFrame, run_time: str, kind: str) -> RunResult:
     """Publish a rewritten fact history (e.g. compacted or migrated) as a new
     fact base, with both reports recomputed from it.  The dimension carries
-    over unchanged."""
+    over unchanged; the reports count an asset's facts together even where the
+    dimension repeats its coin_id."""
     run_id = wh.begin(kind)
-    dim = wh.stage(star.current_dimension(wh.dim()), "dim_asset", run_id)
+    dim = wh.stage(wh.dim(), "dim_asset", run_id)
     base = wh.stage(rewritten, "fact_base", run_id)
+    counted = star.repoint_facts(base, star.replaced_keys(dim))
     overview, statistics, fresh_statistics = _publishable_gold(
-        wh, M.fact_moments(base), dim, run_id, run_time)
+        wh, M.fact_moments(counted), star.current_dimension(dim), run_id, run_time)
     wh.publish(run_id, run_time, kind, run_id, max_fact_id=_max_id(base))
     empty = base.limit(0)
     return RunResult(run_id, dim, base, overview, statistics, fresh_statistics, empty,

@@ -4,6 +4,9 @@ Layout below ``root``::
 
     bronze/ingestion_date=D/        append-only landed quotes (with their landing id)
     quarantine_pages/               rejected pages with their reason
+    quarantine_quotes/              quotes still rejected after their page was salvaged
+    fetched_pages/run_id=N/         every answer of a fetch run, as received
+    fetched_ids/fetch=N/            the page ids and load times given to those answers
     quarantine_rows/run_id=N/       cleaned rows set aside by run N
     dim_asset/run_id=N/             the dimension as of run N (small, full copy)
     fact_market/load_id=N/          facts appended by run N
@@ -26,6 +29,7 @@ failed run leaves them on the previous one, and run ids are never reused.
 A warehouse may start from a seed folder holding ``asset_dim``,
 ``fact_market``, ``overview_prior`` and ``statistics_prior``: that state
 counts as published before the first run, and is read in place, not copied.
+Likewise ``bronze_dir`` names a folder whose ``market_raw`` counts as landed before.
 """
 
 from __future__ import annotations
@@ -69,6 +73,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     seed_dir: str | None = None
+    bronze_dir: str | None = None
 
     # --- paths --------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -155,7 +160,7 @@ class Warehouse:
         else:
             base = empty_table(self.spark, "fact_market")
         runs = [r["run_id"] for r in self.published().select("run_id").collect()
-                if base_run is None or r["run_id"] > base_run]
+                if base_run is None or r["run_id"] >= base_run]
         loads = sorted(set(runs + list(extra_loads or [])))
         paths = [self.path(f"fact_market/load_id={n}") for n in loads]
         paths = [p for p in paths if _exists(self.spark, p)]
@@ -177,9 +182,13 @@ class Warehouse:
                               T.StructField("max_id", T.LongType())])
 
     def max_bronze_id(self) -> int:
-        """The highest landed bronze id, from the landing markers (no scan)."""
+        """The highest bronze id in use, from the landing markers; only the first landing
+        behind earlier bronze reads that table's ids."""
         df = self._read("_landings", self._LANDINGS)
         top = None if df is None else df.agg(F.max("max_id")).first()[0]
+        if top is None and self.bronze_dir:
+            top = read_table(self.spark, self.bronze_dir, "market_raw").agg(
+                F.max("id")).first()[0]
         return int(top or 0)
 
     def begin_landing(self) -> int:
@@ -192,17 +201,30 @@ class Warehouse:
 
     def _landed(self, name: str, schema: T.StructType) -> DataFrame:
         """Rows of a landing table that belong to committed landings."""
-        full = T.StructType(schema.fields + [T.StructField("landing_id", T.LongType())])
+        full = schema if "landing_id" in schema.fieldNames() else T.StructType(
+            schema.fields + [T.StructField("landing_id", T.LongType())])
         df = self._read(name, full)
         committed = self._read("_landings", self._LANDINGS)
         if df is None or committed is None:
             return self.spark.createDataFrame([], schema)
         return df.join(committed, "landing_id", "left_semi").select(*schema.fieldNames())
 
-    def bronze(self) -> DataFrame:
+    def _landed_bronze(self) -> DataFrame:
         return self._landed("bronze", T.StructType(
-            schemas.LANDED_BRONZE.fields + [T.StructField("ingestion_date", T.DateType())])
-        ).select(*BRONZE_COLUMNS)
+            schemas.LANDED_BRONZE.fields + [T.StructField("ingestion_date", T.DateType()),
+                                            T.StructField("landing_id", T.LongType())]))
+
+    def bronze(self) -> DataFrame:
+        landed = self._landed_bronze().select(*BRONZE_COLUMNS)
+        if not self.bronze_dir:
+            return landed
+        return read_table(self.spark, self.bronze_dir, "market_raw").unionByName(
+            landed, allowMissingColumns=True).select(*BRONZE_COLUMNS)
+
+    def landed_by(self, landing_id: int) -> DataFrame:
+        """The bronze rows of one committed landing."""
+        return self._landed_bronze().where(F.col("landing_id") == landing_id).select(
+            *BRONZE_COLUMNS)
 
     def landed_pages(self) -> DataFrame:
         """One row per landed page: its id and load time."""
@@ -210,6 +232,11 @@ class Warehouse:
             T.StructField("page_id", T.LongType()),
             T.StructField("fetched_at", T.TimestampNTZType())]))
 
+    def fetched_ids(self) -> DataFrame:
+        """Every fetched page's request, page id, run and load time."""
+        ids = self._read("fetched_ids", schemas.FETCHED_IDS)
+        return self.spark.createDataFrame([], schemas.FETCHED_IDS) if ids is None else ids
+
     def quarantined_pages(self) -> DataFrame:
         return self._landed("quarantine_pages", schemas.QUARANTINE)
 
@@ -234,6 +261,14 @@ class Warehouse:
         rows.withColumn("landing_id", F.lit(landing_id).cast("long")).write.mode(
             "append").parquet(self.path("quarantine_pages"))
 
+    def append_rejected_quotes(self, rows: DataFrame, landing_id: int) -> None:
+        rows.withColumn("landing_id", F.lit(landing_id).cast("long")).write.mode(
+            "append").parquet(self.path("quarantine_quotes"))
+
+    def rejected_quotes(self) -> DataFrame:
+        """Quotes that stayed rejected when the rest of their page was salvaged."""
+        return self._landed("quarantine_quotes", schemas.REJECTED_QUOTES)
+
     def append_landed_pages(self, pages: DataFrame, landing_id: int) -> None:
         pages.select("page_id", "fetched_at", F.lit(landing_id).cast("long").alias(
             "landing_id")).write.mode("append").parquet(self.path("landed_pages"))

@@ -106,9 +106,22 @@ QUARANTINE = schema_of(
     "page_id bigint, run_id bigint, fetched_at timestamp_ntz, reason string, n_elements int"
 )
 
+REJECTED_QUOTES = schema_of(
+    "page_id bigint, position int, fetched_at timestamp_ntz, reason string, element string"
+)
+
+FETCHED_IDS = schema_of(
+    "source_page_id bigint, page_id bigint, run_id bigint, fetched_at timestamp_ntz"
+)
+
+FEED_PAGES = schema_of(
+    "page_id bigint, fetched_at timestamp_ntz, http_status int, body string"
+)
+
 # Input tables by name, as stored in a data folder.
 TABLES: dict[str, T.StructType] = {
     "quote_pages": QUOTE_PAGES,
+    "feed_pages": FEED_PAGES,
     "market_raw": MARKET_RAW,
     "fetch_runs": FETCH_RUNS,
     "fact_market": FACT_MARKET,

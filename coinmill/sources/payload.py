@@ -10,11 +10,14 @@ give bronze ids that rise with ``(fetched_at, page_id, position)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinmill.functions import payload as P
 from coinmill.operators.distribution import with_sequence
+from coinmill.session import checkpoint_root
 
 REASONS = ["fetch_failed", "not_array", "missing_key", "bad_value"]
 
@@ -49,6 +52,13 @@ def with_verdict(pages: DataFrame) -> DataFrame:
     return parsed.withColumns({"n_elements": n_elements, "reason": reason})
 
 
+def element_reason(element: Column) -> Column:
+    """Why one element alone would keep its page out of bronze; null if it would not."""
+    fields = P.as_object(element)
+    return F.when(F.size(P.missing_keys(fields)) > 0, F.lit("missing_key")).when(
+        P.has_domain_violation(fields), F.lit("bad_value"))
+
+
 def _elements(pages: DataFrame) -> DataFrame:
     """One row per array element of pages whose body is a JSON array."""
     parsed = unique_pages(pages).withColumn("elements", P.parse_array(F.col("body")))
@@ -126,11 +136,16 @@ def land_pages(pages: DataFrame, id_base: int = 0) -> DataFrame:
     return land_numbered(numbered, id_base, width)
 
 
-def land_numbered(numbered: DataFrame, id_base: int | Column, width: int) -> DataFrame:
+def land_numbered(numbered: DataFrame, id_base: int | Column, width: int,
+                  columns: Callable[[Column], list[Column]] = P.typed_bronze_columns) -> DataFrame:
+    """Bronze rows of numbered pages; ``columns`` types one element's fields.
+
+    An element that is null (not JSON null) was rejected and gives no row.
+    """
     rows = numbered.select(
         "page_id", "fetched_at", "page_seq",
         F.posexplode("elements").alias("position", "element"),
-    )
+    ).where(F.col("element").isNotNull())
     fields = P.as_object(F.col("element"))
     base = id_base if isinstance(id_base, Column) else F.lit(id_base)
     return rows.select(
@@ -138,7 +153,7 @@ def land_numbered(numbered: DataFrame, id_base: int | Column, width: int) -> Dat
         .cast("long").alias("id"),
         "page_id",
         F.col("position").cast("int").alias("position"),
-        *P.typed_bronze_columns(fields),
+        *columns(fields),
         F.col("fetched_at").alias("ingestion_time"),
     )
 
@@ -160,3 +175,46 @@ def quarantine_summary(pages: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n_elements"), F.lit(0)).cast("long").alias("n_elements"),
         F.countDistinct("run_id").alias("n_runs"),
     )
+
+
+def key_drift_daily(sources: dict[str, DataFrame]) -> DataFrame:
+    """Payload keys that appear or disappear between a source's consecutive fetch days.
+
+    ``sources`` maps a name to its recorded pages.  Days without a readable quote
+    object are skipped.  Bodies are parsed once; what follows works on one row per
+    source, day and key.
+    """
+    found = None
+    for name, pages in sources.items():
+        objects = unique_pages(pages.select("page_id", "fetched_at", "body")).select(
+            F.to_date("fetched_at").alias("day"),
+            F.explode(P.parse_array(F.col("body"))).alias("element"),
+        ).select("day", P.as_object(F.col("element")).alias("fields"))
+        # An object without keys still marks its day, by a null key.
+        keys = objects.where(F.col("fields").isNotNull()).select(
+            F.lit(name).alias("source"), "day",
+            F.explode_outer(F.map_keys("fields")).alias("key_name"))
+        found = keys if found is None else found.unionByName(keys)
+    checkpoint_root(found.sparkSession)
+    daily = found.groupBy("source", "day", "key_name").agg(
+        F.count(F.lit(1)).alias("n_elements")).checkpoint(eager=True)
+
+    by_day = Window.partitionBy("source").orderBy("day")
+    days = daily.select("source", "day").distinct().select(
+        "source", "day", F.lag("day").over(by_day).alias("day_before"),
+        F.lead("day").over(by_day).alias("day_after"))
+    by_key = Window.partitionBy("source", "key_name").orderBy("day")
+    held = daily.where(F.col("key_name").isNotNull()).select(
+        "*", F.lag("day").over(by_key).alias("held_before"),
+        F.lead("day").over(by_key).alias("held_after")).join(days, ["source", "day"])
+    new = F.col("day_before").isNotNull() & ~F.col("day_before").eqNullSafe(F.col("held_before"))
+    gone = F.col("day_after").isNotNull() & ~F.col("day_after").eqNullSafe(F.col("held_after"))
+    return held.select(
+        "source", "key_name", "n_elements",
+        F.explode(F.array_compact(F.array(
+            F.when(new, F.struct(F.col("day").alias("day"), F.lit("appeared").alias("change"),
+                                 F.col("day_before").alias("prev_day"))),
+            F.when(gone, F.struct(F.col("day_after").alias("day"),
+                                  F.lit("disappeared").alias("change"),
+                                  F.col("day").alias("prev_day")))))).alias("drift"),
+    ).select("source", "drift.day", "key_name", "drift.change", "drift.prev_day", "n_elements")
