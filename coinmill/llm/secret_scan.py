@@ -39,9 +39,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=18),
     Rule("hex", r"[0-9a-f]+", least=16),
 )
+# What may stand between key lines: also quotes, marks of comments and written-out line ends.
+_BREAK = r"""(?:\\[nrt]|[\s"'`+/\\#>*|,])++"""
+# A key without its END line: headers, full lines of base64 and a shorter last one.
+_OPEN_KEY = (rf"(?:{_BREAK}(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]+)*+"
+             rf"(?:(?:{_BREAK}[A-Za-z0-9+/=]{{20,}})++"
+             rf"(?:{_BREAK}[A-Za-z0-9+/]+(?:=+|(?=[\"'\x20]*(?:[\r\n\\]|\Z))))?"
+             rf"|{_BREAK}[A-Za-z0-9+/=]+\Z)?")
 # Published formats of service credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                        r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+                        rf"|{_OPEN_KEY})"),
     Rule("git_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("map_key", r"AIza[A-Za-z0-9_-]{35}"),
