@@ -203,15 +203,8 @@ def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
             .mapInArrow(_links(radius), "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
-
-    ``fingerprint`` is 16 hexadecimal digits.  ``component_id`` is the smallest
-    ``doc_id`` that can be reached over links of at most ``radius`` bits, the
-    row's own included.  Null texts count as empty; texts without words have the
-    fingerprint zero and link like any other.  Repeated rows stay repeated.  A
-    null ``doc_id`` is never the smallest unless the component has no other.
-    """
+def _components(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, bits`` of every row, and the smallest ``doc_id`` linked to each ``b`` of bits."""
     scratch = Scratch(docs.sparkSession, "simhash")
     marked = scratch.save(fingerprints(docs, shingle_words))
     prints = scratch.save(marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc")))
@@ -220,8 +213,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
         "bits", "first_doc", F.coalesce("root", "bits").alias("root"))
     smallest = grouped.groupBy(F.col("root").alias("r")).agg(
         F.min("first_doc").alias("component_id"))
-    named = grouped.join(smallest, F.col("root") == F.col("r")).select(
+    return marked, grouped.join(smallest, F.col("root") == F.col("r")).select(
         F.col("bits").alias("b"), "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+
+    ``fingerprint`` is 16 hexadecimal digits.  ``component_id`` is the smallest
+    ``doc_id`` that can be reached over links of at most ``radius`` bits, the
+    row's own included.  Null texts count as empty; texts without words have the
+    fingerprint zero and link like any other.  Repeated rows stay repeated.  A
+    null ``doc_id`` is never the smallest unless the component has no other.
+    """
+    marked, named = _components(docs, shingle_words, radius)
     return marked.join(named, F.col("bits") == F.col("b")).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
@@ -229,13 +234,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 def one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One row of each group of near duplicates: that of the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay only where their whole group has none.
+    Rows without a ``doc_id`` stay only where their whole group has none.  Groups that
+    share a ``doc_id``, or have none, keep a row each.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    # Rows are told apart by their text too; those without a doc_id come last.
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("kept_id"),
+                   F.xxhash64("text").alias("kept_hash"))
+    _, named = _components(docs.select(row.alias("doc_id"), "text"), shingle_words, radius)
+    kept = named.select("component_id.*").distinct()
+    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
+                      & (F.xxhash64("text") == F.col("kept_hash")), "left_semi")
+            .dropDuplicates(["doc_id", "text"]))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,5 +71,18 @@ def test_one_of_each_keeps_the_smallest_id(spark):
     assert simhash.one_of_each(docs).columns == docs.columns
 
 
+def test_one_of_each_keeps_every_text_without_an_id_of_its_own(spark):
+    rows = [(None, "one text without an id"), (None, "one text without an id"),
+            (None, "some other words stand here"), (None, "a b c d"), (1, "a b c d"),
+            (2, "this shares its id"), (2, "with quite different words"), (None, None), (None, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.one_of_each(docs).collect()]
+    blank = [r for r in kept if not (r[1] or "").strip()]
+    assert len(blank) == 1
+    assert sorted(set(kept) - set(blank), key=str) == sorted(
+        [rows[0], rows[2], rows[4], rows[5], rows[6]], key=str)
+    assert len(kept) == 6
+
+
 def test_empty_table(docs_of):
     assert simhash.near_duplicates(docs_of([])).count() == 0
