@@ -136,7 +136,7 @@ class ItemIndex:
         return keys.ravel()[order], owners[order]
 
     def _candidates(self, words: np.ndarray) -> dict[int, list[int]]:
-        """Window starts at which each item collides with the document."""
+        """Window starts at which each item collides with the document, below 0 ahead of it."""
         found: dict[int, list[int]] = defaultdict(list)
         slots = self._slots(words)
         # Word pairs of an item that are left after as many edits as allowed.
@@ -147,21 +147,24 @@ class ItemIndex:
             for bit in np.flatnonzero(totals[:len(lengths)] >= needed):
                 length, pairs_needed = lengths[bit], needed[bit]
                 hits = (marks >> np.uint64(bit)) & np.uint64(1)
-                window = min(length, len(words))
-                sums = np.concatenate([[0], np.cumsum(hits)]).astype(np.int64)
-                held = sums[window - 1:] - sums[:len(sums) - window + 1]
-                starts = np.flatnonzero(held >= pairs_needed)
+                # Windows may reach beyond the text, where an item's first or last words are
+                # cut off there.
+                ahead = edits_allowed(length, self.max_share)
+                sums = np.cumsum(np.pad(hits.astype(np.int64), (ahead + 1, length - 1)))
+                held = sums[length - 1:] - sums[:len(sums) - length + 1]
+                starts = np.flatnonzero(held >= pairs_needed) - ahead
                 if len(starts):
                     self._collide(words, starts, length, found)
         return found
 
     def _collide(self, words, starts, length, found) -> None:
         keys, owners = self.hashes[length]
-        padded = np.concatenate([words, np.full(length, -1)])
+        ahead = edits_allowed(length, self.max_share)
+        padded = np.pad(words, (ahead, length), constant_values=-1)
         at_once = max(1, _WORDS_AT_ONCE // (2 * length * self.repetitions))
         for at in range(0, len(starts), at_once):
             some = starts[at:at + at_once]
-            hashed = self._walk(padded[some[:, None] + np.arange(length)])
+            hashed = self._walk(padded[some[:, None] + ahead + np.arange(length)])
             first = np.searchsorted(keys, hashed, "left")
             last = np.searchsorted(keys, hashed, "right")
             for row, column in zip(*np.nonzero(last > first)):

@@ -53,6 +53,18 @@ def test_edited_copies_are_found():
     assert found[1] >= 0.95 * len(items)
 
 
+def test_items_cut_off_at_the_ends_of_a_text_are_found():
+    rng = random.Random(7)
+    items = _items(rng, 100)
+    index = d.ItemIndex([(i, [w.encode() for w in words]) for i, words in enumerate(items)])
+    found = {"first": 0, "last": 0}
+    for number, words in enumerate(items):
+        cut, other = d.edits_allowed(len(words)), [f"other{i}" for i in range(70)]
+        for side, text in (("first", words[cut:] + other), ("last", other + words[:-cut])):
+            found[side] += number in {m[0] for m in index.matches([w.encode() for w in text])}
+    assert min(found.values()) >= 0.99 * len(items)
+
+
 def test_documents(spark, docs_of):
     rng = random.Random(8)
     items = [" ".join(w) for w in _items(rng, 5)]
