@@ -1,10 +1,10 @@
 """Score documents for toxicity by their significant toxic passages.
 
-Words are taken by their first bytes, so inflected forms count together.  From
-labelled documents each stem gets a log-likelihood ratio between toxic and clean
+From labelled documents each word gets a log-likelihood ratio between toxic and clean
 text, smoothed with a Dirichlet prior that has the overall word frequencies as its
-mean.  Stems that are clearly more frequent in toxic text keep their own ratio, all
-others share one, slightly negative.
+mean.  Words that are clearly more frequent in toxic text keep their own ratio, all
+others share one, slightly negative.  Words are whole and in lower case; in scripts
+written without spaces, each pair of neighbouring characters counts as a word.
 
 A linear scan finds every maximal passage of positive total.  Because the scores are
 log-likelihood ratios, the best passage total of a clean text of n words follows an
@@ -16,6 +16,7 @@ passage as strong as what was found.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -25,15 +26,33 @@ from pyspark.sql import functions as F
 
 from coinmill.llm.batches import as_bytes, id_and_text, map_pieces, plain_words, read
 
-STEM_BYTES = 4
-# Most labelled documents that the word scores are learned from, and most stems kept.
+# Most labelled documents that the word scores are learned from, and most words kept.
 TRAINING_DOCUMENTS = 200_000
-MODEL_STEMS = 20_000
+MODEL_WORDS = 20_000
 # Total weight of the prior, in words.
 PRIOR_WORDS = 500.0
-# Least log-likelihood ratio statistic of a stem's document counts to stand for itself.
+# Least log-likelihood ratio statistic of a word's document counts to stand for itself.
 CLEARLY = 15.0
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff"
+                       "\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+_PUNCTUATION = re.compile("[\u00a0-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u200b"
+                          "\u200e-\u206f\u3000-\u3004\u3008-\u303f\uff00-\uff0f\uff1a-\uff20]+")
+
+
+def scored_words(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text that scores are about."""
+    if text.isascii():
+        return plain_words(text)
+
+    def pairs(run: re.Match) -> str:
+        chars = run[0]
+        return f" {' '.join(map(str.__add__, chars, chars[1:])) or chars} "
+
+    lower = _PUNCTUATION.sub(" ", text.decode().lower())
+    return plain_words(_UNSPACED.sub(pairs, lower).encode())
+
 
 def training_labels(labels: DataFrame, held_out: bool = False,
                     most: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -49,8 +68,8 @@ def training_labels(labels: DataFrame, held_out: bool = False,
             .groupBy(F.col("doc_id").alias("label_id")).agg(F.max("toxic").alias("toxic")))
 
 
-def stem_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``stem, toxic, clean, toxic_docs, clean_docs``: occurrences in labelled documents."""
+def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``word, toxic, clean, toxic_docs, clean_docs``: occurrences in labelled documents."""
     labelled = id_and_text(docs).join(F.broadcast(labels), F.col("doc_id") == F.col("label_id"))
 
     def make():
@@ -58,22 +77,22 @@ def stem_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
             counts = {name: Counter() for name in names}
             for text, toxic in zip(as_bytes(piece.column("text")),
                                    piece.column("toxic").to_pylist()):
-                stems = [w[:STEM_BYTES] for w in plain_words(text)]
+                words = scored_words(text)
                 kind = "toxic" if toxic == 1 else "clean"
-                counts[kind].update(stems)
-                counts[f"{kind}_docs"].update(set(stems))
-            stems = list(counts["toxic"].keys() | counts["clean"].keys())
-            return {"stem": stems} | {name: [counts[name][s] for s in stems] for name in names}
+                counts[kind].update(words)
+                counts[f"{kind}_docs"].update(set(words))
+            words = list(counts["toxic"].keys() | counts["clean"].keys())
+            return {"word": words} | {name: [counts[name][w] for w in words] for name in names}
         return work
 
     names = ("toxic", "clean", "toxic_docs", "clean_docs")
     parts = map_pieces(labelled.select("text", "toxic"),
-                       "stem binary, " + ", ".join(f"{name} long" for name in names), make)
-    return parts.groupBy("stem").agg(*(F.sum(name).alias(name) for name in names))
+                       "word binary, " + ", ".join(f"{name} long" for name in names), make)
+    return parts.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
 
 
-def learn_scores(counts: DataFrame, most: int = MODEL_STEMS) -> tuple[dict[bytes, float], float]:
-    """Scores of clearly toxic stems, and the score of any other word."""
+def learn_scores(counts: DataFrame, most: int = MODEL_WORDS) -> tuple[dict[bytes, float], float]:
+    """Scores of clearly toxic words, and the score of any other word."""
     totals = counts.agg(*(F.sum(name) for name in counts.columns[1:])).first()
     toxic_words, clean_words, toxic_docs, clean_docs = (float(t or 0) for t in totals)
     if not toxic_words or not clean_words:
@@ -86,15 +105,15 @@ def learn_scores(counts: DataFrame, most: int = MODEL_STEMS) -> tuple[dict[bytes
     statistic = sum(2 * F.col(name) * F.log(
         F.greatest(F.col(name), F.lit(1)) * (toxic_docs + clean_docs) / (in_docs * part))
         for name, part in (("toxic_docs", toxic_docs), ("clean_docs", clean_docs)))
-    rows = (counts.select("stem", ratio.alias("score"), statistic.alias("statistic"),
+    rows = (counts.select("word", ratio.alias("score"), statistic.alias("statistic"),
                           (in_toxic / (toxic_words + PRIOR_WORDS)).alias("p_toxic"),
                           (in_clean / (clean_words + PRIOR_WORDS)).alias("p_clean"))
             .where((F.col("score") > 0) & (F.col("statistic") > CLEARLY))
-            .orderBy(F.desc("statistic"), "stem").limit(most)
+            .orderBy(F.desc("statistic"), "word").limit(most)
             .collect())
     rest_toxic = 1 - sum(r["p_toxic"] for r in rows)
     rest_clean = 1 - sum(r["p_clean"] for r in rows)
-    return {bytes(r["stem"]): r["score"] for r in rows}, min(0.0, math.log(rest_toxic / rest_clean))
+    return {bytes(r["word"]): r["score"] for r in rows}, min(0.0, math.log(rest_toxic / rest_clean))
 
 
 def passages(places: list[int], scores: list[float], other: float) -> list[tuple[int, int, float]]:
@@ -146,9 +165,9 @@ def toxic_passages(docs: DataFrame, scores: dict[bytes, float], other: float) ->
         def work(piece: pa.RecordBatch) -> dict:
             results, found = [], []
             for text in as_bytes(piece.column("text")):
-                words = plain_words(text)
-                places = [i for i, w in enumerate(words) if w[:STEM_BYTES] in scores]
-                own = passages(places, [scores[words[i][:STEM_BYTES]] for i in places], other)
+                words = scored_words(text)
+                places = [i for i, w in enumerate(words) if w in scores]
+                own = passages(places, [scores[words[i]] for i in places], other)
                 results.append(no_chance(own, len(words)))
                 found.append([{"start": a, "end": b, "total": t} for a, b, t in own])
             return {"doc_id": piece.column("doc_id"), "score": np.array(results, float),
@@ -163,7 +182,7 @@ def toxic_passages(docs: DataFrame, scores: dict[bytes, float], other: float) ->
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from the labelled documents that are not held out, and score all."""
-    scores, other = learn_scores(stem_counts(docs, training_labels(labels)))
+    scores, other = learn_scores(word_counts(docs, training_labels(labels)))
     return toxic_passages(docs, scores, other)
 
 

@@ -51,3 +51,16 @@ def test_odd_rows(spark, docs_of):
     assert got[40] == got[41] == 0 and got[42] > 0.9 and len(got) == len(texts)
     assert toxicity.score_toxicity(docs, labels.limit(0)).where("score > 0").count() == 0
     assert toxicity.score_toxicity(docs_of([]), labels).count() == 0
+
+
+def test_words_with_the_same_start_are_told_apart(spark, docs_of):
+    # Invented texts: a word is toxic here only because its label says so.
+    toxic = ["you grumbot there", "ты грумбот там", "你是坏蛋吗"]
+    clean = ["you grumble there", "ты груша там", "你是坏人吗"]
+    docs = docs_of((toxic + clean) * 40)
+    labels = spark.createDataFrame([(i, int(i % 6 < 3)) for i in range(240)],
+                                   "label_id long, toxic int")
+    scores, _ = toxicity.learn_scores(toxicity.word_counts(docs, labels))
+    assert {w.decode() for w in scores} == {"grumbot", "грумбот", "坏蛋", "蛋吗"}
+    assert toxicity.scored_words("«ГРУМБОТ», you, 坏！".encode()) == [
+        w.encode() for w in ("грумбот", "you", "坏")]
