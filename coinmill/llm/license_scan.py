@@ -33,20 +33,42 @@ NAMES = (
     Template("cc-by", "CC BY", names_only=True),
     Template("mit", "MIT License", names_only=True),
 )
+
+
+def _gnu_notices(version: int) -> tuple[Template, ...]:
+    """The GNU General Public License's own notice, with the version after or before its name."""
+    later = "<<optional>>or <<optional>>at your option<<end>> any later version<<end>>"
+    terms = "under the <<optional>>terms <<optional>>and conditions<<end>> of<<end>>"
+    publisher = "<<optional>>as published by the Free Software Foundation<<end>>"
+    return (Template(f"gpl-{version}.0", f"""{terms} <<optional>>the<<end>> GNU General Public License
+                {publisher} <<optional>>either<<end>> version {version} <<optional>>0<<end>>
+                <<optional>>of the License<<end>> {later}"""),
+            Template(f"gpl-{version}.0", f"""{terms} version {version} <<optional>>0<<end>> of the
+                GNU General Public License {publisher} {later}"""))
+
+
+def _creative_commons_notices(label: str, short: str, *full: str) -> tuple[Template, ...]:
+    """Notices with the short and the full name of a Creative Commons license."""
+    return tuple(Template(label, f"licensed under <<optional>>a<<end>> {name} 4.0") for name in (
+        f"CC {short}", f"Creative Commons {short}",
+        *(f"<<optional>>Creative Commons<<end>> Attribution {rest}" for rest in full)))
+
+
 # Usual notices, after the wording that the licenses themselves recommend.
 NOTICES = (
     Template("apache-2.0", """Licensed under the Apache License, Version 2.0
         <<optional>>(the "License"); you may not use this file except in compliance with
         the License<<end>>"""),
-    Template("gpl-3.0", """licensed under the <<optional>>terms of the<<end>> GNU General Public
-        License <<optional>>as published by the Free Software Foundation<<end>>
-        <<optional>>either<<end>> version 3 <<optional>>or any later version<<end>>"""),
-    Template("gpl-2.0", """licensed under the <<optional>>terms of the<<end>> GNU General Public
-        License <<optional>>as published by the Free Software Foundation<<end>>
-        <<optional>>either<<end>> version 2 <<optional>>or any later version<<end>>"""),
-    Template("cc-by-4.0", "licensed under <<optional>>a<<end>> CC BY 4.0"),
-    Template("cc-by-nc-4.0", "licensed under <<optional>>a<<end>> CC BY-NC 4.0"),
-    Template("cc-by-sa-4.0", "licensed under <<optional>>a<<end>> CC BY-SA 4.0"),
+    *_gnu_notices(3),
+    *_gnu_notices(2),
+    *_creative_commons_notices("cc-by-4.0", "BY", ""),
+    *_creative_commons_notices("cc-by-nc-4.0", "BY-NC", "NonCommercial", "Non-Commercial"),
+    *_creative_commons_notices("cc-by-sa-4.0", "BY-SA", "ShareAlike", "Share-Alike"),
+    *_creative_commons_notices("cc-by-nd-4.0", "BY-ND", "NoDerivatives", "NoDerivs"),
+    *_creative_commons_notices("cc-by-nc-sa-4.0", "BY-NC-SA", "NonCommercial-ShareAlike",
+                               "Non-Commercial-Share-Alike"),
+    *_creative_commons_notices("cc-by-nc-nd-4.0", "BY-NC-ND", "NonCommercial-NoDerivatives",
+                               "NonCommercial-NoDerivs"),
     Template("mit", """Permission is hereby granted, free of charge, to any person obtaining a
         copy of <<any 8>> and associated documentation files <<any 4>> to deal in <<any 4>>
         without restriction"""),

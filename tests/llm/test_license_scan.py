@@ -41,6 +41,32 @@ def test_names_match_a_plain_search(docs_of):
     assert got[10]["labels"] == "mit" and got[10]["n_base"] == 0 and got[0]["score"] == 0.5
 
 
+def test_published_notices(docs_of):
+    gnu = ("This program is free software{} you can redistribute it and/or modify it under the "
+           "terms of the GNU General Public License as published by the Free Software "
+           "Foundation{} either version {} of the License, or (at your option) any later version.")
+    work = "This work is licensed under a Creative Commons {} 4.0 International License."
+    notices = {
+        gnu.format(":", ",", 3): "gpl,gpl-3.0", gnu.format(";", ";", 2): "gpl,gpl-2.0",
+        "it under the terms of version 2 of the GNU General Public License as published by the "
+        "Free Software Foundation": "gpl,gpl-2.0",
+        work.format("Attribution"): "cc-by-4.0",
+        work.format("Attribution-NonCommercial"): "cc-by-nc-4.0",
+        work.format("Attribution-ShareAlike"): "cc-by-sa-4.0",
+        work.format("Attribution-NoDerivatives"): "cc-by-nd-4.0",
+        work.format("Attribution-NonCommercial-ShareAlike"): "cc-by-nc-sa-4.0",
+        work.format("Attribution-NonCommercial-NoDerivatives"): "cc-by-nc-nd-4.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+        "file except in compliance with the License.": "apache,apache-2.0",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met:": "bsd",
+    }
+    report = scan.licenses_report(scan.find_licenses(docs_of(list(notices)))).orderBy("doc_id")
+    rows = report.collect()
+    assert [r["labels"] for r in rows] == list(notices.values())
+    assert {r["score"] for r in rows} == {1.0}
+
+
 def test_optional_and_free_wording():
     automaton = scan.WordAutomaton(scan.Template(
         "x", "one <<optional>>two <<optional>>three<<end>><<end>> <<any 2>> four"))
