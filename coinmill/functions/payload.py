@@ -4,6 +4,11 @@ A page body is parsed once into Spark's ``VARIANT`` type; each quote object is
 read as ``map<string, variant>``, which tells a missing key (no entry) from a
 JSON ``null`` (an entry holding a variant null).  All checks and conversions
 below are built-in expressions, evaluated inside the JVM.
+
+``VARIANT`` keeps numbers with an exponent or over 38 digits as doubles.  So that no
+digit is lost, the numbers of a body that has such ones become marked strings before it
+is parsed; the expressions below tell them from text, and ``as_json`` writes them as they
+came.
 """
 
 from __future__ import annotations
@@ -41,11 +46,22 @@ ISO_DATETIME = (
 )
 ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
-_NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
-
-
 _END = "~end~"
 
+# A body without a match has no number that ``VARIANT`` would round.
+_ROUNDED_NUMBER = r"[0-9][eE][0-9+-]|[0-9.]{39}"
+
+# Stands before the digits of a number.  Unicode keeps this character for use inside
+# programs, so no text that is exchanged holds it.
+_NUMBER_MARK = "\ufdd0"
+# What precedes a number outside of strings, and the number.  Digits that are no JSON number,
+# or that stand where a key should, stay as they are or become two strings in a row, so a
+# faulty body stays faulty.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(?>(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+))(?!\s*+:)"
+)
+
 
 def parse_array(body: Column) -> Column:
     """The body as ``array<variant>``; null unless it parses completely as a
@@ -55,11 +71,18 @@ def parse_array(body: Column) -> Column:
     body shows whether the body was that value and nothing more.  An object that
     repeats a key is ambiguous and does not parse.
     """
+    marked = F.when(body.rlike(_ROUNDED_NUMBER), F.regexp_replace(
+        body, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')).otherwise(body)
     closed = F.try_variant_get(F.try_parse_json(F.concat(
-        F.lit("["), body, F.lit(f',"{_END}"]'))), "$", "array<variant>")
-    complete = (F.size(closed) == 2) & F.coalesce(
-        F.try_variant_get(F.get(closed, 1), "$", "string") == _END, F.lit(False))
-    return F.when(complete, F.try_variant_get(F.get(closed, 0), "$", "array<variant>"))
+        F.lit("["), marked, F.lit(f',"{_END}"]'))), "$", "array<variant>")
+
+    def complete(values: Column) -> Column:
+        is_end = F.coalesce(F.try_variant_get(F.get(values, 1), "$", "string") == _END, F.lit(False))
+        return F.when((F.size(values) == 2) & is_end,
+                      F.try_variant_get(F.get(values, 0), "$", "array<variant>"))
+
+    # By way of an array of one, so that the body is parsed once.
+    return F.get(F.transform(F.array(closed), complete), 0)
 
 
 def as_object(element: Column) -> Column:
@@ -77,17 +100,27 @@ def present(fields: Column, key: str) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
+def _is_marked(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "string").startswith(_NUMBER_MARK)
+
+
 def is_json_string(v: Column) -> Column:
-    return variant_type(v) == F.lit("STRING")
+    return (variant_type(v) == F.lit("STRING")) & ~_is_marked(v)
 
 
 def is_json_number(v: Column) -> Column:
     t = variant_type(v)
-    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
+    return (t == F.lit("BIGINT")) | t.startswith("DECIMAL") | ((t == F.lit("STRING")) & _is_marked(v))
 
 
 def as_text(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
+    """A string's text, or a number as it was written."""
+    return F.translate(F.try_variant_get(v, "$", "string"), _NUMBER_MARK, "")
+
+
+def as_json(v: Column) -> Column:
+    """The value as JSON text, numbers with the digits that they came with."""
+    return F.regexp_replace(F.to_json(v), f'"{_NUMBER_MARK}([^"]*)"', "$1")
 
 
 def is_number_value(v: Column) -> Column:
@@ -96,8 +129,9 @@ def is_number_value(v: Column) -> Column:
 
 
 def as_decimal(v: Column) -> Column:
-    """The decimal value of a number or numeric text, rounded to 18 places."""
-    return F.try_variant_get(v, "$", "decimal(38,18)")
+    """The decimal value of a number or numeric text, rounded to 18 places; null where it
+    has more than 20 digits before the point."""
+    return as_text(v).try_cast("decimal(38,18)")
 
 
 def local_time(v: Column) -> Column:
@@ -122,7 +156,7 @@ def _violation(field: str, reason: Column, value: Column) -> Column:
     return F.when(
         reason.isNotNull(),
         F.struct(F.lit(field).alias("field"), reason.alias("reason"),
-                 F.to_json(value).alias("value")),
+                 as_json(value).alias("value")),
     )
 
 
@@ -142,8 +176,12 @@ def text_reason(v: Column) -> Column:
 
 
 def number_reason(v: Column) -> Column:
-    """Why a present value cannot be a measure; null where it fits."""
-    return F.when(~is_number_value(v), F.lit("not_number"))
+    """Why a present value cannot be a measure; null where it fits.
+
+    A number of 1e20 or more does not fit the column.  It is reported, never landed as null.
+    """
+    return F.when(~is_number_value(v), F.lit("not_number")).when(
+        as_decimal(v).isNull(), F.lit("out_of_range"))
 
 
 def rank_reason(v: Column) -> Column:

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coinmill.functions.payload import typed_bronze_columns
+from coinmill.functions.payload import as_json, typed_bronze_columns
 from coinmill.operators.distribution import bounded_broadcast, with_sequence
 from coinmill.plans.warehouse import Warehouse
 from coinmill.session import checkpoint_root
@@ -105,7 +105,7 @@ def salvage(wh: Warehouse, pages: DataFrame) -> DataFrame:
         F.posexplode(F.arrays_zip("reasons", "elements")).alias("position", "quote"))
     wh.append_rejected_quotes(rejected.where(F.col("quote.reasons").isNotNull()).select(
         "page_id", "position", "fetched_at", F.col("quote.reasons").alias("reason"),
-        F.to_json("quote.elements").alias("element")), landing_id)
+        as_json(F.col("quote.elements")).alias("element")), landing_id)
     wh.append_landed_pages(judged, landing_id)
     wh.commit_landing(landing_id, top)
     return wh.landed_by(landing_id)

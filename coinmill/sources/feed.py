@@ -31,7 +31,7 @@ def _price(fields: Column) -> Column:
 
 
 def _millis(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "bigint")
+    return P.as_decimal(v).try_cast("bigint")
 
 
 def _time_reason(v: Column) -> Column:

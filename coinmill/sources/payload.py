@@ -72,7 +72,7 @@ def decode_payload(pages: DataFrame) -> DataFrame:
     """Each array element as JSON text, with its page identity and position."""
     return _elements(pages).select(
         "page_id", "run_id", "fetched_at", "position",
-        F.to_json("element").alias("element"),
+        P.as_json(F.col("element")).alias("element"),
     )
 
 

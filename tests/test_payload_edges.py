@@ -162,6 +162,51 @@ def test_only_complete_arrays_parse(spark):
     assert [n if n is not None and n >= 0 else None for n in sizes] == [None] * 10 + [2, 0, 1]
 
 
+NUMBERS = ["1.23456789012345678901e10", "0.000000000000000001", "-12345678901234567890.123456789012345678",
+           "123456789012345678901234567890123456789012", "1e400", "-0.0", "1E+5", "2.50", "0", "-7e-3"]
+
+
+def test_decoded_numbers_keep_every_digit(spark):
+    body = '[{"n": [' + ", ".join(NUMBERS) + '], "text": "a, 1.50: \\"2.50\\\\", "3": "4e2"}, 5.10]'
+    first, second = payload.decode_payload(pages_df(spark, [page(1, body)])).orderBy("position").collect()
+    read = json.loads(first["element"], parse_float=str, parse_int=str)
+    assert read == {"n": NUMBERS, "text": 'a, 1.50: "2.50\\', "3": "4e2"}
+    assert second["element"] == "5.10"
+
+
+def test_faulty_numbers_are_not_repaired(spark):
+    bodies = ["[007]", "[1.]", "[+1]", "[.5]", "[1e]", "[-]", "[1 2]", '[1"a"]', "[{1: 2}]", "[{12 : 2}]",
+              "[0x1F]", "[1abc]", "[NaN]", "[-Infinity]", '["a" 1]', '["open, 1]', "[1e5.3]"]
+    frame = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert frame.where(functions.parse_array(F.col("body")).isNotNull()).collect() == []
+
+
+def test_measures_land_exactly_or_not_at_all(spark):
+    written = {"current_price": "1.234567890123456789e3", "market_cap": "99999999999999999999.123456789012345678",
+               "total_volume": '"35000000.1234567890123456785"', "high_24h": "0.1234567890123456784",
+               "low_24h": "-1e-18"}
+    body = json.dumps([quote(**dict.fromkeys(written, "@"))])
+    for text in written.values():
+        body = body.replace('"@"', text, 1)
+    row = payload.land_pages(pages_df(spark, [page(1, body)])).first()
+    assert [row[c] for c in written] == [Decimal(d) for d in (
+        "1234.567890123456789", "99999999999999999999.123456789012345678",
+        "35000000.123456789012345679", "0.123456789012345678", "-0.000000000000000001")]
+    # No column holds these, so their page is rejected and the value reported.
+    large = [page(n, json.dumps([quote(ath="@")]).replace('"@"', text)) for n, text in enumerate(
+        ["1e20", "1e25", '"1e400"', "123456789012345678901234567890123456789012"])]
+    assert verdicts(spark, large) == dict.fromkeys(range(4), "bad_value")
+    found = payload.check_column_domains(pages_df(spark, large)).orderBy("page_id").collect()
+    assert [(r["field"], r["reason"], r["value"]) for r in found] == [("ath", "out_of_range", text) for text in (
+        "1e20", "1e25", '"1e400"', "123456789012345678901234567890123456789012")]
+
+
+def test_long_bodies_decode(spark):
+    items = [quote(id=f"c{i}", roi={"n": [i] * 200}) for i in range(2_000)]
+    frame = pages_df(spark, [page(1, items), page(2, ["x" * 500_000, 1])])
+    assert payload.decode_payload(frame).count() == 2_002
+
+
 def test_rank_given_as_text_lands(spark):
     frame = spark.createDataFrame([('["5.0", "1e2", 7, null]',)], "body string").select(
         F.explode(functions.parse_array(F.col("body"))).alias("v"))
