@@ -334,6 +334,20 @@ def restart_incremental_load(spark: SparkSession, data_dir: str,
     return result.new_facts
 
 
+def sync_facts_with_bronze(spark: SparkSession, data_dir: str,
+                           run_time: str | None = None) -> DataFrame:
+    """The stored facts brought in line with bronze: one for each cleaned row, under its
+    asset's current identity.  ``kept_id`` is null for facts that were missing."""
+    run_time = run_time or default_run_time(spark, data_dir)
+    wh = _warehouse(spark, data_dir, "sync")
+    known = read_table(spark, data_dir, "fact_market").agg(F.max("id")).first()[0] or 0
+    plan_runs.sync(wh, _raw(spark, data_dir), run_time)
+    kept = wh.facts().withColumn("kept_id", F.when(F.col("id") <= known, F.col("id")))
+    return star.star_join(kept, wh.dim(), [
+        "bronze_id", "kept_id", "coin_id", "symbol", "name_", "prices", "market_cap",
+        "total_volume", "last_updated"])
+
+
 def publish_run(spark: SparkSession, data_dir: str, run_time: str | None = None) -> DataFrame:
     """Audit the stored dimension and facts as a staged run; publish if clean."""
     run_time = run_time or default_run_time(spark, data_dir, "fact_market")
@@ -357,7 +371,7 @@ def pages_to_gold_run(spark: SparkSession, data_dir: str,
     landing.land(wh, _pages(spark, data_dir))
     if run_time is None:
         run_time = str(wh.landed_pages().agg(F.max("fetched_at")).first()[0] or EPOCH)
-    plan_runs.refresh(wh, wh.bronze(), run_time)
+    plan_runs.catch_up(wh, run_time)
     return wh.overview().drop("refresh_time").join(
         wh.statistics().drop("symbol", "name_", "refresh_time"), "coin_id")
 

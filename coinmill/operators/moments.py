@@ -2,7 +2,8 @@
 
 Both reports are functions of a few per-asset quantities: fact count, mean,
 M2 (sum of squared deviations), minimum and maximum of price, the means of
-volume and market cap with their counts, and the most recent fact.  These
+volume and market cap with their counts, and the most recent fact.  The highest
+bronze id loaded tells which later rows may rename the asset.  These
 merge exactly (Chan's parallel update for mean and M2), so a run that appends
 facts folds only its new facts into the previous run's moments instead of
 rescanning the whole fact history.  Moments are kept per ``dim_id``; joining
@@ -40,6 +41,7 @@ def fact_moments(fact: DataFrame) -> DataFrame:
         F.min("prices").alias("min_p"),
         F.max("prices").alias("max_p"),
         F.max_by(F.struct(*LATEST_FIELDS), recency_key()).alias("latest"),
+        F.max("bronze_id").alias("last_bronze"),
     )
 
 
@@ -76,6 +78,7 @@ def merge_moments(old: DataFrame, new: DataFrame) -> DataFrame:
         F.least(F.col("a.min_p"), F.col("b.min_p")).alias("min_p"),
         F.greatest(F.col("a.max_p"), F.col("b.max_p")).alias("max_p"),
         latest.alias("latest"),
+        F.greatest(F.col("a.last_bronze"), F.col("b.last_bronze")).alias("last_bronze"),
     ]
     return joined.select(*cols)
 

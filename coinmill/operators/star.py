@@ -6,7 +6,7 @@ after a size check, so joining a fact of any size costs no shuffle of the fact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinmill.operators.cleaning import with_identity
@@ -89,9 +89,23 @@ def upsert_dimension(dim: DataFrame, cleaned: DataFrame) -> DataFrame:
     return known.unionByName(new)
 
 
+def naming_rows(cleaned: DataFrame, dim: DataFrame, moments: DataFrame) -> DataFrame:
+    """Cleaned rows that may name their asset: those landed after all rows that it was
+    loaded from.  A run over older rows so leaves newer names alone."""
+    last = moments.join(dim, moments["dim_id"] == dim["id"]).select(
+        F.col("coin_id").alias("_named"), "last_bronze")
+    return cleaned.join(bounded_broadcast(last), F.col("coin_id") == F.col("_named"), "left").where(
+        F.col("last_bronze").isNull() | (F.col("id") > F.col("last_bronze"))).drop(
+        "_named", "last_bronze")
+
+
 def unloaded_rows(cleaned: DataFrame, fact: DataFrame) -> DataFrame:
     """Cleaned rows whose bronze id no fact has recorded yet."""
-    loaded = fact.select(F.col("bronze_id").alias("_loaded")).where(F.col("_loaded").isNotNull())
+    low, high = cleaned.agg(F.min("id"), F.max("id")).first()
+    # New rows mostly have ids above all loaded ones, so statistics of the fact files rule
+    # most of them out.
+    loaded = fact.where(F.col("bronze_id").between(low, high)).select(
+        F.col("bronze_id").alias("_loaded"))
     return cleaned.join(loaded, cleaned["id"] == loaded["_loaded"], "left_anti")
 
 
@@ -123,3 +137,25 @@ def facts_from_cleaned(rows: DataFrame, dim: DataFrame, run_time: Column | str,
     )
     numbered = shaped.withColumn("id", F.lit(int(id_base)) + F.col("bronze_id"))
     return numbered.select(*FACT_COLUMNS)
+
+
+def fact_changes(fact: DataFrame, due: DataFrame) -> DataFrame:
+    """What turns ``fact`` into ``due``, the facts that there should be, one for a bronze row.
+
+    Each row holds a fact to remove (``removed``: its id and load), one to add (``added``),
+    or both.  Of facts for the same bronze row the one with the lowest id stays; where its
+    values are wrong, it is replaced under the same id.
+    """
+    compared = [c for c in FACT_COLUMNS if c not in ("id", "ingestion_time", "load_id")]
+    # As many rows as there were loads of one bronze row.
+    same_row = Window.partitionBy("bronze_id").orderBy("id", "load_id")
+    held = fact.select(F.struct(*FACT_COLUMNS).alias("held"), F.col("bronze_id").alias("_held_row"),
+                       (F.row_number().over(same_row) == 1).alias("_first"))
+    wanted = due.select(F.struct(*FACT_COLUMNS).alias("due"), F.col("bronze_id").alias("_due_row"))
+    both = held.join(wanted, (F.col("_held_row") == F.col("_due_row")) & F.col("_first"), "full_outer")
+    right = F.struct(*(F.col(f"held.{c}") for c in compared)) == F.struct(
+        *(F.col(f"due.{c}") for c in compared))
+    found, needed = F.col("held").isNotNull(), F.col("due").isNotNull()
+    return both.where(~(found & needed & right)).select(
+        F.when(found, F.struct("held.id", "held.load_id")).alias("removed"),
+        F.when(needed, F.col("due").withField("id", F.coalesce("held.id", "due.id"))).alias("added"))

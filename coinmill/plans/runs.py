@@ -16,7 +16,7 @@ from coinmill.operators import checks, facts, reports, star
 from coinmill.operators import moments as M
 from coinmill.operators.cleaning import clean_snapshots, with_identity, without_identity
 from coinmill.operators.distribution import bounded_broadcast
-from coinmill.plans.warehouse import Warehouse
+from coinmill.plans.warehouse import BRONZE_COLUMNS, Warehouse
 from coinmill.sources.tables import empty_table
 
 
@@ -50,25 +50,45 @@ def _audit_or_refuse(audit: DataFrame) -> DataFrame:
 
 def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "incremental",
             kind: str = "refresh") -> RunResult:
-    """Clean all bronze, upsert the dimension, append facts, recompute both
+    """Clean the given bronze, upsert the dimension, append facts, recompute both
     reports and publish them together.
 
     ``mode='incremental'`` appends facts only for cleaned rows no published
     fact has loaded yet, whatever their ids, so late landings are never missed;
     ``mode='reappend'`` appends every cleaned row again,
-    as the legacy replay did.
+    as the legacy replay did.  ``bronze`` must hold whole batches.
 
     Where the dimension repeats a coin_id, facts of the rows that it loses move to the
     row that stays; such a run publishes a rewritten fact base.
     """
     if mode not in ("incremental", "reappend"):
         raise ValueError(f"unknown fact mode {mode!r}")
-    run_id = wh.begin(kind)
-    latest = wh.latest()
+    return _load(wh, wh.begin(kind), clean_snapshots(bronze), run_time, mode, kind)
+
+
+def catch_up(wh: Warehouse, run_time: str) -> RunResult:
+    """Load what was landed since the last such run, as ``refresh`` over all bronze would.
+
+    Only batches that the new landings brought rows for are cleaned, together with what
+    they held before: an earlier copy of a quote hides a later one.  Bronze ids rise with
+    every landing, so a row once loaded is never hidden afterwards.  The landings count as
+    loaded when the run is published.
+    """
+    run_id = wh.begin("catch_up")
+    new = wh.stage(wh.waiting_landings(), "loaded_landings", run_id)
+    cleaned = clean_snapshots(wh.touched_bronze(new)).join(
+        F.broadcast(new), "landing_id", "left_semi").select(*BRONZE_COLUMNS)
+    return _load(wh, run_id, cleaned, run_time, "incremental", "catch_up")
+
+
+def _load(wh: Warehouse, run_id: int, cleaned: DataFrame, run_time: str, mode: str,
+          kind: str) -> RunResult:
+    """Bring cleaned rows into the star and publish the run."""
+    latest, prior = wh.latest(), wh.moments()
     # Cleaned once per run: the dedupe shuffle feeds the set-aside rows, the
     # dimension and the new facts.  Lost partitions are recomputed from the
     # plan.
-    cleaned = clean_snapshots(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         set_aside = wh.stage(without_identity(cleaned), "quarantine_rows", run_id)
         named = with_identity(cleaned)
@@ -76,11 +96,12 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
         known_top = latest["max_fact_id"] if latest is not None else None
         id_base = known_top if known_top is not None else _max_id(current_facts)
         replaced = star.replaced_keys(wh.dim())
-        dim = wh.stage(star.upsert_dimension(wh.dim(), named), "dim_asset", run_id)
+        naming = named if prior is None else star.naming_rows(named, wh.dim(), prior)
+        dim = wh.stage(star.upsert_dimension(wh.dim(), naming), "dim_asset", run_id)
         base_run = latest["fact_base_run"] if latest is not None else None
         moved = None
-        if not current_facts.join(bounded_broadcast(replaced), F.col("dim_id") == F.col(
-                "dropped_id"), "left_semi").isEmpty():
+        if not replaced.isEmpty() and not current_facts.join(bounded_broadcast(replaced), F.col(
+                "dim_id") == F.col("dropped_id"), "left_semi").isEmpty():
             moved = wh.stage(star.repoint_facts(current_facts, replaced), "fact_base", run_id)
             base_run = run_id
         rows = star.unloaded_rows(named, current_facts) if mode == "incremental" else named
@@ -89,14 +110,13 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
             "fact_market", run_id, key="load_id")
     finally:
         cleaned.unpersist()
-    prior = wh.moments()
     if moved is not None:
         moments = M.fact_moments(moved.unionByName(new_facts))
     elif prior is not None:
         # Only this run's facts are read: they fold into the last moments.
         moments = M.merge_moments(prior, M.fact_moments(new_facts))
     else:
-        moments = M.fact_moments(wh.facts(extra_loads=[run_id]))
+        moments = M.fact_moments(wh.facts(staged_run=run_id))
     overview, statistics, fresh_statistics = _publishable_gold(
         wh, moments, dim, run_id, run_time)
 
@@ -107,20 +127,53 @@ def refresh(wh: Warehouse, bronze: DataFrame, run_time: str, mode: str = "increm
                      set_aside, audit)
 
 
+def sync(wh: Warehouse, bronze: DataFrame, run_time: str) -> RunResult:
+    """Make the facts those that cleaning all of bronze gives, and publish both reports anew.
+
+    Runs only ever append facts.  One whose quote was since hidden by a copy with a lower
+    id, or dropped by a changed rule, stays until this run takes it back.  So do repeated
+    loads of a row, and facts whose values or asset no longer match.  Facts are not
+    rewritten: the run marks those that readers must leave out and appends what is missing.
+    A fact that stays, or is replaced for its values, keeps its id.
+    """
+    run_id = wh.begin("sync")
+    latest, held = wh.latest(), wh.facts()
+    known_top = latest["max_fact_id"] if latest is not None else None
+    id_base = known_top if known_top is not None else _max_id(held)
+    cleaned = clean_snapshots(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        set_aside = wh.stage(without_identity(cleaned), "quarantine_rows", run_id)
+        named = with_identity(cleaned)
+        dim = wh.stage(star.upsert_dimension(wh.dim(), named), "dim_asset", run_id)
+        due = star.facts_from_cleaned(named, dim, run_time, run_id, id_base)
+        changes = star.fact_changes(held, due).persist(StorageLevel.MEMORY_AND_DISK)
+        new_facts = wh.stage(changes.where("added IS NOT NULL").select("added.*"),
+                             "fact_market", run_id, key="load_id")
+        wh.stage(changes.where("removed IS NOT NULL").select("removed.*"), "removed_facts", run_id)
+        changes.unpersist()
+    finally:
+        cleaned.unpersist()
+    overview, statistics, fresh_statistics = _publishable_gold(
+        wh, M.fact_moments(wh.facts(staged_run=run_id)), dim, run_id, run_time)
+    audit = _audit_or_refuse(checks.staged_run_audit(dim, new_facts))
+    wh.publish(run_id, run_time, "sync", latest["fact_base_run"] if latest is not None else None,
+               max_fact_id=max(id_base, _max_id(new_facts)))
+    return RunResult(run_id, dim, new_facts, overview, statistics, fresh_statistics,
+                     set_aside, audit)
+
+
 def backfill_newest_first(wh: Warehouse, bronze: DataFrame, run_time: str) -> DataFrame:
     """Load bronze in one run per calendar year of landing, the newest year first.
 
-    Recent prices are published after the first run.  Each run sees the years loaded
-    before as well, so names stay those of the last-landed row.  Returns every fact with
-    its asset and the number of the run that loaded it.
+    Recent prices are published after the first run.  Each run cleans its own year only;
+    names stay those of the last-landed row.  Returns every fact with its asset and the
+    number of the run that loaded it.
     """
     years = sorted((r[0] for r in bronze.select(
         F.year("ingestion_time")).distinct().collect()), reverse=True)
     number = F.lit(None).cast("int")
     for n, year in enumerate(years, start=1):
-        since = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
-        done = refresh(wh, bronze.where(F.col("ingestion_time") >= since), run_time,
-                       kind="backfill")
+        done = refresh(wh, bronze.where(F.year("ingestion_time") == year), run_time, kind="backfill")
         number = F.when(F.col("load_id") == done.run_id, F.lit(n)).otherwise(number)
     facts_by_run = wh.facts().withColumn("run", number)
     return star.star_join(facts_by_run, wh.dim(),

@@ -10,6 +10,8 @@ Layout below ``root``::
     quarantine_rows/run_id=N/       cleaned rows set aside by run N
     dim_asset/run_id=N/             the dimension as of run N (small, full copy)
     fact_market/load_id=N/          facts appended by run N
+    removed_facts/run_id=N/         marks of earlier facts that run N took back
+    loaded_landings/run_id=N/       landings whose rows run N loaded
     fact_base/run_id=N/             a rewritten fact history (repairs, rebuilds)
     gold_moments/run_id=N/          per-asset moments behind both reports
     market_overview/run_id=N/       reporting tables as of run N (one row per asset)
@@ -42,6 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coinmill import schemas
+from coinmill.operators.distribution import bounded_broadcast
 from coinmill.sources.tables import empty_table, read_table
 
 PUBLISHED = T.StructType([
@@ -58,6 +61,16 @@ ATTEMPTS = T.StructType([
     T.StructField("started_at", T.TimestampNTZType()),
 ])
 
+REMOVED_FACTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("load_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+])
+LOADED_LANDINGS = T.StructType([
+    T.StructField("landing_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+])
+
 BRONZE_COLUMNS = [f.name for f in schemas.LANDED_BRONZE.fields]
 
 
@@ -145,29 +158,43 @@ class Warehouse:
     def statistics(self) -> DataFrame:
         return self._snapshot("market_statistics", "statistics_prior", schemas.STATISTICS)
 
-    def facts(self, extra_loads: list[int] | None = None) -> DataFrame:
-        """Published facts: the base history plus loads of later published runs.
-
-        ``extra_loads`` adds staged loads of the run in progress.
+    def _of_published_runs(self, df: DataFrame, key: str, since: int | None = None,
+                           staged_run: int | None = None) -> DataFrame:
+        """Rows that published runs wrote.  ``key`` names the run and is the folder's
+        partition column, so folders of other runs are not read."""
+        # One row for each run.
+        runs = self.published().where(F.col("run_id") >= (since or 0)).select(
+            F.col("run_id").alias("_run"))
+        if staged_run is not None:
+            runs = runs.union(self.spark.range(staged_run, staged_run + 1))
+        return df.join(F.broadcast(runs), F.col(key) == F.col("_run"), "left_semi")
+
+    def facts(self, staged_run: int | None = None) -> DataFrame:
+        """Published facts: the base history and the loads of later runs, without those
+        that a run took back.
+
+        ``staged_run`` adds what the run in progress has staged.
         """
         latest = self.latest()
         base_run = latest["fact_base_run"] if latest is not None else None
         if base_run is not None:
-            base = self.spark.read.schema(schemas.FACT_MARKET).parquet(
+            found = self.spark.read.schema(schemas.FACT_MARKET).parquet(
                 self.path(f"fact_base/run_id={base_run}"))
         elif self.seed_dir:
-            base = read_table(self.spark, self.seed_dir, "fact_market")
+            found = read_table(self.spark, self.seed_dir, "fact_market")
         else:
-            base = empty_table(self.spark, "fact_market")
-        runs = [r["run_id"] for r in self.published().select("run_id").collect()
-                if base_run is None or r["run_id"] >= base_run]
-        loads = sorted(set(runs + list(extra_loads or [])))
-        paths = [self.path(f"fact_market/load_id={n}") for n in loads]
-        paths = [p for p in paths if _exists(self.spark, p)]
-        if not paths:
-            return base
-        appended = self.spark.read.schema(schemas.FACT_MARKET).parquet(*paths)
-        return base.unionByName(appended)
+            found = empty_table(self.spark, "fact_market")
+        loads = self._read("fact_market", schemas.FACT_MARKET)
+        if loads is not None:
+            found = found.unionByName(
+                self._of_published_runs(loads, "load_id", base_run, staged_run))
+        marks = self._read("removed_facts", REMOVED_FACTS)
+        if marks is None:
+            return found
+        marks = self._of_published_runs(marks, "run_id", base_run, staged_run).select(
+            F.col("id").alias("_id"), F.col("load_id").alias("_load"))
+        return found.join(bounded_broadcast(marks), (F.col("id") == F.col("_id"))
+                          & F.col("load_id").eqNullSafe(F.col("_load")), "left_anti")
 
     def moments(self) -> DataFrame | None:
         """The latest published run's per-asset moments, if it kept them."""
@@ -214,12 +241,40 @@ class Warehouse:
             schemas.LANDED_BRONZE.fields + [T.StructField("ingestion_date", T.DateType()),
                                             T.StructField("landing_id", T.LongType())]))
 
-    def bronze(self) -> DataFrame:
-        landed = self._landed_bronze().select(*BRONZE_COLUMNS)
+    def _all_bronze(self) -> DataFrame:
+        """All bronze rows with their landing date and landing; the latter is null for rows
+        from before the first landing."""
+        landed = self._landed_bronze()
         if not self.bronze_dir:
             return landed
-        return read_table(self.spark, self.bronze_dir, "market_raw").unionByName(
-            landed, allowMissingColumns=True).select(*BRONZE_COLUMNS)
+        earlier = read_table(self.spark, self.bronze_dir, "market_raw")
+        return landed.unionByName(earlier.withColumn(
+            "ingestion_date", F.to_date("ingestion_time")), allowMissingColumns=True)
+
+    def bronze(self) -> DataFrame:
+        return self._all_bronze().select(*BRONZE_COLUMNS)
+
+    def waiting_landings(self) -> DataFrame:
+        """``landing_id`` of committed landings that no published run has loaded."""
+        committed = self._read("_landings", self._LANDINGS)
+        if committed is None:
+            return self.spark.createDataFrame([], "landing_id long")
+        loaded = self._read("loaded_landings", LOADED_LANDINGS)
+        if loaded is not None:
+            committed = committed.join(self._of_published_runs(loaded, "run_id"),
+                                       "landing_id", "left_anti")
+        return committed.select("landing_id")
+
+    def touched_bronze(self, landings: DataFrame) -> DataFrame:
+        """The bronze rows, old and new, of every batch that the landings brought rows for."""
+        pages = self._landed("landed_pages", T.StructType([
+            T.StructField("fetched_at", T.TimestampNTZType()),
+            T.StructField("landing_id", T.LongType())]))
+        batches = pages.join(landings, "landing_id", "left_semi").select("fetched_at").distinct()
+        # At most one value for each day of the calendar; it picks the folders to read.
+        days = [r[0] for r in batches.select(F.to_date("fetched_at")).distinct().collect()]
+        return self._all_bronze().where(F.col("ingestion_date").isin(days)).join(
+            bounded_broadcast(batches), F.col("ingestion_time") == F.col("fetched_at"), "left_semi")
 
     def landed_by(self, landing_id: int) -> DataFrame:
         """The bronze rows of one committed landing."""
