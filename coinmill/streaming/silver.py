@@ -16,12 +16,15 @@ same landing times:
   quote.
 
 Every table has one folder per micro-batch, so a replayed micro-batch rewrites its own
-rows, and a restart resumes from the query's checkpoint.
+rows, and a restart resumes from the query's checkpoint.  The overview is the exception, as
+it is made from its own last version: each attempt writes a version of its own, always from
+the one before its micro-batch, and a version counts once its marker is written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +51,7 @@ FIRST_ROWS = schemas.schema_of(
     "last_updated timestamp_ntz, batch_id bigint"
 )
 REMOVED = schemas.schema_of("id bigint, ingestion_time timestamp_ntz")
+OVERVIEW_VERSIONS = schemas.schema_of("batch_id bigint, folder string")
 
 HOURLY_COLUMNS = ["coin_id", "window_start", "n_quotes", "min_price", "max_price", "avg_price",
                   "open_price", "close_price"]
@@ -94,18 +98,17 @@ class SilverStream:
         removed = self._read("removed", REMOVED).select("id")
         return self._read("cleaned", CLEANED).join(removed, "id", "left_anti")
 
-    def _latest_version(self, table: str) -> str | None:
-        marker = self.path(f"{table}_current")
-        if not self._exists(marker):
-            return None
-        row = self.spark.read.parquet(marker).orderBy(F.col("batch_id").desc()).first()
-        return self.path(f"{table}/batch_id={row['batch_id']}") if row else None
-
-    def overview(self) -> DataFrame:
-        p = self._latest_version("overview")
-        if p is None:
+    def overview(self, before: int | None = None) -> DataFrame:
+        """The overview after the latest micro-batch, or after the last one ``before`` a
+        given one."""
+        versions = self._read("overview_versions", OVERVIEW_VERSIONS)
+        if before is not None:
+            versions = versions.where(F.col("batch_id") < before)
+        # Repeated attempts at a micro-batch leave equal versions.
+        last = versions.orderBy(F.desc("batch_id"), "folder").first()
+        if last is None:
             return self.spark.createDataFrame([], OVERVIEW_STREAM)
-        return self.spark.read.schema(OVERVIEW_STREAM).parquet(p)
+        return self.spark.read.schema(OVERVIEW_STREAM).parquet(self.path(last["folder"]))
 
     def hourly(self) -> DataFrame:
         p = self.path("hourly")
@@ -169,7 +172,7 @@ class SilverStream:
 
     def _update_overview(self, fresh: DataFrame, batch_id: int) -> None:
         corrected = fresh.where("earlier.valid").select("coin_id").distinct()
-        current = self.overview()
+        current = self.overview(before=batch_id)
         new_rows = fresh.where("valid AND coin_id IS NOT NULL")
         pool = current.withColumnRenamed("source_id", "id").unionByName(_overview_rows(new_rows))
         if corrected.limit(1).count():
@@ -182,10 +185,10 @@ class SilverStream:
             F.max_by(F.struct(*[c for c in pool.columns if c != "coin_id"]),
                      recency_key()).alias("r"))
         out = merged.select("coin_id", "r.*").withColumnRenamed("id", "source_id")
-        out.select(*OVERVIEW_STREAM.fieldNames()).write.mode("overwrite").parquet(
-            self.path(f"overview/batch_id={batch_id}"))
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            self.path("overview_current"))
+        folder = f"overview/{batch_id}-{uuid.uuid4().hex[:12]}"
+        out.select(*OVERVIEW_STREAM.fieldNames()).write.parquet(self.path(folder))
+        self.spark.createDataFrame([(batch_id, folder)], OVERVIEW_VERSIONS).coalesce(1).write.mode(
+            "append").parquet(self.path("overview_versions"))
 
     def _update_hourly(self, fresh: DataFrame, batch_id: int) -> None:
         # Windows that gain a quote, and windows that lose one to a correction.

@@ -4,7 +4,7 @@ resume from saved progress without loss or repeats."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from coinmill import jobs
@@ -127,3 +127,41 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
     assert expected.count() and _rows(cleaned) == _rows(expected)
     landed = jobs.stream_pages_to_bronze(spark, str(tmp_path)).count()
     assert landed == jobs.land_pages_to_bronze(spark, small_dir).count() > 0
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_repeated_micro_batch_leaves_the_right_overview(spark, monkeypatch, adaptive):
+    """The second micro-batch stops after each of its writes in turn and is then repeated."""
+    first = bronze(spark, [bronze_row(5, "a", price=50), bronze_row(6, "b", price=60)])
+    # One asset is corrected, one gets a newer quote and one is new.
+    second = bronze(spark, [bronze_row(3, "a", price=-1), bronze_row(7, "b", price=70, batch=2),
+                            bronze_row(8, "c", price=80, batch=2)])
+    written = []
+    write = DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **options):
+        write(self, path, *args, **options)
+        written.append(path)
+        if len(written) == stop_after:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        for step in range(1, 6):
+            stop_after = None
+            sink = silver.SilverStream(spark, fresh_folder(spark, "repeat"), hourly=False)
+            sink.process(first, 0)
+            written.clear()
+            stop_after = step
+            with pytest.raises(RuntimeError, match="stopped for the test"):
+                sink.process(second, 1)
+            stop_after = None
+            written.clear()
+            sink.process(second, 1)
+            assert len(written) == 5
+            assert {(r["coin_id"], r["source_id"]) for r in sink.overview().collect()} == {
+                ("b", 7), ("c", 8)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
