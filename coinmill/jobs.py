@@ -29,6 +29,7 @@ from coinmill.plans import runs as plan_runs
 from coinmill.plans.warehouse import Warehouse
 from coinmill.session import fresh_folder
 from coinmill.sources import feed, jdbc, pages, payload
+from coinmill.staging import Scratch
 from coinmill.streaming import landing as stream_landing
 from coinmill.streaming import silver
 from coinmill.sources.tables import read_table, stream_source
@@ -94,8 +95,10 @@ def upsert_overview(spark: SparkSession, data_dir: str, run_time: str | None = N
 def upsert_statistics(spark: SparkSession, data_dir: str,
                       run_time: str | None = None) -> DataFrame:
     run_time = run_time or default_run_time(spark, data_dir, "fact_market")
+    # Staged, as the upsert reads them twice.
+    statistics = Scratch(spark, "statistics").save(reports.market_statistics(_star(spark, data_dir)))
     return reports.upsert_statistics(read_table(spark, data_dir, "statistics_prior"),
-                                     reports.market_statistics(_star(spark, data_dir)), run_time)
+                                     statistics, run_time)
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

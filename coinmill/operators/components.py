@@ -1,4 +1,4 @@
-"""Staged tables and connected components over edge lists of any size.
+"""Connected components over edge lists of any size.
 
 Components are found with alternating star operations: every round points each
 node's neighbours at the smallest node known to it, first among its larger
@@ -12,34 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinmill.session import fresh_folder
-
-
-class Scratch:
-    """Tables written to the shared checkpoint folder to cut lineage.
-
-    ``save`` returns the table as read back.  ``drop`` removes folders that this
-    object wrote, once nothing reads them any more.
-    """
-
-    def __init__(self, spark: SparkSession, label: str):
-        self.spark, self.label = spark, label
-        self.folders: list[str] = []
-
-    def save(self, df: DataFrame) -> DataFrame:
-        folder = fresh_folder(self.spark, self.label)
-        df.write.parquet(folder)
-        self.folders.append(folder)
-        return self.spark.read.schema(df.schema).parquet(folder)
-
-    def drop(self, keep: int = 0) -> None:
-        """Remove all written folders but the latest ``keep``."""
-        old = self.folders[:len(self.folders) - keep]
-        self.folders = self.folders[len(old):]
-        jvm = self.spark.sparkContext._jvm
-        for folder in old:
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+from coinmill.staging import Scratch
 
 
 def _linked_to_smallest(neighbours: DataFrame, larger_only: bool) -> DataFrame:

@@ -10,7 +10,7 @@ whole asset in one task:
   summary (``previous_row``);
 * the trailing seven-day mean is a difference of cumulative sums, each found
   per (asset, hour) bucket plus a prefix over earlier buckets;
-* the exact median numbers rows through a global range sort.
+* the exact median narrows the range of prices that holds each asset's middle.
 """
 
 from __future__ import annotations
@@ -30,9 +30,11 @@ from coinmill.functions.time import (
 from coinmill.operators.cleaning import clean_snapshots, with_identity
 from coinmill.operators.distribution import (
     bounded_broadcast,
+    exact_medians,
     previous_row,
     rank_within_groups,
 )
+from coinmill.staging import Scratch
 
 EVENT_ORDER = ["last_updated", "id"]
 # Rows per id bucket when walking an asset in landing (id) order.
@@ -202,7 +204,8 @@ def market_cap_share(bronze: DataFrame) -> DataFrame:
     Batch totals are a partial aggregation joined back; ranks come from a
     global range sort, so even one very large batch is ranked by many tasks.
     """
-    snaps = keyed_snapshots(bronze).select("id", "ingestion_time", "coin_id", "market_cap")
+    snaps = Scratch(bronze.sparkSession, "caps").save(
+        keyed_snapshots(bronze).select("id", "ingestion_time", "coin_id", "market_cap"))
     totals = bounded_broadcast(snaps.groupBy("ingestion_time").agg(
         F.sum("market_cap").alias("batch_total")))
     ranked = rank_within_groups(snaps, ["ingestion_time"],
@@ -384,19 +387,11 @@ def daily_asof_prices(bronze: DataFrame) -> DataFrame:
 
 
 def price_spike_outliers(bronze: DataFrame, factor: float = 10.0) -> DataFrame:
-    """Snapshots more than ``factor`` times above or below the asset's median.
-
-    The exact median comes from each row's position in its asset's price
-    order (a global range sort), so no task collects a whole asset.
-    """
-    snaps = keyed_snapshots(bronze).select("id", "coin_id", "last_updated", "current_price")
-    ranked = rank_within_groups(snaps, ["coin_id"], ["current_price", "id"], "_pos")
-    counts = bounded_broadcast(snaps.groupBy("coin_id").agg(F.count(F.lit(1)).alias("_n")))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.join(counts, "coin_id").where((F.col("_pos") == lo) | (F.col("_pos") == hi))
-    medians = bounded_broadcast(middle.groupBy("coin_id").agg(
-        F.avg("current_price").alias("median_price")))
+    """Snapshots more than ``factor`` times above or below the asset's median."""
+    snaps = Scratch(bronze.sparkSession, "prices").save(keyed_snapshots(bronze).select(
+        "id", "coin_id", "last_updated", "current_price"))
+    medians = bounded_broadcast(exact_medians(snaps, "coin_id", "current_price").select(
+        "coin_id", F.col("median").alias("median_price")))
     flagged = snaps.join(medians, "coin_id").where(
         (F.col("current_price") > F.col("median_price") * factor)
         | (F.col("current_price") < F.col("median_price") / factor))

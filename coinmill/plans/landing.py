@@ -1,7 +1,7 @@
 """Landing recorded pages into bronze, with a quarantine for rejected pages.
 
 Each page is judged once; the verdicts (without the raw text) are
-checkpointed, so landing and quarantining read the same decisions.  Pages
+staged, so landing and quarantining read the same decisions.  Pages
 whose id the landed-page log or the quarantine already holds are skipped,
 which makes a rerun land nothing twice; both logs have one row per page, so
 the check does not read bronze.
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from coinmill.functions.payload import as_json, typed_bronze_columns
 from coinmill.operators.distribution import bounded_broadcast, with_sequence
 from coinmill.plans.warehouse import Warehouse
-from coinmill.session import checkpoint_root
 from coinmill.sources import feed, payload
+from coinmill.staging import Scratch
 
 SALVAGED_REASONS = ["missing_key", "bad_value"]
 
@@ -32,7 +32,7 @@ def _append_quotes(wh: Warehouse, landing_id: int, pages: DataFrame,
     if pages.isEmpty():
         return None
     # Pages are numbered on a slim (page_id, fetched_at) table; the numbers join
-    # back to the checkpointed pages.
+    # back to the staged pages.
     order = with_sequence(pages.select("page_id", "fetched_at"),
                           ["fetched_at", "page_id"], "page_seq")
     numbered = pages.join(bounded_broadcast(order.select("page_id", "page_seq")), "page_id")
@@ -48,15 +48,13 @@ def land(wh: Warehouse, pages: DataFrame,
          columns: Callable[[Column], list[Column]] = typed_bronze_columns) -> DataFrame:
     """Land every page not seen before: accepted pages whole into bronze,
     rejected ones into the quarantine.  Returns the newly landed rows."""
-    checkpoint_root(wh.spark)
-    landing_id = wh.begin_landing()
+    landing_id, scratch = wh.begin_landing(), Scratch(wh.spark, "judged")
     seen = (wh.landed_pages().select("page_id")
             .unionByName(wh.quarantined_pages().select("page_id")))
     fresh = pages.join(seen, "page_id", "left_anti")
-    judged = judge(payload.unique_pages(fresh)).select(
+    judged = scratch.save(judge(payload.unique_pages(fresh)).select(
         "page_id", "run_id", "fetched_at", "n_elements", "reason",
-        F.when(F.col("reason").isNull(), F.col("elements")).alias("elements"),
-    ).checkpoint(eager=True)
+        F.when(F.col("reason").isNull(), F.col("elements")).alias("elements")))
 
     accepted = judged.where(F.col("reason").isNull() & (F.col("n_elements") > 0))
     top = _append_quotes(wh, landing_id, accepted, columns)
@@ -67,6 +65,7 @@ def land(wh: Warehouse, pages: DataFrame,
     # Nothing of this landing is visible before this marker; a stop earlier
     # leaves its rows unseen and the next landing takes the pages again.
     wh.commit_landing(landing_id, top)
+    scratch.drop()
     return wh.landed_by(landing_id)
 
 
@@ -84,16 +83,14 @@ def salvage(wh: Warehouse, pages: DataFrame) -> DataFrame:
     are read further.  Quotes that stay rejected go to ``quarantine_quotes`` with their
     reason.  A salvaged page enters the landed-page log, so it is salvaged once.
     """
-    checkpoint_root(wh.spark)
-    landing_id = wh.begin_landing()
+    landing_id, scratch = wh.begin_landing(), Scratch(wh.spark, "judged")
     waiting = wh.quarantined_pages().where(F.col("reason").isin(SALVAGED_REASONS)).join(
         wh.landed_pages(), "page_id", "left_anti").select("page_id")
     parsed = payload.with_verdict(payload.unique_pages(
         pages.join(waiting, "page_id", "left_semi")))
-    judged = parsed.select(
+    judged = scratch.save(parsed.select(
         "page_id", "run_id", "fetched_at", "n_elements", "elements",
-        F.transform("elements", payload.element_reason).alias("reasons"),
-    ).checkpoint(eager=True)
+        F.transform("elements", payload.element_reason).alias("reasons")))
 
     good = judged.withColumn("elements", F.transform(
         "elements", lambda e, i: F.when(F.get(F.col("reasons"), i).isNull(), e)))
@@ -108,4 +105,5 @@ def salvage(wh: Warehouse, pages: DataFrame) -> DataFrame:
         as_json(F.col("quote.elements")).alias("element")), landing_id)
     wh.append_landed_pages(judged, landing_id)
     wh.commit_landing(landing_id, top)
+    scratch.drop()
     return wh.landed_by(landing_id)

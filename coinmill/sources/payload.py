@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coinmill.functions import payload as P
 from coinmill.operators.distribution import with_sequence
-from coinmill.session import checkpoint_root
+from coinmill.staging import Scratch
 
 REASONS = ["fetch_failed", "not_array", "missing_key", "bad_value"]
 
@@ -195,9 +195,8 @@ def key_drift_daily(sources: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("source"), "day",
             F.explode_outer(F.map_keys("fields")).alias("key_name"))
         found = keys if found is None else found.unionByName(keys)
-    checkpoint_root(found.sparkSession)
-    daily = found.groupBy("source", "day", "key_name").agg(
-        F.count(F.lit(1)).alias("n_elements")).checkpoint(eager=True)
+    daily = Scratch(found.sparkSession, "keys").save(
+        found.groupBy("source", "day", "key_name").agg(F.count(F.lit(1)).alias("n_elements")))
 
     by_day = Window.partitionBy("source").orderBy("day")
     days = daily.select("source", "day").distinct().select(

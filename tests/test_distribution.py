@@ -4,12 +4,14 @@ holding most rows and the data split over many partitions."""
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coinmill.functions.time import hour_bucket
-from coinmill.operators.distribution import previous_row, rank_within_groups, with_sequence
+from coinmill.operators.distribution import exact_medians, previous_row, rank_within_groups, with_sequence
 from coinmill.operators.timeseries import moving_average_price
 from rows import bronze, bronze_row
 
@@ -68,3 +70,21 @@ def test_moving_average_matches_brute_force(spark):
                   if x[1] == coin and t - dt.timedelta(days=7) < x[14] <= t]
         assert got[id_]["n_in_window"] == len(window)
         assert abs(got[id_]["ma_7d"] - sum(window) / len(window)) < 1e-9
+
+
+def test_medians_without_gathering_groups(spark):
+    rng = random.Random(2)
+    groups = {
+        "hot": [rng.lognormvariate(0, 5) for _ in range(5_000)],
+        "even": [float(i) for i in range(1_000)],
+        "half": [1.0] * 500 + [2.0 + i for i in range(500)],  # the middle lies between two values
+        "same": [7.0] * 900, "mostly": [3.0] * 700 + [rng.random() for _ in range(300)],
+        "two": [1.0, 4.0], "one": [5.0],
+    }
+    rows = [(k, v) for k, values in groups.items() for v in values] + [("one", None), (None, 2.0)]
+    rng.shuffle(rows)
+    table = spark.createDataFrame(rows, "key string, price double").repartition(5)
+    expected = {k: statistics.median(v) for k, v in groups.items()}
+    for most in (20, 100_000):
+        got = {r["key"]: r["median"] for r in exact_medians(table, "key", "price", most).collect()}
+        assert got == expected
