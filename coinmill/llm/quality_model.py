@@ -123,8 +123,8 @@ def _voting_patterns(docs: DataFrame) -> DataFrame:
 def learn(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> np.ndarray | None:
     """Weights of the scorer, from votes on all documents and a sample's features.
 
-    The sample is picked by a hash of the text, so copies are picked together; it does
-    not depend on how the table is stored.
+    The sample is picked by a hash of the text and the id, so it does not depend on how the
+    table is stored.
     """
     docs = id_and_text(docs)
     patterns = {r["pattern"]: r["n"] for r in _voting_patterns(docs).groupBy("pattern").agg(
@@ -133,7 +133,8 @@ def learn(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> np.ndarray | None:
     if not total:
         return None
     good = posterior(dict(sorted(patterns.items())))
-    share = int(min(1.0, most / total) * 1_000_000)
+    # Compared with all 63 bits of the hash's size, so that any table gets its sample.
+    least = min(1.0, most / total) * 2.0 ** 63
 
     def make():
         def work(piece: pa.RecordBatch) -> dict:
@@ -144,7 +145,7 @@ def learn(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> np.ndarray | None:
                     "target": [good[votes(m)] for m in measured]}
         return work
 
-    picked = docs.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < share)
+    picked = docs.where(F.abs(F.xxhash64("text", "doc_id").cast("double")) <= least)
     sample = map_pieces(picked.select("text"), "x binary, target double", make).toArrow()
     if not sample.num_rows:
         return None

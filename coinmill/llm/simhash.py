@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinmill.llm.batches import as_bytes, id_and_text, map_pieces, read
-from coinmill.operators.components import Scratch, component_roots
+from coinmill.operators.components import component_roots
+from coinmill.operators.distribution import bounded_broadcast
+from coinmill.staging import Scratch
 
 SEED = 42
 _HASHES_AT_ONCE = 65_536
@@ -234,17 +236,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 def one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One row of each group of near duplicates: that of the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay only where their whole group has none.  Groups that
-    share a ``doc_id``, or have none, keep a row each.
+    All columns are kept, whatever their names.  Rows without a ``doc_id`` stay only where
+    their whole group has none.  Groups that share a ``doc_id``, or have none, keep a row
+    each.  Null and empty texts are one group; of repeated rows one stays.
     """
-    # Rows are told apart by their text too; those without a doc_id come last.
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("kept_id"),
-                   F.xxhash64("text").alias("kept_hash"))
-    _, named = _components(docs.select(row.alias("doc_id"), "text"), shingle_words, radius)
-    kept = named.select("component_id.*").distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))
-                      & (F.xxhash64("text") == F.col("kept_hash")), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    # Staged, so that the rows' numbers hold.
+    rows = Scratch(docs.sparkSession, "documents").save(docs.select(
+        F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    key = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("row").alias("row"))
+    _, named = _components(rows.select(key.alias("doc_id"), "doc.text"), shingle_words, radius)
+    kept = bounded_broadcast(named.select(F.col("component_id.row").alias("row")).distinct())
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from coinmill.llm.batches import as_bytes, id_and_text, map_pieces, plain_words, read
 
-# Most labelled documents that the word scores are learned from, and most words kept.
+# Most labelled documents that the word scores are learned from.  They also bound the model:
+# it holds every word that these documents show to be clearly toxic.
 TRAINING_DOCUMENTS = 200_000
-MODEL_WORDS = 20_000
 # Total weight of the prior, in words.
 PRIOR_WORDS = 500.0
 # Least log-likelihood ratio statistic of a word's document counts to stand for itself.
@@ -63,8 +63,8 @@ def training_labels(labels: DataFrame, held_out: bool = False,
     """
     rest = F.crc32(F.col("doc_id").cast("string")) % 5
     usable = labels.where("toxic IS NOT NULL").where(rest == 0 if held_out else rest != 0)
-    share = min(1.0, most / max(1, usable.count()))
-    return (usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    least = min(1.0, most / max(1, usable.count())) * 2.0 ** 63
+    return (usable.where(F.abs(F.xxhash64("doc_id").cast("double")) <= least)
             .groupBy(F.col("doc_id").alias("label_id")).agg(F.max("toxic").alias("toxic")))
 
 
@@ -91,7 +91,7 @@ def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
 
 
-def learn_scores(counts: DataFrame, most: int = MODEL_WORDS) -> tuple[dict[bytes, float], float]:
+def learn_scores(counts: DataFrame) -> tuple[dict[bytes, float], float]:
     """Scores of clearly toxic words, and the score of any other word."""
     totals = counts.agg(*(F.sum(name) for name in counts.columns[1:])).first()
     toxic_words, clean_words, toxic_docs, clean_docs = (float(t or 0) for t in totals)
@@ -109,8 +109,7 @@ def learn_scores(counts: DataFrame, most: int = MODEL_WORDS) -> tuple[dict[bytes
                           (in_toxic / (toxic_words + PRIOR_WORDS)).alias("p_toxic"),
                           (in_clean / (clean_words + PRIOR_WORDS)).alias("p_clean"))
             .where((F.col("score") > 0) & (F.col("statistic") > CLEARLY))
-            .orderBy(F.desc("statistic"), "word").limit(most)
-            .collect())
+            .orderBy("word").collect())
     rest_toxic = 1 - sum(r["p_toxic"] for r in rows)
     rest_clean = 1 - sum(r["p_clean"] for r in rows)
     return {bytes(r["word"]): r["score"] for r in rows}, min(0.0, math.log(rest_toxic / rest_clean))
@@ -181,7 +180,11 @@ def toxic_passages(docs: DataFrame, scores: dict[bytes, float], other: float) ->
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn from the labelled documents that are not held out, and score all."""
+    """Learn from the labelled documents that are not held out, and score all.
+
+    Returns a row for every row of ``docs``, repeated ones included.  Null and empty texts
+    score 0; without toxic and clean labels, so does every text.
+    """
     scores, other = learn_scores(word_counts(docs, training_labels(labels)))
     return toxic_passages(docs, scores, other)
 

@@ -73,3 +73,46 @@ def test_poor_texts_go_and_good_ones_stay(spark):
         [i for i in range(2_000) if i % 5] + [1, 3_000, 3_001])
     assert q.judge(docs, labels.limit(0)).where("kept").count() == 2_003
     assert q.judge(docs.limit(0), labels).count() == 0
+
+
+def test_bound_for_billions_of_labels(spark):
+    # A normal distribution is exact enough here: 1.8354 standard deviations below the mean.
+    frame = spark.createDataFrame([(29_990_000, 3_000_000_000), (40_000_000, 3_000_000_000)],
+                                  "r long, g long")
+    low, high = (r[0] for r in frame.select(q.chance_of_fewer(F.col("r"), F.col("g"), 0.01)).collect())
+    assert low == pytest.approx(0.0332, abs=2e-3)
+    assert high == 1.0
+
+
+def test_rules_together_hold_the_limit(spark):
+    """Five independent rules, each within the limit, reject too many good documents at once."""
+    counts = {"n_symbols": 100, "n_dup_lines": 100, "n_repeat_words": 100, "n_capitals": 100,
+              "n_exclamations": 100}
+
+    def part(i, chance):
+        return F.when(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(1_000)) < chance, 45).otherwise(0)
+
+    good = F.col("id") % 5 > 0
+    labelled = spark.range(200_000).select(
+        good.cast("int").alias("quality"), F.lit("en").alias("stratum"),
+        *(F.lit(100).alias(c) for c in ("n_words", "n_lines", "word_chars")),
+        *(F.when(good, part(i, 4)).otherwise(part(i, 300 + 50 * i)).alias(c)
+          for i, c in enumerate(counts)))
+    cutoffs = {r["rule"]: r["cutoff"] for r in q.choose_cutoffs(labelled).collect()}
+    # The rules that find most poor documents are used, as many as 1 % leaves room for.
+    assert cutoffs == {"capitals": 0.4, "exclamations": 0.4}
+    assert q.choose_cutoffs(labelled.withColumn("quality", F.lit(1))).collect() == []
+
+
+def test_any_columns_and_types(spark):
+    rows = [(i, "plain words of a good text " * 20 if i % 2 else "short", i % 3, i, "x", "y")
+            for i in range(20)]
+    docs = spark.createDataFrame(
+        [(r[0], " ".join(f"{w}{n}" for n, w in enumerate(r[1].split())), *r[2:]) for r in rows],
+        "doc_id long, text string, lang int, doc long, poor_id string, stratum string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    kept = q.without_poor(docs, labels)
+    assert kept.schema == docs.schema
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(1, 20, 2))
+    assert q.without_poor(docs.drop("lang"), labels).count() == 10
+    assert q.without_poor(docs.limit(0), labels).count() == 0

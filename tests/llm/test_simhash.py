@@ -84,5 +84,12 @@ def test_one_of_each_keeps_every_text_without_an_id_of_its_own(spark):
     assert len(kept) == 6
 
 
+def test_one_of_each_with_any_columns(spark):
+    docs = spark.createDataFrame([(1, "a b c d", 1, 2, 3), (2, "a b c d", 4, 5, 6)],
+                                 "doc_id long, text string, kept_id int, row int, doc int")
+    assert [tuple(r) for r in simhash.one_of_each(docs).collect()] == [(1, "a b c d", 1, 2, 3)]
+    assert simhash.one_of_each(docs.limit(0)).count() == 0
+
+
 def test_empty_table(docs_of):
     assert simhash.near_duplicates(docs_of([])).count() == 0

@@ -64,3 +64,12 @@ def test_words_with_the_same_start_are_told_apart(spark, docs_of):
     assert {w.decode() for w in scores} == {"grumbot", "грумбот", "坏蛋", "蛋吗"}
     assert toxicity.scored_words("«ГРУМБОТ», you, 坏！".encode()) == [
         w.encode() for w in ("грумбот", "you", "坏")]
+
+
+def test_every_clearly_toxic_word_counts(spark, docs_of):
+    words = [f"bad{i}" for i in range(25_000)]
+    calm = " ".join(f"calm{i}" for i in range(25_000))
+    docs = docs_of([" ".join(words)] * 12 + [calm] * 60)
+    labels = spark.createDataFrame([(i, int(i < 12)) for i in range(72)], "label_id long, toxic int")
+    scores, _ = toxicity.learn_scores(toxicity.word_counts(docs, labels))
+    assert scores.keys() == {w.encode() for w in words}
