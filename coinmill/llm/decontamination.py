@@ -12,15 +12,20 @@ item's own length:
   copy is always found.
 * Every candidate is then confirmed by its exact edit distance.
 
-Windows that hold too few of an item's word pairs to be within the limit are left
-out before hashing; this never loses a match.
+An edit breaks at most two of an item's word pairs.  So a text with the item holds at least
+one of its rarest pairs, of which one more is filed than the allowed edits can break, and
+enough of its pairs within one window.  Only windows that do are hashed.  This never loses a
+match, and keeps the time of a document nearly the same however many items there are.
+
+Short items are hard to tell from ordinary text.  Below ``EDITED_WORDS`` words an item must
+stand unchanged, and below ``LEAST_WORDS`` it must be the whole text.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass, field
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +34,18 @@ from pyspark.sql import DataFrame, SparkSession
 from coinmill.llm.batches import as_bytes, id_and_text, map_pieces, plain_words, read
 
 MAX_SHARE = 0.2
+EDITED_WORDS = 12
+LEAST_WORDS = 8
 REPETITIONS = 12
 PLACES = 2
 # Benchmark items that one pass over the documents looks for; more take more passes.
 ITEMS_AT_ONCE = 20_000
-_SLOTS = 1 << 20
 _WORDS_AT_ONCE = 1 << 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def edits_allowed(n_words: int, max_share: float = MAX_SHARE) -> int:
-    return int(n_words * max_share)
+    return int(n_words * max_share) if n_words >= EDITED_WORDS else 0
 
 
 def closest(item: list[int], words: list[int]) -> tuple[int, int]:
@@ -64,9 +70,14 @@ def closest(item: list[int], words: list[int]) -> tuple[int, int]:
     return best
 
 
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """Each two neighbouring word numbers as one number."""
+    return (words[:-1] << 32) | words[1:]
+
+
 @dataclass
 class ItemIndex:
-    """Hashes of benchmark items, for finding them in sequences of word numbers."""
+    """Word pairs and hashes of benchmark items, for finding them in word sequences."""
 
     items: list[tuple[int, list[bytes]]]
     max_share: float = MAX_SHARE
@@ -75,31 +86,42 @@ class ItemIndex:
     randomness: dict[int, tuple] = field(default_factory=dict)
 
     def __post_init__(self):
+        self.whole = defaultdict(list)
+        for i, words in self.items:
+            if len(words) < LEAST_WORDS:
+                self.whole[tuple(words)].append(i)
+        self.items = [item for item in self.items if len(item[1]) >= LEAST_WORDS]
         self.ids = [i for i, _ in self.items]
-        self.words = [[self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
-                      for _, words in self.items]
+        self.words = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1)
+                                for w in words], np.int64) for _, words in self.items]
+        self.limits = [edits_allowed(len(w), self.max_share) for w in self.words]
         by_length = defaultdict(list)
         for number, words in enumerate(self.words):
             by_length[len(words)].append(number)
-        # Up to 64 lengths share one table: a bit for each length that has the word pair.
-        lengths = sorted(by_length)
-        self.groups = []
-        for at in range(0, len(lengths), 64):
-            some = lengths[at:at + 64]
-            table = np.zeros(_SLOTS, np.uint64)
-            for bit, length in enumerate(some):
-                for number in by_length[length]:
-                    table[self._slots(np.array(self.words[number]))] |= np.uint64(1 << bit)
-            needed = np.array([length - 1 - 2 * edits_allowed(length, self.max_share)
-                               for length in some])
-            self.groups.append((table, some, needed))
-        self.hashes = {length: self._hashed(numbers, length)
-                       for length, numbers in by_length.items()}
-
-    @staticmethod
-    def _slots(words: np.ndarray) -> np.ndarray:
-        pair = words[:-1].astype(np.uint64) * np.uint64(1_000_003) + words[1:].astype(np.uint64)
-        return (pair * _SPREAD) >> np.uint64(44)
+        self.hashes = np.zeros((len(self.words), self.repetitions), np.uint64)
+        for length, numbers in by_length.items():
+            at_once = max(1, _WORDS_AT_ONCE // (2 * length * self.repetitions))
+            for at in range(0, len(numbers), at_once):
+                some = numbers[at:at + at_once]
+                self.hashes[some] = self._walk(np.array([self.words[i] for i in some]))
+        self._file_rarest()
+
+    def _file_rarest(self) -> None:
+        """Pairs of each item, and postings of its rarest ones, sorted by pair."""
+        counted = [np.unique(_pairs(words), return_counts=True) for words in self.words]
+        self.pairs = [pairs for pairs, _ in counted]
+        known, held_by = np.unique(np.concatenate([*self.pairs, np.zeros(0, np.int64)]),
+                                   return_counts=True)
+        filed, owners = [], []
+        for number, (pairs, times) in enumerate(counted):
+            rarest = np.argsort(held_by[np.searchsorted(known, pairs)], kind="stable")
+            # Enough that the allowed edits cannot break them all.
+            enough = np.searchsorted(np.cumsum(times[rarest]), 2 * self.limits[number] + 1) + 1
+            filed.append(pairs[rarest[:enough]])
+            owners.append(np.full(len(filed[-1]), number))
+        filed, owners = (np.concatenate([*x, np.zeros(0, np.int64)]) for x in (filed, owners))
+        order = np.argsort(filed, kind="stable")
+        self.filed, self.owners = filed[order], owners[order]
 
     def _walk(self, windows: np.ndarray) -> np.ndarray:
         """A hash of each window (row) for each repetition (column)."""
@@ -129,59 +151,54 @@ class ItemIndex:
             self.randomness[length] = read_at, mixers * np.uint64(2) + np.uint64(1)
         return self.randomness[length]
 
-    def _hashed(self, numbers: list[int], length: int) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate([self._walk(np.array([self.words[i]])) for i in numbers])
-        owners = np.repeat(np.array(numbers), self.repetitions)
-        order = np.argsort(keys.ravel(), kind="stable")
-        return keys.ravel()[order], owners[order]
-
     def _candidates(self, words: np.ndarray) -> dict[int, list[int]]:
         """Window starts at which each item collides with the document, below 0 ahead of it."""
-        found: dict[int, list[int]] = defaultdict(list)
-        slots = self._slots(words)
-        # Word pairs of an item that are left after as many edits as allowed.
-        for table, lengths, needed in self.groups:
-            marks = table[slots]
-            known = marks[marks != 0].astype("<u8").view(np.uint8)
-            totals = np.unpackbits(known, bitorder="little").reshape(-1, 64).sum(axis=0)
-            for bit in np.flatnonzero(totals[:len(lengths)] >= needed):
-                length, pairs_needed = lengths[bit], needed[bit]
-                hits = (marks >> np.uint64(bit)) & np.uint64(1)
-                # Windows may reach beyond the text, where an item's first or last words are
-                # cut off there.
-                ahead = edits_allowed(length, self.max_share)
-                sums = np.cumsum(np.pad(hits.astype(np.int64), (ahead + 1, length - 1)))
-                held = sums[length - 1:] - sums[:len(sums) - length + 1]
-                starts = np.flatnonzero(held >= pairs_needed) - ahead
-                if len(starts):
-                    self._collide(words, starts, length, found)
+        found = {}
+        at = _pairs(words)
+        held = np.unique(at)
+        first, last = (np.searchsorted(self.filed, held, side) for side in ("left", "right"))
+        hit = np.flatnonzero(last > first)
+        owners = chain.from_iterable(self.owners[first[i]:last[i]].tolist() for i in hit)
+        for number in sorted(set(owners)):
+            pairs, limit, length = self.pairs[number], self.limits[number], len(self.words[number])
+            place = np.minimum(np.searchsorted(held, pairs), len(held) - 1)
+            if np.count_nonzero(held[place] == pairs) < len(pairs) - 2 * limit:
+                continue
+            # Windows may reach beyond the text, where an item's first or last words are cut
+            # off there.
+            hits = np.pad(np.isin(at, pairs).astype(np.int64), (limit + 1, length - 1))
+            sums = np.cumsum(hits)
+            within = sums[length - 1:] - sums[:len(sums) - length + 1]
+            starts = np.flatnonzero(within >= length - 1 - 2 * limit) - limit
+            if len(collided := self._collide(words, starts, number)):
+                found[number] = collided
         return found
 
-    def _collide(self, words, starts, length, found) -> None:
-        keys, owners = self.hashes[length]
-        ahead = edits_allowed(length, self.max_share)
-        padded = np.pad(words, (ahead, length), constant_values=-1)
+    def _collide(self, words: np.ndarray, starts: np.ndarray, number: int) -> list[int]:
+        """The starts of windows that share a hash with the item."""
+        length, limit = len(self.words[number]), self.limits[number]
+        padded = np.pad(words, (limit, length), constant_values=-1)
         at_once = max(1, _WORDS_AT_ONCE // (2 * length * self.repetitions))
+        found = []
         for at in range(0, len(starts), at_once):
             some = starts[at:at + at_once]
-            hashed = self._walk(padded[some[:, None] + ahead + np.arange(length)])
-            first = np.searchsorted(keys, hashed, "left")
-            last = np.searchsorted(keys, hashed, "right")
-            for row, column in zip(*np.nonzero(last > first)):
-                for owner in set(owners[first[row, column]:last[row, column]].tolist()):
-                    found[owner].append(int(some[row]))
+            hashed = self._walk(padded[some[:, None] + limit + np.arange(length)])
+            found += some[(hashed == self.hashes[number]).any(axis=1)].tolist()
+        return found
 
     def matches(self, text_words: list[bytes]) -> list[tuple[int, int, int]]:
         """``(item, end word, edits)`` of each item that occurs, at its closest place."""
+        if len(text_words) < LEAST_WORDS:
+            own = self.whole.get(tuple(text_words), []) if text_words else []
+            results = [(i, len(text_words), 0) for i in own]
+        else:
+            results = []
+        if len(text_words) < 2 or not self.ids:
+            return results
         get = self.vocabulary.get
         words = np.fromiter(map(get, text_words, repeat(0)), np.int64, len(text_words))
-        if not len(words):
-            return []
-        results = []
         for number, starts in self._candidates(words).items():
-            item = self.words[number]
-            limit = edits_allowed(len(item), self.max_share)
-            starts = sorted(set(starts))
+            item, limit = self.words[number].tolist(), self.limits[number]
             # Starts within one item's length of each other belong to one place.
             breaks = [i for i in range(1, len(starts)) if starts[i] - starts[i - 1] > len(item)]
             places = []
@@ -226,9 +243,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, max_share: float =
     schema = f"doc_id {doc_kind}, item_id {item_kind}, end_word long, edits int"
 
     def pass_over(block: list) -> DataFrame:
-        def make():
-            index = ItemIndex(block, max_share, repetitions)
+        # Built once and sent to the tasks.
+        index = ItemIndex(block, max_share, repetitions)
 
+        def make():
             def work(piece: pa.RecordBatch) -> dict:
                 rows, found = [], []
                 for i, text in enumerate(as_bytes(piece.column("text"))):
@@ -249,14 +267,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, max_share: float =
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, max_share: float = MAX_SHARE,
                          items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
-    """The rows in whose text no benchmark item occurs, with all their columns."""
+    """The rows in whose text no benchmark item occurs, with all their columns.
+
+    Rows with a null or empty text stay, as do repeated rows.
+    """
     names, schema = docs.columns, docs.schema
     text_at = names.index("text")
 
     def pass_over(rows: DataFrame, block: list) -> DataFrame:
-        def make():
-            index = ItemIndex(block, max_share)
+        index = ItemIndex(block, max_share)
 
+        def make():
             def work(piece: pa.RecordBatch) -> dict:
                 clean = pa.array([not t or not index.matches(plain_words(t))
                                   for t in as_bytes(piece.column(text_at))], pa.bool_())

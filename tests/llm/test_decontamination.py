@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from itertools import accumulate
 
 from coinmill.llm import decontamination as d
 
@@ -65,6 +67,61 @@ def test_items_cut_off_at_the_ends_of_a_text_are_found():
     assert min(found.values()) >= 0.99 * len(items)
 
 
+def test_results_equal_a_search_of_every_stretch():
+    """Items whose words are few and common, in texts made of the same words."""
+    rng = random.Random(9)
+    items = [[f"w{rng.randrange(30)}" for _ in range(rng.randrange(1, 30))] for _ in range(60)]
+    index = d.ItemIndex([(i, [w.encode() for w in words]) for i, words in enumerate(items)])
+    expected, found = set(), set()
+    for number in range(150):
+        item = items[number % 60]
+        copied = _edited(rng, item, min(rng.randrange(5), len(item) - 1))
+        text = [f"w{rng.randrange(30)}" for _ in range(40)] + copied + ["w1"] * rng.randrange(20)
+        if number % 10 == 0:
+            text = items[number % 60]
+        for i, item in enumerate(items):
+            limit = d.edits_allowed(len(item))
+            if (item == text if len(item) < d.LEAST_WORDS else _plain_closest(item, text) <= limit):
+                expected.add((number, i))
+        found |= {(number, m[0]) for m in index.matches([w.encode() for w in text])}
+    assert found <= expected
+    assert len(expected) > 80 and len(found) >= 0.97 * len(expected)
+
+
+def test_short_items():
+    items = ["what is the capital of france", "yes", "one two three four five six seven eight nine"]
+    index = d.ItemIndex([(i, t.encode().split()) for i, t in enumerate(items)])
+
+    def found(text):
+        return [m[0] for m in index.matches(text.encode().split())]
+
+    assert found("well what is the capital of spain and what is the capital of france") == []
+    assert found(items[0]) == [0] and found("yes") == [1] and found("oh yes") == []
+    assert found(f"zero {items[2]} ten") == [2]
+    assert found(f"zero {items[2].replace('five', '5')} ten") == []
+
+
+def test_time_hardly_grows_with_the_benchmark():
+    """Words as frequent as in a language: the n-th has an n-th of the first one's share."""
+    rng = random.Random(10)
+    words = [f"w{n}".encode() for n in range(1, 20_001)]
+    shares = list(accumulate(1 / n for n in range(1, 20_001)))
+
+    def texts(n, length):
+        return [rng.choices(words, cum_weights=shares, k=length) for _ in range(n)]
+
+    def seconds(index):
+        began = time.perf_counter()
+        for text in documents:
+            index.matches(text)
+        return time.perf_counter() - began
+
+    documents, items = texts(100, 400), texts(10_000, 40)
+    few, many = (d.ItemIndex(list(enumerate(items[:n]))) for n in (200, 10_000))
+    # The benchmark is fifty times as large.
+    assert seconds(many) < 10 * seconds(few) + 0.5
+
+
 def test_documents(spark, docs_of):
     rng = random.Random(8)
     items = [" ".join(w) for w in _items(rng, 5)]
