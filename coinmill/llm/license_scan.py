@@ -35,16 +35,16 @@ NAMES = (
 )
 
 
-def _gnu_notices(version: int) -> tuple[Template, ...]:
-    """The GNU General Public License's own notice, with the version after or before its name."""
+def _gnu_notices(label: str, name: str, version: str) -> tuple[Template, ...]:
+    """A GNU license's own notice, with the version after or before its name."""
     later = "<<optional>>or <<optional>>at your option<<end>> any later version<<end>>"
     terms = "under the <<optional>>terms <<optional>>and conditions<<end>> of<<end>>"
     publisher = "<<optional>>as published by the Free Software Foundation<<end>>"
-    return (Template(f"gpl-{version}.0", f"""{terms} <<optional>>the<<end>> GNU General Public License
-                {publisher} <<optional>>either<<end>> version {version} <<optional>>0<<end>>
+    return (Template(label, f"""{terms} <<optional>>the<<end>> GNU {name} Public License
+                {publisher} <<optional>>either<<end>> version {version}
                 <<optional>>of the License<<end>> {later}"""),
-            Template(f"gpl-{version}.0", f"""{terms} version {version} <<optional>>0<<end>> of the
-                GNU General Public License {publisher} {later}"""))
+            Template(label, f"""{terms} version {version} of the GNU {name} Public License
+                {publisher} {later}"""))
 
 
 def _creative_commons_notices(label: str, short: str, *full: str) -> tuple[Template, ...]:
@@ -59,8 +59,15 @@ NOTICES = (
     Template("apache-2.0", """Licensed under the Apache License, Version 2.0
         <<optional>>(the "License"); you may not use this file except in compliance with
         the License<<end>>"""),
-    *_gnu_notices(3),
-    *_gnu_notices(2),
+    *_gnu_notices("gpl-3.0", "General", "3 <<optional>>0<<end>>"),
+    *_gnu_notices("gpl-2.0", "General", "2 <<optional>>0<<end>>"),
+    *_gnu_notices("lgpl-3.0", "Lesser General", "3 <<optional>>0<<end>>"),
+    *_gnu_notices("lgpl-2.1", "Lesser General", "2.1"),
+    *_gnu_notices("agpl-3.0", "Affero General", "3 <<optional>>0<<end>>"),
+    Template("mpl-2.0", """subject to the terms of the Mozilla Public License <<optional>>v<<end>>
+        <<optional>>version<<end>> 2.0"""),
+    Template("cc0-1.0", "CC0 1.0 <<optional>>Universal<<end>>"),
+    Template("cc0-1.0", "Creative Commons Zero <<optional>>v1.0<<end>> <<optional>>Universal<<end>>"),
     *_creative_commons_notices("cc-by-4.0", "BY", ""),
     *_creative_commons_notices("cc-by-nc-4.0", "BY-NC", "NonCommercial", "Non-Commercial"),
     *_creative_commons_notices("cc-by-sa-4.0", "BY-SA", "ShareAlike", "Share-Alike"),
@@ -69,14 +76,66 @@ NOTICES = (
                                "Non-Commercial-Share-Alike"),
     *_creative_commons_notices("cc-by-nc-nd-4.0", "BY-NC-ND", "NonCommercial-NoDerivatives",
                                "NonCommercial-NoDerivs"),
-    Template("mit", """Permission is hereby granted, free of charge, to any person obtaining a
-        copy of <<any 8>> and associated documentation files <<any 4>> to deal in <<any 4>>
-        without restriction"""),
-    Template("bsd", """Redistribution and use in source and binary forms, with or without
-        modification, are permitted provided that the following conditions are met"""),
     Template("all-rights-reserved", "<<optional>>Copyright <<any 6>><<end>> All rights reserved"),
 )
-TEMPLATES = NAMES + NOTICES
+
+
+def _bsd_license(label: str, *more_conditions: str) -> Template:
+    conditions = "".join(f" <<optional>><<any 1>><<end>> {c}" for c in (
+        """Redistributions of source code must retain the <<optional>>above<<end>> copyright notice,
+        this list of conditions and the following disclaimer.""",
+        """Redistributions in binary form must reproduce the <<optional>>above<<end>> copyright
+        notice, this list of conditions and the following disclaimer in the documentation and/or
+        other materials provided with the distribution.""", *more_conditions))
+    return Template(label, f"""Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met: {conditions}
+        THIS SOFTWARE IS PROVIDED BY <<any 12>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+        INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+        PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<any 12>> BE LIABLE FOR ANY DIRECT,
+        INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+        LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+        BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+        STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE
+        USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE""")
+
+
+_NO_ENDORSEMENT = """Neither the name of <<any 12>> nor the names of <<any 3>> contributors may be used
+        to endorse or promote products derived from this software without specific prior written
+        permission."""
+_ADVERTISING = """All advertising materials mentioning features or use of this software must display
+        the following acknowledgement: This product includes software developed by <<any 20>>"""
+
+# Whole licenses that are short enough to be copied into files.  Names of holders and of the
+# licensed work can be replaced; a license with any other change is another license.
+LICENSES = (
+    Template("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this <<any 4>> and associated documentation <<optional>>files<<end>> (the <<any 3>>), to
+        deal in the <<any 3>> without restriction, including without limitation the rights to use,
+        copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the <<any 3>>,
+        and to permit persons to whom the <<any 3>> is furnished to do so, subject to the following
+        conditions: The above copyright notice and this permission notice <<optional>>(including the
+        next paragraph)<<end>> shall be included in all copies or substantial portions of the
+        <<any 3>>. THE <<any 3>> IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+        IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+        PARTICULAR PURPOSE AND <<optional>>NON<<end>> <<optional>>INFRINGEMENT<<end>>
+        <<optional>>NONINFRINGEMENT<<end>>. IN NO EVENT SHALL <<any 12>> BE LIABLE FOR ANY CLAIM,
+        DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+        FROM, OUT OF OR IN CONNECTION WITH THE <<any 3>> OR THE USE OR OTHER DEALINGS IN THE
+        <<optional>><<any 2>><<end>> SOFTWARE"""),
+    Template("isc", """Permission to use, copy, modify, and<<optional>>/or<<end>> distribute this
+        software for any purpose with or without fee is hereby granted, provided that the above
+        copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED
+        "AS IS" AND <<any 12>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+        IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<any 12>> BE LIABLE FOR
+        ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING
+        FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER
+        TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+        SOFTWARE"""),
+    _bsd_license("bsd-2-clause"),
+    _bsd_license("bsd-3-clause", _NO_ENDORSEMENT),
+    _bsd_license("bsd-4-clause", _ADVERTISING, _NO_ENDORSEMENT),
+)
+TEMPLATES = NAMES + NOTICES + LICENSES
 
 
 class WordAutomaton:

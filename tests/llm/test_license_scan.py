@@ -38,7 +38,8 @@ def test_names_match_a_plain_search(docs_of):
     assert got[2]["labels"] == "cc-by,cc-by-nc-4.0,mit"
     assert got[3]["labels"] == "cc-by,cc-by-4.0"
     assert got[8]["labels"] == "all-rights-reserved" and got[9]["labels"] == ""
-    assert got[10]["labels"] == "mit" and got[10]["n_base"] == 0 and got[0]["score"] == 0.5
+    # The opening of a license is not the license.
+    assert got[10]["labels"] == "" and got[0]["score"] == 0.5
 
 
 def test_published_notices(docs_of):
@@ -58,8 +59,12 @@ def test_published_notices(docs_of):
         work.format("Attribution-NonCommercial-NoDerivatives"): "cc-by-nc-nd-4.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
         "file except in compliance with the License.": "apache,apache-2.0",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met:": "bsd",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation; either version 2.1 of the License, or (at your option) any later version": "lgpl-2.1",
+        "under the terms of the GNU Affero General Public License as published by the Free Software "
+        "Foundation, version 3.": "agpl-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        "To the extent possible under law, this is CC0 1.0 Universal": "cc0-1.0",
     }
     report = scan.licenses_report(scan.find_licenses(docs_of(list(notices)))).orderBy("doc_id")
     rows = report.collect()
@@ -67,6 +72,75 @@ def test_published_notices(docs_of):
     assert {r["score"] for r in rows} == {1.0}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
+OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER
+TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR
+ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS
+OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN
+IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+THIRD = """3. Neither the name of the copyright holder nor the names of its contributors may
+   be used to endorse or promote products derived from this software without specific
+   prior written permission.
+"""
+
+
+def test_whole_licenses_and_changed_ones(docs_of):
+    texts = {
+        MIT: "mit", MIT.replace("THE\nAUTHORS OR COPYRIGHT HOLDERS", "SOME COMPANY"): "mit",
+        MIT.replace("notice shall", "notice (including the next paragraph) shall"): "mit",
+        ISC: "isc", ISC.replace("and/or", "and"): "isc", BSD.format(""): "bsd-2-clause",
+        BSD.format(THIRD).replace("1. ", "* ").replace("2. ", "* "): "bsd-3-clause",
+        BSD.format(THIRD.replace("the copyright holder", "Some University")): "bsd-3-clause",
+        # One mandatory word is another, is missing, or was added.
+        MIT.replace("without restriction", "without restriction except that selling is forbidden"): "",
+        MIT.replace("sublicense", "rent"): "", ISC.replace("with or without fee", "without fee"): "",
+        BSD.format(THIRD.replace("Neither", "Either")): "", BSD.format("").replace("must retain", "retain"): "",
+    }
+    report = scan.licenses_report(scan.find_licenses(docs_of([f"Some file. {t} More." for t in texts])))
+    assert [r["labels"] for r in report.orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_optional_and_free_wording():
     automaton = scan.WordAutomaton(scan.Template(
         "x", "one <<optional>>two <<optional>>three<<end>><<end>> <<any 2>> four"))
