@@ -143,8 +143,12 @@ class PieceModel:
         return raw.decode("utf-8", "replace").removeprefix(" ")
 
 
-def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id, tokens`` for every row.  Null and empty texts have no tokens."""
+def encode_texts(docs: DataFrame, model: bytes, decode: bool = False) -> DataFrame:
+    """``doc_id, tokens`` for every row.  Null and empty texts have no tokens.
+
+    With ``decode`` the column ``decoded`` has the text that the tokens stand for, from the
+    same pass: each worker then holds one model, and tokens are not sent to another.
+    """
 
     def make():
         pieces = PieceModel(model)
@@ -153,13 +157,15 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
             ids = pieces.encode(piece.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             values = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
-            return {"doc_id": piece.column("doc_id"),
-                    "tokens": pa.ListArray.from_arrays(pa.array(ends), values)}
+            columns = {"doc_id": piece.column("doc_id"),
+                       "tokens": pa.ListArray.from_arrays(pa.array(ends), values)}
+            return columns | ({"decoded": list(map(pieces.decode, ids))} if decode else {})
         return work
 
     docs = id_and_text(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_pieces(docs, f"doc_id {kind}, tokens array<int>", make)
+    return map_pieces(docs, f"doc_id {kind}, tokens array<int>"
+                            + ", decoded string" * decode, make)
 
 
 def decode_tokens(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -195,7 +201,7 @@ def tokenized(docs: DataFrame, model: bytes) -> DataFrame:
     Length and ``xxhash64`` of the decoded text let a reader check the round trip
     against the original without moving texts again.
     """
-    return decode_tokens(encode_texts(docs, model), model).select(
+    return encode_texts(docs, model, decode=True).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens",
         F.length("decoded").cast("long").alias("decoded_chars"),
         F.xxhash64("decoded").alias("decoded_hash"))
