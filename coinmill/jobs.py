@@ -86,6 +86,12 @@ def order_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.order_by_recency(_star(spark, data_dir))
 
 
+def overview_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each asset's row in the overview, rebuilt from bronze."""
+    return reports.overview_history(
+        cleaning.with_identity(cleaning.clean_snapshots(_raw(spark, data_dir))))
+
+
 def upsert_overview(spark: SparkSession, data_dir: str, run_time: str | None = None) -> DataFrame:
     run_time = run_time or default_run_time(spark, data_dir, "fact_market")
     return reports.upsert_overview(read_table(spark, data_dir, "overview_prior"),
@@ -243,6 +249,10 @@ def daily_asof_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.daily_asof_prices(_raw(spark, data_dir))
 
 
+def market_index_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeseries.market_index_daily(_raw(spark, data_dir))
+
+
 def price_spike_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.price_spike_outliers(_raw(spark, data_dir))
 
@@ -385,6 +395,18 @@ def land_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.land_feed(wh, read_table(spark, data_dir, "feed_pages"))
 
 
+def fill_gaps_from_feed(spark: SparkSession, data_dir: str,
+                        run_time: str | None = None) -> DataFrame:
+    """The star built from the first source, its gaps filled with quotes of the second;
+    the quotes that were used."""
+    run_time = run_time or default_run_time(spark, data_dir)
+    wh = Warehouse(spark, fresh_folder(spark, "fill-gaps"), bronze_dir=data_dir)
+    quotes = landing.land_feed(wh, read_table(spark, data_dir, "feed_pages"))
+    bronze = _raw(spark, data_dir)
+    plan_runs.rebuild(wh, bronze, run_time)
+    return plan_runs.fill_gaps(wh, bronze, quotes, run_time)
+
+
 def salvage_rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good quotes of pages that landing rejected for single bad ones; the new rows."""
     wh = _warehouse(spark, None, "salvage")

@@ -1,5 +1,5 @@
-"""Checks across layers and sources: what became of each bronze row, and how the second
-source's prices compare with the first's."""
+"""Checks across layers and sources: what became of each bronze row, how the second source's
+prices compare with the first's, and which of its quotes fill holes in the first."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coinmill.functions.measures import CHECKED_MEASURES, all_positive
 from coinmill.functions.time import hour_bucket, seconds_between
-from coinmill.operators.cleaning import cast_measures
+from coinmill.operators.cleaning import cast_measures, with_identity
 from coinmill.operators.timeseries import dated_snapshots
 
 
@@ -60,10 +60,7 @@ def bronze_fact_reconciliation(bronze: DataFrame, fact: DataFrame) -> DataFrame:
 def source_price_comparison(quotes: DataFrame, bronze: DataFrame) -> DataFrame:
     """Each quote of another source beside the asset's latest snapshot at or before it.
 
-    ``quotes`` has page_id, position, coin_id, last_updated and current_price.  Both
-    sides are walked per asset and hour, so a hot asset is spread over its hours; a quote
-    without an earlier snapshot in its hour takes the last one of an earlier hour, from
-    a summary with one row per asset and hour.
+    ``quotes`` has page_id, position, coin_id, last_updated and current_price.
     """
     snaps = dated_snapshots(bronze).select(
         "coin_id", "last_updated", F.col("id").alias("tie"),
@@ -73,6 +70,42 @@ def source_price_comparison(quotes: DataFrame, bronze: DataFrame) -> DataFrame:
         & (F.col("current_price") > 0)
     ).select("coin_id", "last_updated", F.struct(
         "page_id", "position", F.col("current_price").cast("double").alias("price")).alias("offer"))
+    return _with_latest_earlier(offers, snaps).select(
+        "offer.page_id", "offer.position", "coin_id", "last_updated",
+        F.col("offer.price").alias("feed_price"), F.col("match.id").alias("snapshot_id"),
+        F.col("match.price").alias("snapshot_price"),
+        seconds_between(F.col("match.last_updated"), F.col("last_updated")).alias("age_seconds"),
+        (F.col("offer.price") / F.col("match.price")).alias("ratio"))
+
+
+def gap_quotes(cleaned: DataFrame, gaps: DataFrame, factor: float = 10.0) -> DataFrame:
+    """The quotes of another source that lie inside a gap of the same asset.
+
+    ``cleaned`` are that source's cleaned snapshots, ``gaps`` comes from ``priced_gaps``.
+    ``wrong`` tells whether the price is more than ``factor`` times off the prices on both
+    sides of the gap.
+    """
+    opened = gaps.select("coin_id", F.col("gap_start").alias("last_updated"),
+                         F.lit(0).cast("long").alias("tie"),
+                         F.struct("gap_start", "gap_end", "price_before", "price_after").alias("snap"))
+    offers = with_identity(cleaned).where(F.col("last_updated").isNotNull()).select(
+        "coin_id", "last_updated", F.struct(*cleaned.columns).alias("offer"))
+    # Gaps of an asset do not overlap, so only the last one opened can hold a quote.
+    inside = _with_latest_earlier(offers, opened).where(
+        (F.col("last_updated") > F.col("match.gap_start")) & (F.col("last_updated") < F.col("match.gap_end")))
+    price, sides = F.col("offer.current_price"), ("match.price_before", "match.price_after")
+    return inside.select("offer.*", "match.gap_start", "match.gap_end", (
+        (price < F.least(*sides) / factor) | (price > F.greatest(*sides) * factor)).alias("wrong"))
+
+
+def _with_latest_earlier(offers: DataFrame, snaps: DataFrame) -> DataFrame:
+    """``coin_id, last_updated, offer`` with the asset's latest ``snap`` at or before it as
+    ``match``; of equally late ones that with the highest ``tie``.
+
+    Both sides are walked per asset and hour, so a hot asset is spread over its hours; an
+    offer without an earlier snap in its hour takes the last one of an earlier hour, from
+    a summary with one row per asset and hour.
+    """
     both = snaps.unionByName(offers, allowMissingColumns=True).withColumn(
         "hour", hour_bucket(F.col("last_updated")))
 
@@ -88,11 +121,6 @@ def source_price_comparison(quotes: DataFrame, bronze: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1)
     carried = hours.select("coin_id", "hour", F.last("newest", ignorenulls=True).over(
         earlier).alias("carried"))
-    matched = nearby.join(carried, ["coin_id", "hour"]).withColumn(
-        "match", F.coalesce("same_hour", "carried")).where(F.col("match").isNotNull())
-    return matched.select(
-        "offer.page_id", "offer.position", "coin_id", "last_updated",
-        F.col("offer.price").alias("feed_price"), F.col("match.id").alias("snapshot_id"),
-        F.col("match.price").alias("snapshot_price"),
-        seconds_between(F.col("match.last_updated"), F.col("last_updated")).alias("age_seconds"),
-        (F.col("offer.price") / F.col("match.price")).alias("ratio"))
+    return nearby.join(carried, ["coin_id", "hour"]).select(
+        "coin_id", "last_updated", "offer", F.coalesce("same_hour", "carried").alias("match")).where(
+        F.col("match").isNotNull())

@@ -7,10 +7,12 @@ the shuffle, whatever its share of the facts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from coinmill.functions.time import hour_bucket
 from coinmill.operators.distribution import rank_within_groups
+from coinmill.staging import Scratch
 
 OVERVIEW_VALUES = [
     "symbol", "name_", "current_prices", "market_cap", "market_cap_rank", "total_volume",
@@ -53,6 +55,43 @@ def market_overview(star: DataFrame) -> DataFrame:
     return latest.select("coin_id", *[F.col(f"r.{c}").alias(c) for c in OVERVIEW_VALUES])
 
 
+def overview_history(cleaned: DataFrame) -> DataFrame:
+    """Every row that the overview has shown of each asset, and from when to when.
+
+    ``cleaned`` holds named snapshots, one for an asset and batch.  Batches count in order
+    of landing.  A snapshot is shown from its landing on if it is newer than all that landed
+    before; a stale one never is.  Assets are walked hour by hour: what earlier hours hold
+    comes from a summary with one row per asset and hour.
+    """
+    hour = hour_bucket(F.col("ingestion_time"))
+    rows = Scratch(cleaned.sparkSession, "history").save(cleaned.select(
+        "coin_id", "ingestion_time", hour.alias("hour"), recency_key().alias("recency"), "id",
+        F.col("current_price").alias("current_prices"), "market_cap", "market_cap_rank",
+        "total_volume", "price_change_percentage_24h", "last_updated"))
+    in_hour = Window.partitionBy("coin_id", "hour").orderBy("ingestion_time")
+    hours = Window.partitionBy("coin_id").orderBy("hour")
+    newest = rows.groupBy("coin_id", "hour").agg(F.max("recency").alias("newest")).select(
+        "coin_id", "hour", F.max("newest").over(_before(hours)).alias("earlier"))
+    beaten = F.greatest(F.max("recency").over(_before(in_hour)), "earlier")
+    shown = rows.join(newest, ["coin_id", "hour"]).withColumn("beaten", beaten).where(
+        F.col("beaten").isNull() | (F.col("recency") > F.col("beaten"))).drop("earlier", "beaten")
+
+    summary = shown.groupBy("coin_id", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ingestion_time").alias("first")).select(
+        "coin_id", "hour", F.coalesce(F.sum("n").over(_before(hours)), F.lit(0)).alias("versions"),
+        F.lead("first").over(hours).alias("next_hour"))
+    return shown.join(summary, ["coin_id", "hour"]).select(
+        "coin_id", (F.col("versions") + F.row_number().over(in_hour)).cast("int").alias("version"),
+        F.col("id").alias("source_id"), "current_prices", "market_cap", "market_cap_rank",
+        "total_volume", "price_change_percentage_24h", "last_updated",
+        F.col("ingestion_time").alias("valid_from"),
+        F.coalesce(F.lead("ingestion_time").over(in_hour), "next_hour").alias("valid_to"))
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def order_by_recency(star: DataFrame) -> DataFrame:
     """Every fact's 1-based position in its asset's newest-first order."""
     ranked = rank_within_groups(

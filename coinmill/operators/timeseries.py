@@ -101,14 +101,22 @@ def rank_changes(bronze: DataFrame) -> DataFrame:
 
 def coverage_gaps(bronze: DataFrame, max_gap_hours: float = 6.0) -> DataFrame:
     """Consecutive snapshots of an asset more than ``max_gap_hours`` apart."""
-    snaps = dated_snapshots(bronze).select("id", "coin_id", "last_updated")
-    linked = previous_row(snaps, "coin_id", EVENT_ORDER, [], hour_bucket(F.col("last_updated")))
+    return priced_gaps(bronze, max_gap_hours).drop("price_before", "price_after")
+
+
+def priced_gaps(bronze: DataFrame, max_gap_hours: float = 6.0) -> DataFrame:
+    """The rows of ``coverage_gaps`` with the prices on both sides of each gap."""
+    snaps = dated_snapshots(bronze).select("id", "coin_id", "last_updated", "current_price")
+    linked = previous_row(snaps, "coin_id", EVENT_ORDER, ["current_price"],
+                          hour_bucket(F.col("last_updated")))
     gap = micros_between(F.col("prev_last_updated"), F.col("last_updated"))
     return linked.where(F.col("_has_prev") & (gap > F.lit(int(max_gap_hours * MICROS_PER_HOUR)))).select(
         "coin_id",
         F.col("prev_last_updated").alias("gap_start"),
         F.col("last_updated").alias("gap_end"),
         (gap / F.lit(float(MICROS_PER_HOUR))).alias("gap_hours"),
+        F.col("prev_current_price").alias("price_before"),
+        F.col("current_price").alias("price_after"),
     )
 
 
@@ -347,14 +355,50 @@ def moving_average_price(bronze: DataFrame, days: int = 7) -> DataFrame:
 
 def daily_asof_prices(bronze: DataFrame) -> DataFrame:
     """Price at every midnight of each asset's quoted period, as of the latest
-    snapshot at or before it.
+    snapshot at or before it."""
+    return _midnight_snapshots(bronze).select(
+        "coin_id", "mark", F.col("snap.current_price").alias("price"),
+        F.col("snap.id").alias("source_id"),
+        seconds_between(F.col("snap.last_updated"), F.col("mark")).alias("age_seconds"),
+    )
+
+
+def market_index_daily(bronze: DataFrame, start: float = 100.0) -> DataFrame:
+    """Index of the whole market at every midnight, weighted by market capitalisation.
+
+    The level grows by the mean price growth of the assets that were quoted at both this
+    midnight and the last, so one that is listed or drops out does not move it.  On days
+    without such an asset the level stays.
+    """
+    marks = _midnight_snapshots(bronze).select(
+        "coin_id", "mark", F.struct("snap.current_price", "snap.market_cap").alias("now"))
+    # An asset has a row for every midnight of its period, so the row before is a day older.
+    before = F.lag("now").over(Window.partitionBy("coin_id").orderBy("mark"))
+    growth = F.col("now.current_price") / F.col("before.current_price")
+    days = marks.withColumn("before", before).groupBy("mark").agg(
+        F.count("before").alias("n_members"),
+        (F.sum(F.col("before.market_cap") * growth) / F.sum("before.market_cap")).alias("growth"))
+    # From here on there is one row for each day of the calendar.
+    span = days.agg(F.min("mark").alias("first"), F.max("mark").alias("last")).where(
+        F.col("first").isNotNull())
+    calendar = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("mark"))
+    so_far = Window.orderBy("mark").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return calendar.join(days, "mark", "left").select(
+        "mark", F.coalesce("n_members", F.lit(0)).cast("long").alias("n_members"), "growth",
+        (F.lit(start) * F.product(F.coalesce("growth", F.lit(1.0))).over(so_far)).alias("index_level"))
+
+
+def _midnight_snapshots(bronze: DataFrame) -> DataFrame:
+    """``coin_id, mark, snap``: the latest snapshot at or before every midnight of an
+    asset's quoted period.
 
     Works on one row per (asset, day): the day's last snapshot and any
     snapshot exactly at midnight; the as-of pick carries the last snapshot
     forward over the asset's days.
     """
-    snaps = dated_snapshots(bronze).select("id", "coin_id", "last_updated", "current_price")
-    at = F.struct("id", "last_updated", "current_price")
+    snaps = dated_snapshots(bronze).select(
+        "id", "coin_id", "last_updated", "current_price", "market_cap")
+    at = F.struct("id", "last_updated", "current_price", "market_cap")
     is_midnight = F.col("last_updated") == day_start(F.col("last_updated"))
     per_day = snaps.withColumn("day", F.to_date("last_updated")).groupBy("coin_id", "day").agg(
         F.max_by(at, _event_key()).alias("last_of_day"),
@@ -375,15 +419,9 @@ def daily_asof_prices(bronze: DataFrame) -> DataFrame:
     days = per_day.join(marks, ["coin_id", "day"], "full_outer")
     before = Window.partitionBy("coin_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.withColumn("_prev", F.last("last_of_day", ignorenulls=True).over(before))
-    picked = carried.where(F.col("_mark").isNotNull()).withColumn(
-        "_pick", F.coalesce(F.col("at_midnight"), F.col("_prev")))
-    mark = F.col("day").cast("timestamp_ntz")
-    return picked.where(F.col("_pick").isNotNull()).select(
-        "coin_id", mark.alias("mark"),
-        F.col("_pick.current_price").alias("price"),
-        F.col("_pick.id").alias("source_id"),
-        seconds_between(F.col("_pick.last_updated"), mark).alias("age_seconds"),
-    )
+    return carried.where(F.col("_mark").isNotNull()).select(
+        "coin_id", F.col("day").cast("timestamp_ntz").alias("mark"),
+        F.coalesce("at_midnight", "_prev").alias("snap")).where(F.col("snap").isNotNull())
 
 
 def price_spike_outliers(bronze: DataFrame, factor: float = 10.0) -> DataFrame:

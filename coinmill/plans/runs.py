@@ -12,12 +12,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinmill.operators import checks, facts, reports, star
+from coinmill.operators import checks, facts, layers, reports, star, timeseries
 from coinmill.operators import moments as M
 from coinmill.operators.cleaning import clean_snapshots, with_identity, without_identity
 from coinmill.operators.distribution import bounded_broadcast
 from coinmill.plans.warehouse import BRONZE_COLUMNS, Warehouse
 from coinmill.sources.tables import empty_table
+from coinmill.staging import Scratch
 
 
 class PublishRefused(RuntimeError):
@@ -81,22 +82,50 @@ def catch_up(wh: Warehouse, run_time: str) -> RunResult:
     return _load(wh, run_id, cleaned, run_time, "incremental", "catch_up")
 
 
-def _load(wh: Warehouse, run_id: int, cleaned: DataFrame, run_time: str, mode: str,
-          kind: str) -> RunResult:
-    """Bring cleaned rows into the star and publish the run."""
+def fill_gaps(wh: Warehouse, bronze: DataFrame, quotes: DataFrame, run_time: str) -> DataFrame:
+    """Load another source's quotes where the first source has holes, and publish both reports.
+
+    ``bronze`` is the first source's, without the other's; ``quotes`` are landed rows of the
+    other.  Quotes in a gap whose price is far off both sides go to ``quarantine_rows``.
+    Assets keep the names that the first source gave them.  The landings of ``quotes`` count
+    as loaded, so ``catch_up`` leaves the rest of them alone.  Returns the quotes that became
+    facts with their gap; a second run over the same rows adds none.
+    """
+    run_id = wh.begin("fill_gaps")
+    found = Scratch(wh.spark, "gap-quotes").save(
+        layers.gap_quotes(clean_snapshots(quotes), timeseries.priced_gaps(bronze)))
+    wh.stage(wh.landings_of(quotes), "loaded_landings", run_id)
+    filling = found.where(~F.col("wrong"))
+    unknown = filling.join(wh.dim(), "coin_id", "left_anti")
+    done = _load(wh, run_id, filling, run_time, "incremental", "fill_gaps", naming=unknown,
+                 set_aside=found.where("wrong").select(*quotes.columns))
+    return filling.join(done.new_facts.select("bronze_id"), F.col("id") == F.col("bronze_id")).select(
+        "page_id", "position", "coin_id", "last_updated", F.col("current_price").alias("price"),
+        "gap_start", "gap_end")
+
+
+def _load(wh: Warehouse, run_id: int, cleaned: DataFrame, run_time: str, mode: str, kind: str,
+          naming: DataFrame | None = None, set_aside: DataFrame | None = None) -> RunResult:
+    """Bring cleaned rows into the star and publish the run.
+
+    Assets are named by ``naming`` and the quarantine gets ``set_aside``, if given; else both
+    come from the cleaned rows.
+    """
     latest, prior = wh.latest(), wh.moments()
     # Cleaned once per run: the dedupe shuffle feeds the set-aside rows, the
     # dimension and the new facts.  Lost partitions are recomputed from the
     # plan.
     cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        set_aside = wh.stage(without_identity(cleaned), "quarantine_rows", run_id)
+        set_aside = wh.stage(without_identity(cleaned) if set_aside is None else set_aside,
+                             "quarantine_rows", run_id)
         named = with_identity(cleaned)
         current_facts = wh.facts()
         known_top = latest["max_fact_id"] if latest is not None else None
         id_base = known_top if known_top is not None else _max_id(current_facts)
         replaced = star.replaced_keys(wh.dim())
-        naming = named if prior is None else star.naming_rows(named, wh.dim(), prior)
+        if naming is None:
+            naming = named if prior is None else star.naming_rows(named, wh.dim(), prior)
         dim = wh.stage(star.upsert_dimension(wh.dim(), naming), "dim_asset", run_id)
         base_run = latest["fact_base_run"] if latest is not None else None
         moved = None

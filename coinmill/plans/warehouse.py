@@ -265,6 +265,12 @@ class Warehouse:
                                        "landing_id", "left_anti")
         return committed.select("landing_id")
 
+    def landings_of(self, rows: DataFrame) -> DataFrame:
+        """``landing_id`` of the landings that brought the pages of these bronze rows."""
+        pages = self._landed("landed_pages", T.StructType([
+            T.StructField("page_id", T.LongType()), T.StructField("landing_id", T.LongType())]))
+        return pages.join(rows, "page_id", "left_semi").select("landing_id").distinct()
+
     def touched_bronze(self, landings: DataFrame) -> DataFrame:
         """The bronze rows, old and new, of every batch that the landings brought rows for."""
         pages = self._landed("landed_pages", T.StructType([

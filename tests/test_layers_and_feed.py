@@ -121,6 +121,34 @@ def test_quotes_meet_the_latest_earlier_snapshot(spark):
         (2, 1, 2.0, 0), (3, 1, 2.0, 23 * 3600), (4, 3, 0.5, 0), (5, 3, 0.5, 7 * 86400)]
 
 
+def test_gaps_are_filled_once_with_plausible_quotes(spark, tmp_path):
+    first = bronze(spark, [
+        bronze_row(1, "a", price=10, batch=1), bronze_row(2, "a", price=20, batch=2),
+        bronze_row(3, "b", price=10, batch=1), bronze_row(4, "b", price=10, batch=2, updated=day(1, 12))])
+    first.write.parquet(f"{tmp_path}/market_raw.parquet")
+    wh = Warehouse(spark, fresh_folder(spark, "gaps-test"), bronze_dir=str(tmp_path))
+
+    def at(hour, price, **over):
+        return feed_quote(updated=1704103200000 + (hour - 10) * 3_600_000, priceUsd=price) | over
+
+    # One page for each quote, as a batch keeps one quote of an asset.
+    quotes = landing.land_feed(wh, feed_df(spark, [[q] for q in [
+        at(10, 15), at(11, 1), at(12, 0.9), at(13, 200), at(14, 201), at(34, 15), at(40, 15),
+        at(11, 10, slug="b"), at(11, 10, slug="c"), at(20, 15, title=None), at(15, 0)]]))
+    runs.rebuild(wh, first, "2024-01-03 00:00:00")
+    used = runs.fill_gaps(wh, first, quotes, "2024-01-04 00:00:00")
+    assert sorted((r["page_id"], r["coin_id"], r["price"], r["gap_start"], r["gap_end"])
+                  for r in used.collect()) == [
+        (2, "a", 1.0, day(1), day(2)), (4, "a", 200.0, day(1), day(2))]
+    assert {r["coin_id"]: (r["symbol"], r["average_price"]) for r in wh.statistics().collect()} == {
+        "a": ("aa", pytest.approx(231 / 4)), "b": ("bb", 10.0)}
+    wrong = spark.read.parquet(wh.path("quarantine_rows")).where("current_price IS NOT NULL")
+    assert sorted(r["current_price"] for r in wrong.collect()) == [0.9, 201.0]
+    assert runs.fill_gaps(wh, first, quotes, "2024-01-05 00:00:00").count() == 0
+    runs.catch_up(wh, "2024-01-06 00:00:00")
+    assert wh.facts().count() == 6
+
+
 def test_key_drift_between_readable_days(spark):
     def on(n, page_id, body):
         return (page_id, day(n), 200, json.dumps(body) if not isinstance(body, str) else body)
