@@ -69,6 +69,27 @@ def test_page_source_fetches_every_page_in_parallel(spark, tmp_path):
     assert by_page[3]["http_status"] is None and by_page[3]["body"] is None
 
 
+def test_page_source_plans_few_partitions_for_many_pages():
+    reader = provider.PageReader({"url": "file:///none/{page}", "pages": "100003"})
+    ranges = [p.value for p in reader.partitions()]
+    assert len(ranges) == 1000
+    assert [page for first, last in ranges for page in range(first, last + 1)] \
+        == list(range(1, 100004))
+    assert max(last - first for first, last in ranges) <= 100
+
+
+def test_page_source_requests_every_page_of_a_partition(spark, tmp_path):
+    for page in range(1, 8):
+        if page != 5:
+            (tmp_path / f"page-{page}.json").write_text(f"[{page}]")
+    spark.dataSource.register(provider.ProviderPages)
+    got = (spark.read.format("provider_pages").option("pages", "7").option("max_partitions", "3")
+           .option("url", f"file://{tmp_path}/page-{{page}}.json").load())
+    assert got.rdd.getNumPartitions() == 3
+    assert sorted((r["page"], r["body"]) for r in got.collect()) \
+        == [(page, None if page == 5 else f"[{page}]") for page in range(1, 8)]
+
+
 def test_create_tables_declares_empty_typed_tables(spark):
     from coinmill.schemas import ASSET_DIM
     from coinmill.sources.tables import create_tables
