@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coinmill.operators import checks, facts, layers, reports, star, timeseries
@@ -41,6 +41,14 @@ def _max_id(df: DataFrame) -> int:
     return int(df.agg(F.max("id")).first()[0] or 0)
 
 
+def _stage_facts(wh: Warehouse, rows: DataFrame, table: str, run_id: int,
+                 key: str = "run_id") -> tuple[DataFrame, int]:
+    """Staged facts and their highest id, which is found while they are written."""
+    seen = Observation()
+    staged = wh.stage(rows.observe(seen, F.max("id").alias("top")), table, run_id, key=key)
+    return staged, int(seen.get["top"] or 0)
+
+
 def _audit_or_refuse(audit: DataFrame) -> DataFrame:
     rows = audit.collect()
     bad = {r["check_name"]: r["violations"] for r in rows if r["violations"]}
@@ -92,8 +100,14 @@ def fill_gaps(wh: Warehouse, bronze: DataFrame, quotes: DataFrame, run_time: str
     facts with their gap; a second run over the same rows adds none.
     """
     run_id = wh.begin("fill_gaps")
-    found = Scratch(wh.spark, "gap-quotes").save(
-        layers.gap_quotes(clean_snapshots(quotes), timeseries.priced_gaps(bronze)))
+    # The search reads both twice, for the rows and for a summary of each asset's hours.
+    cleaned = clean_snapshots(quotes).persist(StorageLevel.MEMORY_AND_DISK)
+    gaps = timeseries.priced_gaps(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = Scratch(wh.spark, "gap-quotes").save(layers.gap_quotes(cleaned, gaps))
+    finally:
+        cleaned.unpersist()
+        gaps.unpersist()
     wh.stage(wh.landings_of(quotes), "loaded_landings", run_id)
     filling = found.where(~F.col("wrong"))
     unknown = filling.join(wh.dim(), "coin_id", "left_anti")
@@ -134,8 +148,8 @@ def _load(wh: Warehouse, run_id: int, cleaned: DataFrame, run_time: str, mode: s
             moved = wh.stage(star.repoint_facts(current_facts, replaced), "fact_base", run_id)
             base_run = run_id
         rows = star.unloaded_rows(named, current_facts) if mode == "incremental" else named
-        new_facts = wh.stage(
-            star.facts_from_cleaned(rows, dim, run_time, run_id, id_base),
+        new_facts, top = _stage_facts(
+            wh, star.facts_from_cleaned(rows, dim, run_time, run_id, id_base),
             "fact_market", run_id, key="load_id")
     finally:
         cleaned.unpersist()
@@ -150,8 +164,7 @@ def _load(wh: Warehouse, run_id: int, cleaned: DataFrame, run_time: str, mode: s
         wh, moments, dim, run_id, run_time)
 
     audit = _audit_or_refuse(checks.staged_run_audit(dim, new_facts))
-    new_top = max(id_base, _max_id(new_facts))
-    wh.publish(run_id, run_time, kind, base_run, max_fact_id=new_top)
+    wh.publish(run_id, run_time, kind, base_run, max_fact_id=max(id_base, top))
     return RunResult(run_id, dim, new_facts, overview, statistics, fresh_statistics,
                      set_aside, audit)
 
@@ -218,18 +231,22 @@ def _publishable_gold(wh: Warehouse, moments: DataFrame, dim: DataFrame, run_id:
     upserts then read that small table instead of the facts.
     """
     staged = wh.stage(moments, "gold_moments", run_id)
-    summary = M.summary_from_moments(staged, dim)
-    fresh_overview = reports.overview_from_summary(summary)
-    fresh_statistics = reports.statistics_from_summary(summary)
-    overview = wh.stage(
-        reports.upsert_overview(wh.overview() if prior_overview is None else prior_overview,
-                                fresh_overview, run_time),
-        "market_overview", run_id)
-    statistics = wh.stage(
-        reports.upsert_statistics(
-            wh.statistics() if prior_statistics is None else prior_statistics,
-            fresh_statistics, run_time),
-        "market_statistics", run_id)
+    # One row per asset, read by both upserts and their checks.
+    summary = M.summary_from_moments(staged, dim).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fresh_overview = reports.overview_from_summary(summary)
+        fresh_statistics = reports.statistics_from_summary(summary)
+        overview = wh.stage(
+            reports.upsert_overview(wh.overview() if prior_overview is None else prior_overview,
+                                    fresh_overview, run_time),
+            "market_overview", run_id)
+        statistics = wh.stage(
+            reports.upsert_statistics(
+                wh.statistics() if prior_statistics is None else prior_statistics,
+                fresh_statistics, run_time),
+            "market_statistics", run_id)
+    finally:
+        summary.unpersist()
     return overview, statistics, fresh_statistics
 
 
@@ -244,15 +261,15 @@ def rebuild(wh: Warehouse, bronze: DataFrame, run_time: str) -> RunResult:
         named = with_identity(cleaned)
         dim = wh.stage(star.upsert_dimension(empty_table(spark, "asset_dim"), named),
                        "dim_asset", run_id)
-        base = wh.stage(star.facts_from_cleaned(named, dim, run_time, run_id, 0),
-                        "fact_base", run_id)
+        base, top = _stage_facts(wh, star.facts_from_cleaned(named, dim, run_time, run_id, 0),
+                                 "fact_base", run_id)
     finally:
         cleaned.unpersist()
     overview, statistics, fresh_statistics = _publishable_gold(
         wh, M.fact_moments(base), dim, run_id, run_time,
         empty_table(spark, "overview_prior"), empty_table(spark, "statistics_prior"))
     audit = _audit_or_refuse(checks.staged_run_audit(dim, base))
-    wh.publish(run_id, run_time, "rebuild", run_id, max_fact_id=_max_id(base))
+    wh.publish(run_id, run_time, "rebuild", run_id, max_fact_id=top)
     return RunResult(run_id, dim, base, overview, statistics, fresh_statistics, set_aside, audit)
 
 

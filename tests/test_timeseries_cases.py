@@ -59,3 +59,22 @@ def test_overview_keeps_what_it_showed(spark):
     undated[-2] = None
     assert history(rows + [tuple(undated), bronze_row(11, "a", batch=7)]) == [
         *first[:2], ("a", 3, 4, 4, 6), ("a", 4, 10, 6, None), first[3]]
+
+
+def test_gaps_are_searched_between_spans(spark, monkeypatch):
+    compared, previous_row = [], timeseries.previous_row
+
+    def counted(df, *args, **kwargs):
+        compared.append(df.count())
+        return previous_row(df, *args, **kwargs)
+
+    monkeypatch.setattr(timeseries, "previous_row", counted)
+    times = [day(1, 6), day(1, 7), day(1, 11), day(1, 12), day(1, 18), day(2, 1), day(2, 2)]
+    rows = [bronze_row(n, "a", price=n, batch=n, updated=t) for n, t in enumerate(times, start=1)]
+    rows += [bronze_row(8, None, batch=8), bronze_row(9, "b", batch=9)]
+    got = timeseries.priced_gaps(bronze(spark, rows)).collect()
+    # Exactly six hours, as before 18:00, are no gap.
+    assert [tuple(r) for r in got] == [("a", day(1, 18), day(2, 1), 7.0, 5.0, 6.0)]
+    assert compared == [5]
+    shorter = timeseries.priced_gaps(bronze(spark, rows), 0.5).collect()
+    assert sorted(r["gap_hours"] for r in shorter) == [1, 1, 1, 4, 6, 7]
