source_price_comparison: parse each page of the second source once

Symptom: comparing prices spent most of its CPU time on reading the second source's JSON.
Fix: rejected pages explode to no row instead of being filtered, and the parsed quotes are staged for the search.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 920 -> 574 s, shuffle 1.18 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.49 GB, longest task 100 -> 22 s, peak JVM execution memory of a task 220 -> 168 MB; at 6 GB of input CPU 4443 -> 1911 s, shuffle 6.49 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.94 GB, longest task 148 -> 70 s, peak JVM execution memory of a task 287 -> 268 MB; with hot keys, at 1 GB of input CPU 946 -> 584 s, shuffle 1.08 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.49 GB, longest task 84 -> 26 s, peak JVM execution memory of a task 186 -> 168 MB.

@@ -10,6 +10,7 @@ from coinmill.functions.measures import CHECKED_MEASURES, all_positive
 from coinmill.functions.time import hour_bucket, seconds_between
 from coinmill.operators.cleaning import cast_measures, with_identity
 from coinmill.operators.timeseries import dated_snapshots
+from coinmill.staging import Scratch
 
 
 def bronze_fact_reconciliation(bronze: DataFrame, fact: DataFrame) -> DataFrame:
@@ -65,11 +66,12 @@ def source_price_comparison(quotes: DataFrame, bronze: DataFrame) -> DataFrame:
     snaps = dated_snapshots(bronze).select(
         "coin_id", "last_updated", F.col("id").alias("tie"),
         F.struct("id", "last_updated", F.col("current_price").alias("price")).alias("snap"))
-    offers = quotes.where(
+    # Staged, as the search below reads them twice and quotes are costly to parse.
+    offers = Scratch(quotes.sparkSession, "offers").save(quotes.where(
         F.col("coin_id").isNotNull() & F.col("last_updated").isNotNull()
         & (F.col("current_price") > 0)
     ).select("coin_id", "last_updated", F.struct(
-        "page_id", "position", F.col("current_price").cast("double").alias("price")).alias("offer"))
+        "page_id", "position", F.col("current_price").cast("double").alias("price")).alias("offer")))
     return _with_latest_earlier(offers, snaps).select(
         "offer.page_id", "offer.position", "coin_id", "last_updated",
         F.col("offer.price").alias("feed_price"), F.col("match.id").alias("snapshot_id"),

@@ -89,7 +89,8 @@ def bronze_columns(fields: Column) -> list[Column]:
 
 def quotes(pages: DataFrame) -> DataFrame:
     """The quotes of accepted pages, typed as in bronze, without landing them."""
-    judged = with_verdict(unique_pages(pages)).where(F.col("reason").isNull())
-    return judged.select(
-        "page_id", F.posexplode("elements").alias("position", "element"),
-    ).select("page_id", "position", *bronze_columns(P.as_object(F.col("element"))))
+    # A rejected page explodes to no row.  A filter on the reason would parse each body again.
+    accepted = F.when(F.col("reason").isNull(), F.transform("elements", P.as_object))
+    return with_verdict(unique_pages(pages)).select(
+        "page_id", F.posexplode(accepted).alias("position", "fields"),
+    ).select("page_id", "position", *bronze_columns(F.col("fields")))

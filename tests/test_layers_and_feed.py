@@ -18,7 +18,7 @@ from coinmill.operators import layers
 from coinmill.plans import fetching, landing, runs
 from coinmill.plans.warehouse import Warehouse
 from coinmill.session import fresh_folder
-from coinmill.sources import payload
+from coinmill.sources import feed, payload
 from coinmill.sources.provider import fetch_pages
 from rows import bronze, bronze_row, day
 from test_payload_edges import page, pages_df, quote
@@ -200,3 +200,12 @@ def test_time_differences_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert tuple(got) == (3600, -3_600_000_000)
+
+
+def test_feed_bodies_are_parsed_once(spark):
+    # Made-up quotes: the second page has a faulty price, the third no object.
+    pages = feed_df(spark, [[feed_quote(), feed_quote(slug=None)], [feed_quote(priceUsd="x")], [None]])
+    quotes = feed.quotes(pages).where("coin_id IS NOT NULL AND current_price > 0")
+    assert [(r["page_id"], r["position"]) for r in quotes.collect()] == [(1, 0)]
+    plan = quotes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
