@@ -211,11 +211,14 @@ def backfill_newest_first(wh: Warehouse, bronze: DataFrame, run_time: str) -> Da
     names stay those of the last-landed row.  Returns every fact with its asset and the
     number of the run that loaded it.
     """
-    years = sorted((r[0] for r in bronze.select(
-        F.year("ingestion_time")).distinct().collect()), reverse=True)
+    year = F.year("ingestion_time")
+    years = bronze.groupBy(year.alias("year")).agg(F.min("id"), F.max("id")).collect()
     number = F.lit(None).cast("int")
-    for n, year in enumerate(years, start=1):
-        done = refresh(wh, bronze.where(F.year("ingestion_time") == year), run_time, kind="backfill")
+    for n, (landed, low, high) in enumerate(sorted(years, reverse=True), start=1):
+        # Ids mostly rise with landing, so statistics of the bronze files rule most of the
+        # other years out.
+        rows = bronze.where((year == landed) & F.col("id").between(low, high))
+        done = refresh(wh, rows, run_time, kind="backfill")
         number = F.when(F.col("load_id") == done.run_id, F.lit(n)).otherwise(number)
     facts_by_run = wh.facts().withColumn("run", number)
     return star.star_join(facts_by_run, wh.dim(),

@@ -124,3 +124,22 @@ def test_facts_of_unpublished_runs_are_not_read(spark):
     assert wh.facts().count() == 2
     scan = wh.facts()._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in scan
+
+
+def test_backfill_can_skip_files_of_other_years(spark, tmp_path, monkeypatch):
+    read, refresh = [], runs.refresh
+
+    def noted(wh, rows, *args, **kwargs):
+        read.append(rows._jdf.queryExecution().executedPlan().toString())
+        return refresh(wh, rows, *args, **kwargs)
+
+    monkeypatch.setattr(runs, "refresh", noted)
+    # The late row 3 belongs to the older year, between rows of the newer one.
+    landed = {1: 2023, 2: 2024, 3: 2023, 4: 2024}
+    bronze(spark, [(*bronze_row(i, "a", batch=i)[:-1], dt.datetime(year, 1, i))
+                   for i, year in landed.items()]).write.parquet(f"{tmp_path}/raw")
+    wh = Warehouse(spark, fresh_folder(spark, "backfill-test"))
+    got = runs.backfill_newest_first(
+        wh, spark.read.schema(schemas.MARKET_RAW).parquet(f"{tmp_path}/raw"), "2024-02-01 00:00:00")
+    assert sorted((r["bronze_id"], r["run"]) for r in got.collect()) == [(1, 2), (2, 1), (3, 2), (4, 1)]
+    assert len(read) == 2 and all("GreaterThanOrEqual(id," in plan for plan in read)
